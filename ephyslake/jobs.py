@@ -6,15 +6,27 @@ analysis then reads those stored tables. See README.md for the list.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ephyslake.plans import analyses as A
+from ephyslake.plans import inference as I
 from ephyslake.plans import loads as L
+from ephyslake.plans import merges as MG
+from ephyslake.plans import models as M
 from ephyslake.plans import neurons as N
 from ephyslake.plans import quality as Q
 from ephyslake.plans import statistics as S
+from ephyslake.sources import sql as SQ
+from ephyslake.sources import workbooks as WB
 from ephyslake.sources.raw import read_raw
 from ephyslake.specs import ALL_SPECS, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, POTENTIALS
+from ephyslake.streaming import ingest as ST
+from ephyslake.versioned import VersionedTable
+from ephyslake.warehouse import Warehouse, session_warehouse
 
 
 def _stored(spark, data_dir, spec) -> DataFrame:
@@ -261,3 +273,124 @@ def sheet_layout_check(spark, data_dir):
 
 def distinct_neurons_approx(spark, data_dir):
     return Q.distinct_neurons_approx(read_raw(spark, data_dir, CURRENTS))
+
+
+# -- models ------------------------------------------------------------------------------
+
+
+def kmeans_intrinsic_clusters(spark, data_dir):
+    return M.kmeans_clusters(_stored(spark, data_dir, INTRINSIC))
+
+
+def intrinsic_pca(spark, data_dir):
+    return M.intrinsic_pca(spark, _stored(spark, data_dir, INTRINSIC))
+
+
+def layer_classifier(spark, data_dir):
+    return M.layer_classifier(_stored(spark, data_dir, INTRINSIC))
+
+
+def sublayer_classifier(spark, data_dir):
+    return M.sublayer_classifier(_stored(spark, data_dir, HISTOLOGY))
+
+
+# -- resampling inference -------------------------------------------------------------------
+
+
+def bootstrap_mean_ci(spark, data_dir):
+    return I.bootstrap_mean_ci(_stored(spark, data_dir, CURRENTS))
+
+
+def permutation_test_layer(spark, data_dir):
+    return I.permutation_test_layer(spark, _stored(spark, data_dir, INTRINSIC))
+
+
+# -- merges and streams -----------------------------------------------------------------------
+
+
+def _side_warehouse(spark, data_dir, name: str) -> Warehouse:
+    base = session_warehouse(spark, data_dir)
+    return Warehouse(spark, os.path.join(base.root, name))
+
+
+def upsert_corrected_workbooks(spark, data_dir):
+    wh = _side_warehouse(spark, data_dir, "merged")
+    table = VersionedTable(spark, os.path.join(wh.root, MG.MERGED))
+    if table.latest() is None:
+        MG.upsert_corrected_workbooks(wh, read_raw(spark, data_dir, CURRENTS))
+    return MG.merged_output(table.read())
+
+
+def _stream_patterns() -> dict[str, str]:
+    return {s.raw_name: f"{s.raw_name}.parquet" for s in ALL_SPECS}
+
+
+def _incremental(spark, data_dir) -> Warehouse:
+    wh = _side_warehouse(spark, data_dir, "stream-load")
+    ST.run_incremental_load(spark, wh, data_dir, os.path.join(wh.root, "_checkpoints"), patterns=_stream_patterns())
+    return wh
+
+
+def incremental_workbook_load(spark, data_dir):
+    return ST.delivery_decisions(_incremental(spark, data_dir))
+
+
+def streaming_rejection_alerts(spark, data_dir):
+    return ST.rejection_alerts(_incremental(spark, data_dir))
+
+
+def streaming_recording_counts(spark, data_dir):
+    wh = _side_warehouse(spark, data_dir, "stream-counts")
+    out = ST.run_recording_counts(
+        spark, data_dir, os.path.join(wh.root, "_checkpoints"), os.path.join(wh.root, "weekly_counts"), patterns=_stream_patterns()
+    )
+    return out.select("table_name", "week_start", F.col("rows").cast("bigint").alias("rows"), "last_received")
+
+
+def streaming_upsert_corrections(spark, data_dir):
+    wh = _side_warehouse(spark, data_dir, "stream-merge")
+    return ST.run_upsert_stream(spark, wh, data_dir, os.path.join(wh.root, "_checkpoints"), pattern=f"{CURRENTS.raw_name}.parquet")
+
+
+# -- workbooks and SQL databases -------------------------------------------------------------
+
+
+def export_response_table(spark, data_dir):
+    wh = session_warehouse(spark, data_dir)
+    folder = os.path.join(wh.root, "exports", f"response-table-{uuid.uuid4().hex}")
+    table = A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False)
+    return WB.export_workbooks(table, folder, ["date_of_recording", "neuron_number"])
+
+
+def _session_database_url() -> str:
+    return f"jdbc:derby:memory:ephys_{uuid.uuid4().hex[:12]};create=true"
+
+
+def export_tables_to_sql(spark, data_dir, url: str | None = None):
+    """Append the five stored tables to a SQL database and report rows per table, as counted there.
+
+    Without a url the tables go to an embedded in-memory database that only
+    this Spark process can see.
+    """
+    url = url or _session_database_url()
+    counts = []
+    for spec in ALL_SPECS:
+        SQ.write_table(_stored(spark, data_dir, spec), url, spec.table_name)
+        counts.append(
+            spark.read.format("jdbc")
+            .option("url", url)
+            .option("query", f"SELECT COUNT(*) AS n FROM {spec.table_name}")
+            .load()
+            .select(F.lit(spec.table_name).alias("table_name"), F.col("n").cast("bigint").alias("rows_written"))
+        )
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def read_tables_from_sql(spark, data_dir, url: str | None = None):
+    """Read the currents table back from a SQL database it was copied to, with declared types."""
+    url = url or _session_database_url()
+    SQ.write_table(_stored(spark, data_dir, CURRENTS), url, CURRENTS.table_name)
+    return SQ.read_table(spark, url, CURRENTS.table_name, CURRENTS)

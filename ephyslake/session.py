@@ -51,3 +51,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Folder beside Spark's own checkpoint files for tables the jobs write."""
     base = shared_dir(spark)
     return os.path.join(base, "ephyslake")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Jobs that run pandas code on executors call this; the package is zipped
+    into the shared folder and added with addPyFile.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), f"pyfiles-{app}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "ephyslake"), "zip", os.path.dirname(package_dir), "ephyslake")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -1,0 +1,72 @@
+"""A table written as numbered versions with a commit log.
+
+Each version is written to a fresh folder; it becomes visible only once a
+small commit file naming that folder is created. Readers take the highest
+committed version, so a write that stops part-way leaves the table as it
+was, and a retried write of the same version keeps the first commit.
+Nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = os.path.join(self.root, "_commits")
+
+    def versions(self) -> list[int]:
+        fs, p, _ = _fs(self.spark, self.log)
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+
+    def latest(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def _folder(self, version: int) -> str:
+        fs, p, jvm = _fs(self.spark, os.path.join(self.log, f"{version:012d}"))
+        stream = fs.open(p)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+            return json.loads(reader.readLine())["folder"]
+        finally:
+            stream.close()
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(self._folder(v))
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write df as `version`; returns False if that version was already committed."""
+        if version in self.versions():
+            return False
+        folder = os.path.join(self.root, f"v{version:012d}-{uuid.uuid4().hex}")
+        df.write.parquet(folder)
+        fs, p, _ = _fs(self.spark, os.path.join(self.log, f"{version:012d}"))
+        try:
+            out = fs.create(p, False)
+        except Exception:
+            return False
+        try:
+            out.write(bytearray(json.dumps({"folder": folder}).encode()))
+        finally:
+            out.close()
+        return True

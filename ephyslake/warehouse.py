@@ -64,15 +64,20 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     # -- reads ---------------------------------------------------------------
+    def read(self, name: str) -> DataFrame:
+        """A table of this database, its file listing refreshed (streams write from other sessions)."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+        return self.spark.table(self.qualified(name))
+
     def stored_with_lineage(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.qualified(spec.table_name))
+        return self.read(spec.table_name)
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """The stored table with its declared columns only."""
         return self.stored_with_lineage(spec).select(*spec.stored_columns)
 
     def quarantine(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.qualified(quarantine_name(spec)))
+        return self.read(quarantine_name(spec))
 
 
 def quarantine_name(spec: TableSpec) -> str:
