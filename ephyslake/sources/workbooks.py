@@ -19,6 +19,20 @@ from pyspark.sql import functions as F
 from ephyslake.session import ship_package
 from ephyslake.sources.xlsx import MAX_ROWS
 
+def _plain(v):
+    """A cell value as a plain Python value; missing values (None, NaN, NaT) become None."""
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        return v
+    if isinstance(v, pd.Timestamp):
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
+    return v
+
+
 CELLS_SCHEMA = "file string, sheet string, row_number int, cells array<string>"
 
 
@@ -59,7 +73,13 @@ def bind_sheet(cells: DataFrame, names: list[str]) -> DataFrame:
 
 
 def export_workbooks(
-    df: DataFrame, folder: str, order: list[str], sheet: str = "Sheet1", max_rows: int = MAX_ROWS - 1, partitions: int | None = None
+    df: DataFrame,
+    folder: str,
+    order: list[str],
+    sheet: str = "Sheet1",
+    max_rows: int = MAX_ROWS - 1,
+    partitions: int | None = None,
+    index: bool = True,
 ) -> DataFrame:
     """Write df, sorted by `order`, to workbook files in `folder`; returns (file, rows) per file."""
     spark = df.sparkSession
@@ -79,7 +99,7 @@ def export_workbooks(
         def flush(rows):
             nonlocal chunk
             name = os.path.join(folder, f"part-{pid:05d}-{chunk:05d}.xlsx")
-            data = write_sheet(header, rows, sheet=sheet, index=True)
+            data = write_sheet(header, rows, sheet=sheet, index=index)
             tmp = name + ".tmp"
             with open(tmp, "wb") as fh:
                 fh.write(data)
@@ -89,7 +109,7 @@ def export_workbooks(
 
         for pdf in batches:
             for row in pdf.itertuples(index=False, name=None):
-                buffered.append([None if (v is None or (isinstance(v, float) and v != v)) else v for v in row])
+                buffered.append([_plain(v) for v in row])
                 if len(buffered) == max_rows:
                     flush(buffered)
                     buffered = []

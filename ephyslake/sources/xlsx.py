@@ -139,7 +139,11 @@ def _cell(ref: str, value) -> str:
         return ""
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
+    if isinstance(value, float) and value != value:
+        return ""
     if isinstance(value, (dt.datetime, dt.date)):
+        if isinstance(value, dt.datetime) and value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         day = value if isinstance(value, dt.datetime) else dt.datetime(value.year, value.month, value.day)
         serial = (day - dt.datetime(1899, 12, 30)).total_seconds() / 86400
         return f'<c r="{ref}" s="1"><v>{serial:g}</v></c>'
