@@ -200,3 +200,98 @@ def distinct_neurons_approx(raw: DataFrame, relative_error: float = 0.01) -> Dat
         .groupBy(F.year("kd").alias("recording_year"))
         .agg(F.approx_count_distinct(F.xxhash64("kd", "kn"), relative_error).cast("double").alias("neurons_estimate"))
     )
+
+
+# -- reference SQL (DuckDB dialect) for the reports that plain SQL can state ----------------
+
+DEDUPE_SHEET_ROWS_SQL = "SELECT DISTINCT * FROM currents_raw"
+
+KEY_VIOLATIONS_SQL = """
+WITH rows AS (
+    SELECT DISTINCT workbook, received_at, sheet_row,
+        CAST(date_of_recording AS DATE) AS date_of_recording,
+        CASE WHEN neuron_number IS NULL OR isnan(neuron_number) OR isinf(neuron_number) THEN NULL
+             ELSE TRY_CAST(round(TRY_CAST(CAST(neuron_number AS VARCHAR) AS DECIMAL(38, 6)), 0) AS BIGINT) END AS neuron_number
+    FROM currents_raw
+), per_delivery AS (
+    SELECT date_of_recording, neuron_number, workbook, received_at, count(*) AS cnt
+    FROM rows GROUP BY ALL
+)
+SELECT date_of_recording, neuron_number, CAST(sum(cnt) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS deliveries, max(cnt) >= 2 AS in_one_delivery
+FROM per_delivery
+GROUP BY date_of_recording, neuron_number
+HAVING sum(cnt) >= 2 OR date_of_recording IS NULL OR neuron_number IS NULL
+"""
+
+ARRIVAL_LAG_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, recording_year, CAST(count(*) AS BIGINT) AS rows,
+       CAST(max(lag) AS INTEGER) AS max_lag_days, CAST(count(*) FILTER (WHERE lag > 180) AS BIGINT) AS late_rows
+FROM (
+    SELECT year(date_of_recording) AS recording_year,
+           date_diff('day', CAST(date_of_recording AS DATE), CAST(timezone('UTC', received_at) AS DATE)) AS lag
+    FROM (SELECT DISTINCT ON (workbook, received_at, sheet_row) * FROM {name})
+    WHERE date_of_recording IS NOT NULL
+) GROUP BY recording_year"""
+    for name in ("potentials_raw", "currents_raw", "intrinsic_raw", "histology_raw", "double_patch_raw")
+)
+
+RESUBMITTED_WORKBOOKS_SQL = """
+WITH rows AS (SELECT DISTINCT ON (workbook, received_at, sheet_row) * FROM currents_raw),
+per_wb AS (
+    SELECT workbook, CAST(count(DISTINCT received_at) AS BIGINT) AS deliveries,
+           min(received_at) AS first_received, max(received_at) AS last_received
+    FROM rows GROUP BY workbook HAVING count(DISTINCT received_at) >= 2
+),
+changed AS (
+    SELECT w.workbook, count(*) AS changed_rows
+    FROM per_wb w
+    JOIN rows a ON a.workbook = w.workbook AND a.received_at = w.first_received
+    JOIN rows b ON b.workbook = w.workbook AND b.received_at = w.last_received AND b.sheet_row = a.sheet_row
+    WHERE a.date_of_recording IS DISTINCT FROM b.date_of_recording
+       OR a.neuron_number IS DISTINCT FROM b.neuron_number
+       OR a.slice_number IS DISTINCT FROM b.slice_number
+       OR a.layer IS DISTINCT FROM b.layer
+       OR a.psc_peaktime_ms IS DISTINCT FROM b.psc_peaktime_ms
+       OR a.reversal_potential_at_peaktime_mv IS DISTINCT FROM b.reversal_potential_at_peaktime_mv
+       OR a.increased_firing IS DISTINCT FROM b.increased_firing
+       OR a.decreased_firing IS DISTINCT FROM b.decreased_firing
+       OR a.further_comments IS DISTINCT FROM b.further_comments
+    GROUP BY w.workbook
+)
+SELECT w.workbook, w.deliveries, w.first_received, w.last_received,
+       CAST(coalesce(c.changed_rows, 0) AS BIGINT) AS changed_rows
+FROM per_wb w LEFT JOIN changed c USING (workbook)
+"""
+
+
+def _blank_sql(column: str, kind: str) -> str:
+    if kind == "double":
+        return f"({column} IS NULL OR isnan({column}))"
+    if kind == "string":
+        return f"({column} IS NULL OR {column} = 'NaN')"
+    return f"{column} IS NULL"
+
+
+def _raw_kinds(spec: TableSpec) -> list[tuple[str, str]]:
+    kinds = [("workbook", "string"), ("sheet_row", "other"), ("received_at", "other")]
+    for c in spec.columns:
+        kinds.append((c.name, {"decimal": "double", "smallint": "double", "text": "string"}.get(c.kind, "other")))
+    return kinds
+
+
+def _missing_value_sql() -> str:
+    from ephyslake.specs import ALL_SPECS
+
+    parts = []
+    for spec in ALL_SPECS:
+        for name, kind in _raw_kinds(spec):
+            parts.append(
+                f"SELECT '{spec.raw_name}' AS table_name, '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+                f"CAST(count(*) FILTER (WHERE {_blank_sql(name, kind)}) AS BIGINT) AS blank FROM {spec.raw_name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUE_PROFILE_SQL = _missing_value_sql()
