@@ -29,11 +29,16 @@ def accepted_rows(typed: DataFrame, decisions: DataFrame, spec: TableSpec) -> Da
     )
 
 
-def quarantine_rows(distinct: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
-    """Raw rows of rejected deliveries with the rules their row and delivery broke."""
+def quarantine_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
+    """Raw rows of rejected deliveries, one copy each, with the rules their row and delivery broke.
+
+    Only rejected deliveries are deduplicated here, after the join has
+    filtered the raw rows down to them.
+    """
     rej = decisions.filter(F.col("status") == "rejected").select(*DELIVERY, F.col("rules").alias("delivery_rules"))
-    _, rules = typed_columns(spec, distinct.schema)
-    return distinct.join(rej, DELIVERY).select(*distinct.columns, rules.alias("row_rules"), "delivery_rules")
+    rows = distinct_rows(raw.join(rej, DELIVERY, "left_semi"))
+    _, rules = typed_columns(spec, rows.schema)
+    return rows.join(rej, DELIVERY).select(*raw.columns, rules.alias("row_rules"), "delivery_rules")
 
 
 def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame) -> DataFrame:
@@ -44,8 +49,7 @@ def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame) -> DataFra
     quarantined twice.
     """
     warehouse.create_stored_table(spec)
-    distinct = distinct_rows(raw).checkpoint()
-    typed = typed_rows(distinct, spec, dedupe=False).checkpoint()
+    typed = typed_rows(raw, spec).checkpoint()
     stored = warehouse.stored_with_lineage(spec)
     prior = lineage_keys(stored)
     has_prior = not stored.isEmpty()
@@ -65,7 +69,7 @@ def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame) -> DataFra
         .write.insertInto(warehouse.qualified(spec.table_name))
     )
 
-    quarantine = quarantine_rows(distinct, decisions, spec)
+    quarantine = quarantine_rows(raw, decisions, spec)
     warehouse.create_quarantine_table(spec, quarantine.schema)
     held = warehouse.quarantine(spec).select(*DELIVERY).distinct()
     quarantine.join(held, DELIVERY, "left_anti").select(*quarantine.columns).write.insertInto(warehouse.qualified(f"{spec.table_name}_quarantine"))

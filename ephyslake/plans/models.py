@@ -67,7 +67,7 @@ def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     z = standardize(complete_rows(intrinsic))
     feats = [f"z_{m}" for m in MEASURES]
     vec = VectorAssembler(inputCols=feats, outputCol="features").transform(z)
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     current = z.withColumn("cluster", _assign(centers)).checkpoint()
     for _ in range(max_rounds):

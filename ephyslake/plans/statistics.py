@@ -132,31 +132,34 @@ def layer_difference_test(intrinsic: DataFrame) -> DataFrame:
 
 
 def measure_correlations(intrinsic: DataFrame) -> DataFrame:
-    """Pearson correlation of every pair of intrinsic measures over rows having both."""
+    """Pearson correlation of every pair of intrinsic measures over rows having both.
+
+    Each row is unpivoted into its 28 (pair, x, y) combinations and a small
+    aggregate runs per pair; the expansion stays in the map-side pipeline and
+    only 28 partial results per task are shuffled.
+    """
     names = list(INTRINSIC_MEASURES)
-    aggs, pairs = [], []
-    for i, a in enumerate(names):
-        for b in names[i + 1 :]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-            tag = f"{a}__{b}"
-            aggs += [
-                F.count(F.when(both, 1)).alias(f"n_{tag}"),
-                F.corr(x, y).alias(f"r_{tag}"),
-                F.var_samp(x).alias(f"va_{tag}"),
-                F.var_samp(y).alias(f"vb_{tag}"),
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
+    combos = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(a).alias("measure_a"),
+                    F.lit(b).alias("measure_b"),
+                    F.col(a).cast("double").alias("x"),
+                    F.col(b).cast("double").alias("y"),
+                )
+                for a, b in pairs
             ]
-            pairs.append((a, b, tag))
-    wide = intrinsic.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            F.col(f"n_{t}").cast("bigint").alias("n"),
-            F.when(
-                (F.col(f"n_{t}") >= 2) & (F.col(f"va_{t}") > 0) & (F.col(f"vb_{t}") > 0), F.col(f"r_{t}")
-            ).alias("r"),
         )
-        for a, b, t in pairs
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    )
+    long = intrinsic.select(combos.alias("p")).select("p.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("measure_a", "measure_b").agg(
+        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"), F.var_samp("x").alias("va"), F.var_samp("y").alias("vb")
+    )
+    full = intrinsic.sparkSession.createDataFrame(pairs, "measure_a string, measure_b string")
+    out = full.join(stats, ["measure_a", "measure_b"], "left")
+    ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
+    return out.select(
+        "measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), F.when(ok, F.col("r")).alias("r")
+    )
