@@ -60,7 +60,7 @@ def bootstrap_mean_ci(currents: DataFrame, replicates: int = 200, level: float =
         rows.mapInPandas(resample, out_schema)
         .groupBy("layer", "b")
         .agg(F.sum("w").alias("w"), F.sum("wx").alias("wx"))
-        .withColumn("m", F.col("wx") / F.col("w"))
+        .withColumn("m", F.try_divide(F.col("wx"), F.col("w")))
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     ci = reps.groupBy("layer").agg(

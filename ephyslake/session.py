@@ -59,17 +59,33 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per session).
 
-    Jobs that run pandas code on executors call this; the package is zipped
-    into the shared folder and added with addPyFile.
+    Jobs that run pandas code on executors call this. The package is zipped
+    in memory, written to the shared folder through the Hadoop file system
+    (so any storage Spark can write to works) and added with addPyFile.
     """
-    import shutil
+    import io
+    import zipfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), f"pyfiles-{app}")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "ephyslake"), "zip", os.path.dirname(package_dir), "ephyslake")
-    spark.sparkContext.addPyFile(archive)
+    parent = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, parent))
+    target = os.path.join(checkpoint_root(spark), f"pyfiles-{app}", "ephyslake.zip")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
