@@ -164,3 +164,15 @@ def run_upsert_stream(spark: SparkSession, warehouse: Warehouse, folder: str, ch
     )
     q.awaitTermination()
     return merged_output(VersionedTable(spark, os.path.join(warehouse.root, MERGED)).read())
+
+
+# Reference SQL (DuckDB dialect) for the final result of run_recording_counts over whole tables.
+RECORDING_COUNTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS table_name, CAST(date_trunc('week', date_of_recording) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS rows, max(received_at) AS last_received
+FROM (SELECT DISTINCT ON (workbook, received_at, sheet_row) * FROM {name})
+WHERE date_of_recording IS NOT NULL
+GROUP BY ALL"""
+    for name in ("potentials_raw", "currents_raw", "intrinsic_raw", "histology_raw", "double_patch_raw")
+)

@@ -103,3 +103,30 @@ def load(raw: pd.DataFrame, spec: TableSpec):
         stored_keys.update(complete)
         stored.extend(typed_rows)
     return decisions, stored
+
+
+def upsert(raw: pd.DataFrame, spec: TableSpec) -> dict:
+    """Latest valid row per neuron key, skipping rule breakers and keys repeated within a delivery."""
+    raw = raw.drop_duplicates(subset=["workbook", "received_at", "sheet_row"])
+    names = [c for c in raw.columns if c not in ("workbook", "sheet_row", "received_at")]
+    per_delivery_keys: dict = {}
+    rows = []
+    for _, row in raw.iterrows():
+        typed, bad = {}, False
+        for col, name in zip(spec.columns, names):
+            value, rule = type_cell(col, row[name])
+            typed[col.name] = value
+            bad = bad or rule is not None
+        key = key_of(row, spec)
+        dkey = (row["received_at"], row["workbook"])
+        if key[0] is not None and key[1] is not None:
+            per_delivery_keys[(dkey, key)] = per_delivery_keys.get((dkey, key), 0) + 1
+        rows.append((dkey, key, bad, typed))
+    best: dict = {}
+    for dkey, key, bad, typed in rows:
+        if bad or per_delivery_keys.get((dkey, key), 0) >= 2:
+            continue
+        k = (typed["date_of_recording"], typed["neuron_number"])
+        if k not in best or dkey > best[k][0]:
+            best[k] = (dkey, typed)
+    return best

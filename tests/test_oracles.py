@@ -8,6 +8,7 @@ import pytest
 
 from ephyslake import jobs
 from ephyslake.plans import quality as Q
+from ephyslake.streaming import ingest as ST
 
 RAW = ["potentials_raw", "currents_raw", "intrinsic_raw", "histology_raw", "double_patch_raw"]
 CASES = {
@@ -16,6 +17,7 @@ CASES = {
     "arrival_lag_report": Q.ARRIVAL_LAG_REPORT_SQL,
     "resubmitted_workbooks": Q.RESUBMITTED_WORKBOOKS_SQL,
     "missing_value_profile": Q.MISSING_VALUE_PROFILE_SQL,
+    "streaming_recording_counts": ST.RECORDING_COUNTS_SQL,
 }
 
 

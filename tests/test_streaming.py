@@ -51,3 +51,19 @@ def test_upsert_is_order_free(spark, data_root, scratch):
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     keys = once.groupBy("date_of_recording", "neuron_number").count().filter("count > 1").count()
     assert keys == 0
+
+
+def test_upsert_matches_literal_merge(spark, data_root, scratch):
+    import brute
+    import pandas as pd
+
+    folder = os.path.join(data_root, "odd")
+    raw = read_raw(spark, folder, CURRENTS)
+    got = merged_output(upsert_corrected_workbooks(Warehouse(spark, os.path.join(scratch, "m")), raw)).collect()
+    want = brute.upsert(pd.read_parquet(os.path.join(folder, f"{CURRENTS.raw_name}.parquet")), CURRENTS)
+    assert len(got) == len(want)
+    for r in got:
+        dkey, typed = want[(r.date_of_recording, r.neuron_number)]
+        assert r.workbook == dkey[1]
+        for c in CURRENTS.column_names:
+            assert (None if typed[c] is None else str(typed[c])) == (None if r[c] is None else str(r[c])), c
