@@ -76,3 +76,33 @@ def variance_double(prefix: str, scale: int = 3) -> Column:
     return F.expr(
         f"CASE WHEN {prefix}_n > 1 THEN CAST({u} AS double) / (CAST({prefix}_n AS double) * ({prefix}_n - 1)) / {10 ** (2 * scale)} END"
     )
+
+
+# -- the same statistics as reference SQL text (DuckDB dialect) --------------------------------
+
+
+def _units_sql(x: str) -> str:
+    return f"CAST({x} * 1000 AS HUGEINT)"
+
+
+def mean_sql(x: str) -> str:
+    """Aggregate SQL: exact mean of a 3-decimal measure rounded half away from zero, decimal(7,3)."""
+    n, s1 = f"count({x})", f"sum({_units_sql(x)})"
+    whole = f"CASE WHEN {s1} < 0 THEN -((2 * (-{s1}) + {n}) // (2 * {n})) ELSE (2 * {s1} + {n}) // (2 * {n}) END"
+    return f"CASE WHEN {n} > 0 THEN CAST(CAST({whole} AS DECIMAL(18,0)) * CAST(0.001 AS DECIMAL(4,3)) AS DECIMAL(7,3)) END"
+
+
+def std_sql(x: str) -> str:
+    """Aggregate SQL: exact sample standard deviation rounded half away from zero, decimal(7,3)."""
+    n = f"CAST(count({x}) AS HUGEINT)"
+    s1, s2 = f"sum({_units_sql(x)})", f"sum({_units_sql(x)} * {_units_sql(x)})"
+    u, v = f"({n} * {s2} - {s1} * {s1})", f"({n} * ({n} - 1))"
+    r0 = f"CAST(floor(sqrt(CAST({u} AS DOUBLE) / CAST({v} AS DOUBLE))) AS HUGEINT)"
+    whole = f"({r0} + CASE WHEN 4 * {u} >= (2 * {r0} + 1) * (2 * {r0} + 1) * {v} THEN 1 ELSE 0 END)"
+    return f"CASE WHEN count({x}) > 1 THEN CAST(CAST({whole} AS DECIMAL(18,0)) * CAST(0.001 AS DECIMAL(4,3)) AS DECIMAL(7,3)) END"
+
+
+def share_sql(num: str, den: str) -> str:
+    """SQL: num / den rounded half away from zero to three places, decimal(4,3)."""
+    whole = f"(CAST({num} AS HUGEINT) * 2000 + {den}) // (2 * CAST({den} AS HUGEINT))"
+    return f"CAST(CAST({whole} AS DECIMAL(18,0)) * CAST(0.001 AS DECIMAL(4,3)) AS DECIMAL(4,3))"

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ephyslake.functions.stats import exact_mean, exact_std, moments
+from ephyslake.functions.stats import exact_mean, exact_std, mean_sql, moments, share_sql, std_sql
+from ephyslake.plans.load_sql import stored_ctes
 from ephyslake.operators.summary import NEURON_KEY, count_with_share, summary
 from ephyslake.specs import INTRINSIC_MEASURES
 
@@ -266,3 +267,166 @@ def input_resistance_histogram(intrinsic: DataFrame) -> DataFrame:
         .groupBy("layer", "bin_start")
         .agg(F.count(F.lit(1)).alias("neurons"))
     )
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------
+
+_POT, _CUR, _INT, _HIS, _DBL = (
+    "postsynaptic_potentials",
+    "postsynaptic_currents_and_firing",
+    "intrinsic_properties",
+    "histology_superficial_layers",
+    "double_patch",
+)
+_AMP_SQL = "psps_coupled_to_standard_amplitude_mv"
+_REV_SQL = "reversal_potential_at_peaktime_mv"
+
+PSP_AMPLITUDE_BY_LAYER_SQL = stored_ctes(_POT) + (
+    f"SELECT layer, {mean_sql(_AMP_SQL)} AS mean_psp_amplitude, {std_sql(_AMP_SQL)} AS std_psp_amplitude "
+    "FROM pot_stored GROUP BY layer"
+)
+
+INPUT_RESISTANCE_BY_LAYER_SQL = stored_ctes(_INT) + (
+    f"SELECT layer, {mean_sql('input_resistance_mohm')} AS mean_ri, {std_sql('input_resistance_mohm')} AS std_ri "
+    "FROM intr_stored GROUP BY layer"
+)
+
+REVERSAL_BY_LAYER_SQL = stored_ctes(_CUR) + (
+    f"SELECT layer, {mean_sql(_REV_SQL)} AS mean_rev_pot, {std_sql(_REV_SQL)} AS std_rev_pot FROM cur_stored GROUP BY layer"
+)
+
+REVERSAL_BY_MODULATION_AND_LAYER_SQL = stored_ctes(_CUR) + (
+    f"SELECT firing_modulation, layer, {mean_sql(_REV_SQL)} AS mean_rev_pot, {std_sql(_REV_SQL)} AS std_rev_pot "
+    "FROM cur_stored WHERE firing_modulation IS NOT NULL GROUP BY firing_modulation, layer"
+)
+
+PEAKTIME_BY_LAYER_SQL = stored_ctes(_CUR) + (
+    f"SELECT layer, {mean_sql('psc_peaktime_ms')} AS mean_peaktime, {std_sql('psc_peaktime_ms')} AS std_peaktime "
+    "FROM cur_stored WHERE psc_peaktime_ms IS NOT NULL GROUP BY layer"
+)
+
+RESPONSE_BY_MODULATION_SQL = stored_ctes(_CUR, _POT) + (
+    f"SELECT c.firing_modulation, {mean_sql('c.' + _REV_SQL)} AS mean_rev_pot, {mean_sql('p.' + _AMP_SQL)} AS mean_psp_amp "
+    "FROM cur_stored c JOIN pot_stored p USING (date_of_recording, neuron_number) "
+    "WHERE c.firing_modulation IS NOT NULL GROUP BY c.firing_modulation"
+)
+
+NEURON_RESPONSE_TABLE_SQL = stored_ctes(_CUR, _POT) + (
+    f"SELECT c.date_of_recording, c.neuron_number, c.layer, c.firing_modulation, c.{_REV_SQL}, p.{_AMP_SQL} "
+    "FROM cur_stored c JOIN pot_stored p USING (date_of_recording, neuron_number) "
+    "WHERE c.firing_modulation IS NOT NULL AND c.firing_modulation <> 'increase_&_decrease' "
+    "ORDER BY c.date_of_recording, c.neuron_number"
+)
+
+REVERSAL_BY_SUBLAYER_SQL = stored_ctes(_HIS, _CUR) + (
+    f"SELECT h.superficial_layer, {mean_sql('c.' + _REV_SQL)} AS mean_revpot, {std_sql('c.' + _REV_SQL)} AS std_revpot "
+    "FROM hist_stored h JOIN cur_stored c USING (date_of_recording, neuron_number) "
+    "WHERE h.superficial_layer IS NOT NULL GROUP BY h.superficial_layer"
+)
+
+FIRING_CATEGORIES_SQL = stored_ctes(_CUR) + (
+    "SELECT DISTINCT firing_modulation FROM cur_stored "
+    "WHERE firing_modulation IS NOT NULL AND firing_modulation <> 'increase_&_decrease' ORDER BY firing_modulation"
+)
+
+SCATTER_SERIES_SQL = stored_ctes(_CUR, _POT) + (
+    ", cats AS (SELECT firing_modulation, CAST(row_number() OVER (ORDER BY firing_modulation) - 1 AS INTEGER) AS hue_index "
+    "FROM (SELECT DISTINCT firing_modulation FROM cur_stored WHERE firing_modulation IS NOT NULL "
+    "AND firing_modulation <> 'increase_&_decrease')) "
+    f"SELECT c.date_of_recording, c.neuron_number, c.{_REV_SQL} AS x, p.{_AMP_SQL} AS y, c.firing_modulation AS hue, k.hue_index "
+    "FROM cur_stored c JOIN pot_stored p USING (date_of_recording, neuron_number) JOIN cats k USING (firing_modulation) "
+    f"WHERE c.{_REV_SQL} IS NOT NULL AND p.{_AMP_SQL} IS NOT NULL"
+)
+
+INTRINSIC_SUMMARY_BY_LAYER_SQL = stored_ctes(_INT) + (
+    "SELECT layer, measure, count(value) AS n, "
+    f"{mean_sql('value')} AS mean, {std_sql('value')} AS std "
+    "FROM (" + " UNION ALL ".join(f"SELECT layer, '{m}' AS measure, {m} AS value FROM intr_stored" for m in INTRINSIC_MEASURES)
+    + ") GROUP BY layer, measure"
+)
+
+SWR_SUMMARY_BY_LAYER_SQL = stored_ctes(_POT) + (
+    "SELECT layer, count(*) AS neurons, "
+    f"{mean_sql('swrs_incidence')} AS mean_swrs_incidence, {mean_sql('swrs_standard_amplitude_mv')} AS mean_swrs_standard_amplitude, "
+    f"{mean_sql('psps_swrs_coupled_percentage')} AS mean_psps_coupled_percentage FROM pot_stored GROUP BY layer"
+)
+
+DOUBLE_PATCH_SUMMARY_BY_LAYER_SQL = stored_ctes(_DBL) + (
+    "SELECT layer, swrs_coupled_inputs, count(*) AS neurons, "
+    f"{mean_sql('pscs_swrs_coupled_percentage')} AS mean_coupled, {mean_sql('pscs_coupled_to_atypical_percentage')} AS mean_atypical, "
+    f"{mean_sql('pscs_coupled_to_standard_percentage')} AS mean_standard FROM dbl_stored GROUP BY layer, swrs_coupled_inputs"
+)
+
+CROSS_CORR_BY_USAGE_SQL = stored_ctes(_DBL) + (
+    "SELECT used_for_cross_corr, "
+    f"count(cross_corr_peak_atypical) AS n_atypical, {mean_sql('cross_corr_peak_atypical')} AS mean_atypical, "
+    f"{std_sql('cross_corr_peak_atypical')} AS std_atypical, count(cross_corr_peak_standard) AS n_standard, "
+    f"{mean_sql('cross_corr_peak_standard')} AS mean_standard, {std_sql('cross_corr_peak_standard')} AS std_standard "
+    "FROM dbl_stored GROUP BY used_for_cross_corr"
+)
+
+MODULATION_COUNTS_BY_LAYER_SQL = stored_ctes(_CUR) + (
+    ", c AS (SELECT layer, firing_modulation, count(*) AS neurons FROM cur_stored GROUP BY ALL) "
+    f"SELECT layer, firing_modulation, neurons, {share_sql('neurons', 'sum(neurons) OVER (PARTITION BY layer)')} AS share FROM c"
+)
+
+STAINING_COEXPRESSION_SQL = stored_ctes(_HIS) + (
+    "SELECT superficial_layer, calbindin_staining, reelin_staining, count(*) AS neurons FROM hist_stored GROUP BY ALL"
+)
+
+MORPHOLOGY_BY_SUBLAYER_SQL = stored_ctes(_HIS) + (
+    ", c AS (SELECT superficial_layer, morphology, count(*) AS neurons FROM hist_stored GROUP BY ALL) "
+    f"SELECT superficial_layer, morphology, neurons, {share_sql('neurons', 'sum(neurons) OVER (PARTITION BY superficial_layer)')} AS share FROM c"
+)
+
+SPINES_BY_MORPHOLOGY_SQL = stored_ctes(_HIS) + "SELECT morphology, spines, count(*) AS neurons FROM hist_stored GROUP BY ALL"
+
+INTRINSIC_BY_SUBLAYER_SQL = stored_ctes(_HIS, _INT) + (
+    f"SELECT h.superficial_layer, {mean_sql('i.input_resistance_mohm')} AS mean_ri, {std_sql('i.input_resistance_mohm')} AS std_ri, "
+    f"{mean_sql('i.sag_amplitude_mv')} AS mean_sag, {std_sql('i.sag_amplitude_mv')} AS std_sag "
+    "FROM hist_stored h JOIN intr_stored i USING (date_of_recording, neuron_number) "
+    "WHERE h.superficial_layer IS NOT NULL GROUP BY h.superficial_layer"
+)
+
+MODULATION_BY_SUBLAYER_SQL = stored_ctes(_HIS, _CUR) + (
+    "SELECT h.superficial_layer, c.firing_modulation, count(*) AS neurons "
+    "FROM hist_stored h JOIN cur_stored c USING (date_of_recording, neuron_number) GROUP BY ALL"
+)
+
+PSP_PSC_COUPLING_SQL = stored_ctes(_POT, _DBL) + (
+    "SELECT p.layer, count(*) AS neurons, "
+    f"{mean_sql('p.psps_swrs_coupled_percentage')} AS mean_psp_coupled, {mean_sql('d.pscs_swrs_coupled_percentage')} AS mean_psc_coupled, "
+    "count(*) FILTER (WHERE p.psps_swrs_coupled_percentage > 50 AND d.pscs_swrs_coupled_percentage > 50) AS both_coupled "
+    "FROM pot_stored p JOIN dbl_stored d USING (date_of_recording, neuron_number) GROUP BY p.layer"
+)
+
+RECORDING_DAY_SUMMARY_SQL = stored_ctes(_CUR) + (
+    "SELECT date_of_recording, count(*) AS neurons, count(*) FILTER (WHERE layer = 'deep') AS deep, "
+    "count(*) FILTER (WHERE layer = 'superficial') AS superficial, count(*) FILTER (WHERE firing_modulation = 'increase') AS increased, "
+    "count(*) FILTER (WHERE firing_modulation = 'decrease') AS decreased, count(DISTINCT slice_number) AS slices "
+    "FROM cur_stored GROUP BY date_of_recording"
+)
+
+SLICE_SUMMARY_SQL = stored_ctes(_CUR) + (
+    f"SELECT date_of_recording, slice_number, count(*) AS neurons, {mean_sql(_REV_SQL)} AS mean_rev_pot "
+    "FROM cur_stored GROUP BY date_of_recording, slice_number"
+)
+
+INTRINSIC_BY_MODULATION_SQL = stored_ctes(_INT, _CUR) + (
+    "SELECT c.firing_modulation, count(*) AS neurons, "
+    f"{mean_sql('i.input_resistance_mohm')} AS mean_ri, {mean_sql('i.max_firing_hz')} AS mean_max_firing "
+    "FROM intr_stored i JOIN cur_stored c USING (date_of_recording, neuron_number) "
+    "WHERE c.firing_modulation IS NOT NULL GROUP BY c.firing_modulation"
+)
+
+THRESHOLD_DIFFERENCE_BY_LAYER_SQL = stored_ctes(_INT) + (
+    f"SELECT layer, count(d) AS n, {mean_sql('d')} AS mean_diff, {std_sql('d')} AS std_diff FROM ("
+    "SELECT layer, spike_threshold_5perc_mv - spike_threshold_3perc_mv AS d FROM intr_stored "
+    "WHERE spike_threshold_5perc_mv IS NOT NULL AND spike_threshold_3perc_mv IS NOT NULL) GROUP BY layer"
+)
+
+INPUT_RESISTANCE_HISTOGRAM_SQL = stored_ctes(_INT) + (
+    "SELECT layer, CAST(floor(input_resistance_mohm / 10) * 10 AS DECIMAL(6,3)) AS bin_start, count(*) AS neurons "
+    "FROM intr_stored WHERE input_resistance_mohm IS NOT NULL GROUP BY ALL"
+)
+

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ephyslake.functions.cells import typed_columns
+from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes, stored_table_sql
 from ephyslake.operators.cleaning import distinct_rows, typed_rows
 from ephyslake.operators.deliveries import DELIVERY, decide
 from ephyslake.sources.raw import read_raw
@@ -127,3 +128,22 @@ def rebuild(warehouse: Warehouse, data_dir: str) -> DataFrame:
     for spec in ALL_SPECS:
         load_sheet(warehouse, spec, read_raw(warehouse.spark, data_dir, spec))
     return build_report(warehouse)
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------
+
+LOAD_POTENTIALS_SQL = stored_table_sql("postsynaptic_potentials")
+LOAD_CURRENTS_AND_FIRING_SQL = stored_table_sql("postsynaptic_currents_and_firing")
+LOAD_INTRINSIC_PROPERTIES_SQL = stored_table_sql("intrinsic_properties")
+LOAD_HISTOLOGY_SQL = stored_table_sql("histology_superficial_layers")
+LOAD_DOUBLE_PATCH_SQL = stored_table_sql("double_patch")
+
+BUILD_DATABASE_SQL = stored_ctes(*ALL_TABLES) + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {PREFIX[t]}_stored) AS stored_rows, "
+    f"count(*) FILTER (WHERE status = 'accepted') AS accepted_deliveries, "
+    f"count(*) FILTER (WHERE status = 'rejected') AS rejected_deliveries, "
+    f"CAST(coalesce(sum(rows) FILTER (WHERE status = 'rejected'), 0) AS BIGINT) AS quarantined_rows "
+    f"FROM {PREFIX[t]}_decisions"
+    for t in ALL_TABLES
+)
+

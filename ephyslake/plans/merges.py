@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ephyslake.operators.cleaning import typed_rows
 from ephyslake.operators.merge import mergeable_rows, merge_latest, skipped_rows
+from ephyslake.plans.load_sql import stored_ctes
 from ephyslake.specs import CURRENTS, TableSpec
 from ephyslake.versioned import VersionedTable
 from ephyslake.warehouse import Warehouse
@@ -49,3 +50,16 @@ def upsert_corrected_workbooks(warehouse: Warehouse, raw: DataFrame, spec: Table
 
 def merged_output(df: DataFrame, spec: TableSpec = CURRENTS) -> DataFrame:
     return df.select(*merged_columns(spec), "workbook", "received_at")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------
+
+UPSERT_CORRECTED_WORKBOOKS_SQL = stored_ctes(CURRENTS.table_name) + (
+    ", repeated AS (SELECT workbook, received_at, key_date, key_neuron FROM cur_typed "
+    "WHERE key_date IS NOT NULL AND key_neuron IS NOT NULL GROUP BY ALL HAVING count(*) >= 2) "
+    f"SELECT {', '.join(CURRENTS.stored_columns)}, workbook, received_at FROM ("
+    "SELECT t.* FROM cur_typed t ANTI JOIN repeated r ON t.workbook = r.workbook AND t.received_at = r.received_at "
+    "AND t.key_date = r.key_date AND t.key_neuron = r.key_neuron WHERE NOT t.bad) "
+    "QUALIFY row_number() OVER (PARTITION BY date_of_recording, neuron_number ORDER BY received_at DESC, workbook DESC) = 1"
+)
+

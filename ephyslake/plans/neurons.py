@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ephyslake.operators.summary import NEURON_KEY
+from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes
 
 TABLE_TAGS = ("potentials", "currents", "intrinsic", "histology", "double_patch")
 
@@ -117,3 +118,54 @@ def layer_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
         F.array_sort(F.collect_set("layer")).alias("layers"), F.count(F.lit(1)).cast("int").alias("tables")
     )
     return grouped.filter(F.size("layers") >= 2)
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------
+
+_TAGS_SQL = dict(zip(ALL_TABLES, TABLE_TAGS))
+_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT date_of_recording, neuron_number, '{_TAGS_SQL[t]}' AS tbl FROM {PREFIX[t]}_stored" for t in ALL_TABLES
+)
+
+NEURON_COVERAGE_SQL = stored_ctes(*ALL_TABLES) + (
+    "SELECT date_of_recording, neuron_number, "
+    + ", ".join(f"bool_or(tbl = '{t}') AS in_{t}" for t in TABLE_TAGS)
+    + f", CAST(count(*) AS INTEGER) AS tables FROM ({_KEYS_SQL}) GROUP BY date_of_recording, neuron_number"
+)
+
+NEURON_PROFILE_SQL = stored_ctes(*ALL_TABLES) + (
+    "SELECT date_of_recording, neuron_number, coalesce(max(layer_c), max(layer_p), max(layer_i), max(layer_d)) AS layer, "
+    "max(firing_modulation) AS firing_modulation, max(psp) AS psp_amplitude_mv, max(rev) AS reversal_potential_mv, "
+    "max(ri) AS input_resistance_mohm, max(sub) AS superficial_layer, max(morph) AS morphology, max(ccs) AS cross_corr_peak_standard FROM ("
+    "SELECT date_of_recording, neuron_number, layer AS layer_c, NULL AS layer_p, NULL AS layer_i, NULL AS layer_d, firing_modulation, "
+    "CAST(NULL AS DECIMAL(6,3)) AS psp, reversal_potential_at_peaktime_mv AS rev, CAST(NULL AS DECIMAL(6,3)) AS ri, "
+    "CAST(NULL AS DECIMAL(1,0)) AS sub, NULL AS morph, CAST(NULL AS DECIMAL(6,3)) AS ccs FROM cur_stored UNION ALL "
+    "SELECT date_of_recording, neuron_number, NULL, layer, NULL, NULL, NULL, psps_coupled_to_standard_amplitude_mv, NULL, NULL, NULL, NULL, NULL FROM pot_stored UNION ALL "
+    "SELECT date_of_recording, neuron_number, NULL, NULL, layer, NULL, NULL, NULL, NULL, input_resistance_mohm, NULL, NULL, NULL FROM intr_stored UNION ALL "
+    "SELECT date_of_recording, neuron_number, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, superficial_layer, morphology, NULL FROM hist_stored UNION ALL "
+    "SELECT date_of_recording, neuron_number, NULL, NULL, NULL, layer, NULL, NULL, NULL, NULL, NULL, NULL, cross_corr_peak_standard FROM dbl_stored"
+    ") GROUP BY date_of_recording, neuron_number"
+)
+
+MONTHLY_RECORDING_ACTIVITY_SQL = stored_ctes(*ALL_TABLES) + (
+    "SELECT CAST(date_trunc('month', date_of_recording) AS DATE) AS month, "
+    "count(DISTINCT (date_of_recording, neuron_number)) AS neurons, "
+    + ", ".join(f"count(*) FILTER (WHERE tbl = '{t}') AS {t}" for t in TABLE_TAGS)
+    + f" FROM ({_KEYS_SQL}) GROUP BY month"
+)
+
+BUSIEST_RECORDING_DAYS_SQL = stored_ctes(*ALL_TABLES) + (
+    "SELECT CAST(row_number() OVER (ORDER BY neurons DESC, date_of_recording) AS INTEGER) AS rank, date_of_recording, neurons FROM ("
+    f"SELECT date_of_recording, count(DISTINCT neuron_number) AS neurons FROM ({_KEYS_SQL}) GROUP BY date_of_recording "
+    "ORDER BY neurons DESC, date_of_recording LIMIT 10)"
+)
+
+LAYER_CONFLICTS_SQL = stored_ctes("postsynaptic_potentials", "postsynaptic_currents_and_firing", "intrinsic_properties", "double_patch") + (
+    "SELECT date_of_recording, neuron_number, list_sort(list(DISTINCT layer)) AS layers, CAST(count(*) AS INTEGER) AS tables FROM ("
+    + " UNION ALL ".join(
+        f"SELECT date_of_recording, neuron_number, layer FROM {PREFIX[t]}_stored WHERE layer IS NOT NULL"
+        for t in ("postsynaptic_potentials", "postsynaptic_currents_and_firing", "intrinsic_properties", "double_patch")
+    )
+    + ") GROUP BY date_of_recording, neuron_number HAVING count(DISTINCT layer) >= 2"
+)
+

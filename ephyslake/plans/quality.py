@@ -210,7 +210,7 @@ KEY_VIOLATIONS_SQL = """
 WITH rows AS (
     SELECT DISTINCT workbook, received_at, sheet_row,
         CAST(date_of_recording AS DATE) AS date_of_recording,
-        CASE WHEN neuron_number IS NULL OR isnan(neuron_number) OR isinf(neuron_number) THEN NULL
+        CASE WHEN neuron_number IS NULL OR CAST(neuron_number AS VARCHAR) IN ('nan', '-nan', 'inf', '-inf') THEN NULL
              ELSE TRY_CAST(round(TRY_CAST(CAST(neuron_number AS VARCHAR) AS DECIMAL(38, 6)), 0) AS BIGINT) END AS neuron_number
     FROM currents_raw
 ), per_delivery AS (
@@ -268,7 +268,7 @@ FROM per_wb w LEFT JOIN changed c USING (workbook)
 
 def _blank_sql(column: str, kind: str) -> str:
     if kind == "double":
-        return f"({column} IS NULL OR isnan({column}))"
+        return f"({column} IS NULL OR CAST({column} AS VARCHAR) IN ('nan', '-nan'))"
     if kind == "string":
         return f"({column} IS NULL OR {column} = 'NaN')"
     return f"{column} IS NULL"
@@ -295,3 +295,44 @@ def _missing_value_sql() -> str:
 
 
 MISSING_VALUE_PROFILE_SQL = _missing_value_sql()
+
+
+def decision_union_sql(select: str, where: str = "") -> str:
+    from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes
+    from ephyslake.specs import BY_TABLE
+
+    return stored_ctes(*ALL_TABLES) + " UNION ALL ".join(
+        f"SELECT '{BY_TABLE[t].raw_name}' AS table_name, {select} FROM {PREFIX[t]}_decisions {where}" for t in ALL_TABLES
+    )
+
+
+DELIVERY_REPORT_SQL = decision_union_sql("workbook, received_at, rows, status, bad_rows, repeated_keys, stored_keys")
+
+
+def _typed_sheet_rows_sql() -> str:
+    from ephyslake.plans.load_sql import stored_ctes
+    from ephyslake.specs import CURRENTS
+
+    return stored_ctes(CURRENTS.table_name) + (
+        f"SELECT workbook, received_at, sheet_row, {', '.join(CURRENTS.stored_columns)}, NOT bad AS ok FROM cur_typed"
+    )
+
+
+def _value_violations_sql() -> str:
+    from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes
+    from ephyslake.specs import BY_TABLE
+
+    parts = []
+    for t in ALL_TABLES:
+        spec = BY_TABLE[t]
+        for c in spec.columns:
+            parts.append(
+                f"SELECT '{spec.raw_name}' AS table_name, workbook, received_at, sheet_row, '{c.name}' AS column_name, "
+                f"r_{c.name} AS rule FROM {PREFIX[t]}_typed WHERE r_{c.name} IS NOT NULL"
+            )
+    return stored_ctes(*ALL_TABLES) + " UNION ALL ".join(parts)
+
+
+TYPED_SHEET_ROWS_SQL = _typed_sheet_rows_sql()
+VALUE_VIOLATIONS_SQL = _value_violations_sql()
+

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ephyslake.functions.stats import mean_double, moments, variance_double
 from ephyslake.operators.summary import NEURON_KEY, null_safe_join, value_ranks
+from ephyslake.plans.load_sql import stored_ctes
 from ephyslake.specs import INTRINSIC_MEASURES
 
 REV = "reversal_potential_at_peaktime_mv"
@@ -163,3 +164,30 @@ def measure_correlations(intrinsic: DataFrame) -> DataFrame:
     return out.select(
         "measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), F.when(ok, F.col("r")).alias("r")
     )
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------
+
+MEASURE_QUANTILES_EXACT_SQL = stored_ctes("postsynaptic_currents_and_firing") + (
+    "SELECT layer, n, max(v) FILTER (WHERE rn = (n + 3) // 4) AS q25, max(v) FILTER (WHERE rn = (n + 1) // 2) AS median, "
+    "max(v) FILTER (WHERE rn = (3 * n + 3) // 4) AS q75 FROM ("
+    "SELECT layer, reversal_potential_at_peaktime_mv AS v, "
+    "row_number() OVER (PARTITION BY layer ORDER BY reversal_potential_at_peaktime_mv) AS rn, "
+    "count(*) OVER (PARTITION BY layer) AS n FROM cur_stored WHERE reversal_potential_at_peaktime_mv IS NOT NULL"
+    ") GROUP BY layer, n"
+)
+
+TOP_PSP_AMPLITUDE_NEURONS_SQL = stored_ctes("postsynaptic_potentials") + (
+    "SELECT layer, rank, date_of_recording, neuron_number, psps_coupled_to_standard_amplitude_mv FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY layer ORDER BY psps_coupled_to_standard_amplitude_mv DESC, "
+    "date_of_recording, neuron_number) AS INTEGER) AS rank FROM pot_stored "
+    "WHERE psps_coupled_to_standard_amplitude_mv IS NOT NULL) WHERE rank <= 10"
+)
+
+FIRING_RATE_RANK_WITHIN_LAYER_SQL = stored_ctes("intrinsic_properties") + (
+    "SELECT date_of_recording, neuron_number, layer, max_firing_hz, "
+    "CAST(rank() OVER (PARTITION BY layer ORDER BY max_firing_hz) AS INTEGER) AS rank, "
+    "percent_rank() OVER (PARTITION BY layer ORDER BY max_firing_hz) AS percent_rank "
+    "FROM intr_stored WHERE max_firing_hz IS NOT NULL"
+)
+

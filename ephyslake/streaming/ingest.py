@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ephyslake.plans.loads import load_sheet
 from ephyslake.plans.merges import MERGED, merged_output, upsert_batch
+from ephyslake.plans.quality import decision_union_sql
 from ephyslake.specs import ALL_SPECS, CURRENTS, TableSpec
 from ephyslake.versioned import VersionedTable
 from ephyslake.warehouse import Warehouse
@@ -176,3 +177,8 @@ WHERE date_of_recording IS NOT NULL
 GROUP BY ALL"""
     for name in ("potentials_raw", "currents_raw", "intrinsic_raw", "histology_raw", "double_patch_raw")
 )
+
+# Reference SQL for the final results of the ingest stream: the same decisions as the batch loads.
+INCREMENTAL_LOAD_SQL = decision_union_sql("workbook, received_at, status, rows")
+REJECTION_ALERTS_SQL = decision_union_sql("workbook, received_at, rules[1] AS rule, bad_rows", "WHERE status = 'rejected'")
+
