@@ -12,6 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ephyslake.operators import cleaning as C
+from ephyslake.operators import relational as R
+from ephyslake.operators import summary as SM
 from ephyslake.plans import analyses as A
 from ephyslake.plans import inference as I
 from ephyslake.plans import loads as L
@@ -23,7 +26,9 @@ from ephyslake.plans import statistics as S
 from ephyslake.sources import sql as SQ
 from ephyslake.sources import workbooks as WB
 from ephyslake.sources.raw import read_raw
-from ephyslake.specs import ALL_SPECS, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, POTENTIALS
+from ephyslake.functions.stats import mean_sql, std_sql
+from ephyslake.plans.load_sql import label_sql, stored_ctes, stored_table_sql, typed_columns_sql
+from ephyslake.specs import ALL_SPECS, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, INTRINSIC_MEASURES, POTENTIALS
 from ephyslake.streaming import ingest as ST
 from ephyslake.versioned import VersionedTable
 from ephyslake.warehouse import Warehouse, session_warehouse
@@ -394,3 +399,160 @@ def read_tables_from_sql(spark, data_dir, url: str | None = None):
     url = url or _session_database_url()
     SQ.write_table(_stored(spark, data_dir, CURRENTS), url, CURRENTS.table_name)
     return SQ.read_table(spark, url, CURRENTS.table_name, CURRENTS)
+
+
+# -- building blocks, each over the given tables ---------------------------------------------
+
+
+def bind_by_position(spark, data_dir):
+    """Raw currents cells named by the declared sheet layout."""
+    return C.bind_by_position(read_raw(spark, data_dir, CURRENTS), CURRENTS)
+
+
+def nan_to_null(spark, data_dir):
+    """Raw currents with blank cells set to NULL (delivery columns left as they are)."""
+    return C.nan_to_null(read_raw(spark, data_dir, CURRENTS), exclude=("workbook", "sheet_row", "received_at"))
+
+
+def coerce_types(spark, data_dir):
+    """Raw currents cells in their declared types."""
+    return C.coerce_types(read_raw(spark, data_dir, CURRENTS), CURRENTS)
+
+
+def derive_firing_modulation(spark, data_dir):
+    """Typed currents cells with the firing label."""
+    return C.derive_firing_modulation(C.coerce_types(read_raw(spark, data_dir, CURRENTS), CURRENTS))
+
+
+def scan_table(spark, data_dir):
+    """All rows of the stored currents table with its declared columns."""
+    return _stored(spark, data_dir, CURRENTS)
+
+
+def create_table(spark, data_dir):
+    """Create the database and the five stored tables if absent; their columns as the catalog holds them."""
+    wh = session_warehouse(spark, data_dir)
+    rows = []
+    for spec in ALL_SPECS:
+        wh.create_stored_table(spec)
+        fields = wh.read(spec.table_name).schema.fields
+        rows.extend((spec.table_name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields))
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+def append_batch(spark, data_dir):
+    """Append the currents sheets' accepted deliveries to the stored table; the per-delivery decisions."""
+    return L.stored_decisions(spark, data_dir, CURRENTS)
+
+
+def project(spark, data_dir):
+    """The reference's joined columns, table-qualified names mapped to output names."""
+    joined = R.join_on_neuron(
+        _stored(spark, data_dir, CURRENTS).select(*R.NEURON_KEY, "layer", "firing_modulation", "reversal_potential_at_peaktime_mv"),
+        _stored(spark, data_dir, POTENTIALS).select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),
+    )
+    return R.project(joined, ["date_of_recording", "neuron_number", "layer", "firing_modulation", "reversal_potential_at_peaktime_mv", "psps_coupled_to_standard_amplitude_mv"])
+
+
+def filter_not_null(spark, data_dir):
+    """Stored currents rows that have a firing label."""
+    return R.filter_not_null(_stored(spark, data_dir, CURRENTS), "firing_modulation")
+
+
+def filter_compare(spark, data_dir):
+    """Stored currents rows labelled, but not with the mixed label."""
+    labelled = R.filter_not_null(_stored(spark, data_dir, CURRENTS), "firing_modulation")
+    return R.filter_compare(labelled, not_equal={"firing_modulation": "increase_&_decrease"})
+
+
+def join_on_neuron(spark, data_dir):
+    """Neurons in both the currents and the potentials tables."""
+    return R.join_on_neuron(
+        _stored(spark, data_dir, CURRENTS).select(*R.NEURON_KEY, "firing_modulation", "reversal_potential_at_peaktime_mv"),
+        _stored(spark, data_dir, POTENTIALS).select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),
+    )
+
+
+def group_mean(spark, data_dir):
+    """Exact mean of every intrinsic measure per layer."""
+    return SM.group_mean(_stored(spark, data_dir, INTRINSIC), ["layer"], list(M.MEASURES))
+
+
+def group_stddev(spark, data_dir):
+    """Exact sample deviation of the reversal potential per firing label and layer."""
+    return SM.group_stddev(_stored(spark, data_dir, CURRENTS), ["firing_modulation", "layer"], "reversal_potential_at_peaktime_mv")
+
+
+def sort_by_date(spark, data_dir):
+    """Stored currents in recording-date order."""
+    return R.sort_by_date(_stored(spark, data_dir, CURRENTS))
+
+
+def round_decimal(spark, data_dir):
+    """Reversal potentials rounded to one place, half away from zero."""
+    cur = _stored(spark, data_dir, CURRENTS)
+    return cur.select(*R.NEURON_KEY, "reversal_potential_at_peaktime_mv", SM.round_decimal("reversal_potential_at_peaktime_mv", 1).alias("rounded"))
+
+
+def export_workbooks(spark, data_dir):
+    """Write the stored currents table to workbook files in date order; the file manifest."""
+    wh = session_warehouse(spark, data_dir)
+    folder = os.path.join(wh.root, "exports", f"currents-{uuid.uuid4().hex}")
+    return WB.export_workbooks(_stored(spark, data_dir, CURRENTS), folder, R.NEURON_KEY, sheet=CURRENTS.sheet)
+
+
+def write_jdbc(spark, data_dir, url: str | None = None):
+    """Append the stored currents table to a SQL database; rows counted there."""
+    url = url or _session_database_url()
+    SQ.write_table(_stored(spark, data_dir, CURRENTS), url, CURRENTS.table_name)
+    return (
+        spark.read.format("jdbc").option("url", url).option("query", f"SELECT COUNT(*) AS n FROM {CURRENTS.table_name}").load()
+        .select(F.lit(CURRENTS.table_name).alias("table_name"), F.col("n").cast("bigint").alias("rows_written"))
+    )
+
+
+def read_jdbc(spark, data_dir, url: str | None = None):
+    """Read the stored currents table back from a SQL database in parallel ranges, declared types restored."""
+    return read_tables_from_sql(spark, data_dir, url)
+
+
+# -- reference SQL (DuckDB dialect) for the building blocks; see ephyslake.plans.load_sql -------
+
+BIND_BY_POSITION_SQL = "SELECT * FROM currents_raw"
+NAN_TO_NULL_SQL = "SELECT workbook, sheet_row, received_at, " + ", ".join(
+    f"CASE WHEN CAST({c.name} AS VARCHAR) NOT IN ('nan', '-nan', 'NaN') THEN {c.name} END AS {c.name}"
+    if c.kind in ("decimal", "smallint", "text")
+    else c.name
+    for c in CURRENTS.columns
+) + " FROM currents_raw"
+COERCE_TYPES_SQL = f"SELECT workbook, sheet_row, received_at, {', '.join(typed_columns_sql(CURRENTS))} FROM currents_raw"
+DERIVE_FIRING_MODULATION_SQL = f"SELECT *, {label_sql()} AS firing_modulation FROM ({COERCE_TYPES_SQL})"
+SCAN_TABLE_SQL = stored_table_sql(CURRENTS.table_name)
+APPEND_BATCH_SQL = stored_ctes(CURRENTS.table_name) + (
+    "SELECT workbook, received_at, rows, bad_rows, repeated_keys, stored_keys, status, rules, rules[1] AS first_rule FROM cur_decisions"
+)
+JOIN_ON_NEURON_SQL = stored_ctes(CURRENTS.table_name, POTENTIALS.table_name) + (
+    "SELECT c.date_of_recording, c.neuron_number, c.firing_modulation, c.reversal_potential_at_peaktime_mv, "
+    "p.psps_coupled_to_standard_amplitude_mv FROM cur_stored c JOIN pot_stored p USING (date_of_recording, neuron_number)"
+)
+PROJECT_SQL = stored_ctes(CURRENTS.table_name, POTENTIALS.table_name) + (
+    "SELECT c.date_of_recording, c.neuron_number, c.layer, c.firing_modulation, c.reversal_potential_at_peaktime_mv, "
+    "p.psps_coupled_to_standard_amplitude_mv FROM cur_stored c JOIN pot_stored p USING (date_of_recording, neuron_number)"
+)
+FILTER_NOT_NULL_SQL = stored_ctes(CURRENTS.table_name) + "SELECT * FROM cur_stored WHERE firing_modulation IS NOT NULL"
+FILTER_COMPARE_SQL = stored_ctes(CURRENTS.table_name) + (
+    "SELECT * FROM cur_stored WHERE firing_modulation IS NOT NULL AND firing_modulation <> 'increase_&_decrease'"
+)
+SORT_BY_DATE_SQL = stored_ctes(CURRENTS.table_name) + "SELECT * FROM cur_stored ORDER BY date_of_recording, neuron_number"
+GROUP_MEAN_SQL = stored_ctes(INTRINSIC.table_name) + (
+    "SELECT layer, " + ", ".join(f"{mean_sql(m)} AS mean_{m}" for m in INTRINSIC_MEASURES) + " FROM intr_stored GROUP BY layer"
+)
+GROUP_STDDEV_SQL = stored_ctes(CURRENTS.table_name) + (
+    f"SELECT firing_modulation, layer, {std_sql('reversal_potential_at_peaktime_mv')} AS std_reversal_potential_at_peaktime_mv "
+    "FROM cur_stored GROUP BY firing_modulation, layer"
+)
+ROUND_DECIMAL_SQL = stored_ctes(CURRENTS.table_name) + (
+    "SELECT date_of_recording, neuron_number, reversal_potential_at_peaktime_mv, "
+    "round(reversal_potential_at_peaktime_mv, 1) AS rounded FROM cur_stored"
+)
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import firing_modulation, key_date, key_neuron, typed_columns
+from ephyslake.functions.cells import firing_modulation, is_blank, key_date, key_neuron, typed_columns
 from ephyslake.specs import DELIVERY_COLUMNS, TableSpec
 
 ROW_IDENTITY = list(DELIVERY_COLUMNS)
@@ -59,3 +59,32 @@ def rule_rows(typed: DataFrame, table_name: str) -> DataFrame:
         "sheet_row",
         F.explode("rules").alias("r"),
     ).select("table_name", "workbook", "received_at", "sheet_row", "r.column_name", "r.rule")
+
+
+def bind_by_position(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Name the sheet columns by the declared layout, position by position; a wrong count fails."""
+    fields = sheet_fields(raw)
+    if len(fields) != len(spec.columns):
+        raise ValueError(f"{spec.raw_name}: sheet has {len(fields)} columns, the layout declares {len(spec.columns)}")
+    return raw.select(*DELIVERY_COLUMNS, *[F.col(f"`{f}`").alias(c.name) for f, c in zip(fields, spec.columns)])
+
+
+def nan_to_null(df: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Blank cells to NULL: numeric NaN and the exact text 'NaN', in every column not excluded."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        cols.append(c if f.name in exclude else F.when(~is_blank(c, f.dataType), c).alias(f.name))
+    return df.select(*cols)
+
+
+def coerce_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Declared types for every sheet column (unstorable cells become NULL), plus the delivery columns."""
+    values, _ = typed_columns(spec, raw.schema)
+    return raw.select(*DELIVERY_COLUMNS, *values)
+
+
+def derive_firing_modulation(df: DataFrame) -> DataFrame:
+    """Add the firing label derived from the two typed flags."""
+    return df.withColumn("firing_modulation", firing_modulation())
+

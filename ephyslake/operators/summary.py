@@ -75,3 +75,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
 def stack(df: DataFrame, keep: list[str], columns: list[str], name: str = "measure", value: str = "value") -> DataFrame:
     """Unpivot columns into (name, value) rows, keeping the given columns."""
     return df.unpivot(keep, columns, name, value)
+
+
+def group_mean(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Exact mean per group of each measure, each over its own non-null values, rounded to 3 places."""
+    return summary(df, keys, [(m, {"mean": f"mean_{m}"}) for m in measures])
+
+
+def group_stddev(df: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """Exact sample standard deviation per group, rounded to 3 places; NULL below two values."""
+    return summary(df, keys, [(measure, {"std": f"std_{measure}"})])
+
+
+def round_decimal(column: Column | str, scale: int = 3) -> Column:
+    """Round a decimal half away from zero (Spark's round on decimals, not banker's bround)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.round(c, scale)
+

@@ -49,6 +49,11 @@ def _cell(col: Column) -> tuple[str, str]:
     return value, rule
 
 
+def typed_columns_sql(spec: TableSpec) -> list[str]:
+    """SQL select items giving the declared, typed sheet columns of a raw table."""
+    return [f"{_cell(c)[0]} AS {c.name}" for c in spec.columns]
+
+
 def _key_neuron(x: str = "neuron_number") -> str:
     return (
         f"CASE WHEN {x} IS NULL OR {is_nan_sql(x)} OR {is_inf_sql(x)} THEN NULL "

@@ -68,6 +68,21 @@ CASES = {
     "incremental_workbook_load": ST.INCREMENTAL_LOAD_SQL,
     "streaming_rejection_alerts": ST.REJECTION_ALERTS_SQL,
     "read_tables_from_sql": L.LOAD_CURRENTS_AND_FIRING_SQL,
+    "bind_by_position": jobs.BIND_BY_POSITION_SQL,
+    "nan_to_null": jobs.NAN_TO_NULL_SQL,
+    "coerce_types": jobs.COERCE_TYPES_SQL,
+    "derive_firing_modulation": jobs.DERIVE_FIRING_MODULATION_SQL,
+    "scan_table": jobs.SCAN_TABLE_SQL,
+    "append_batch": jobs.APPEND_BATCH_SQL,
+    "join_on_neuron": jobs.JOIN_ON_NEURON_SQL,
+    "project": jobs.PROJECT_SQL,
+    "filter_not_null": jobs.FILTER_NOT_NULL_SQL,
+    "filter_compare": jobs.FILTER_COMPARE_SQL,
+    "sort_by_date": jobs.SORT_BY_DATE_SQL,
+    "group_mean": jobs.GROUP_MEAN_SQL,
+    "group_stddev": jobs.GROUP_STDDEV_SQL,
+    "round_decimal": jobs.ROUND_DECIMAL_SQL,
+    "read_jdbc": jobs.SCAN_TABLE_SQL,
 }
 
 
@@ -111,6 +126,6 @@ def test_job_matches_reference_sql(spark, scale, name):
     df = getattr(jobs, name)(spark, folder)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
-    if name == "neuron_response_table":
+    if name in ("neuron_response_table", "sort_by_date"):
         assert got == want
     assert sorted(got, key=repr) == sorted(want, key=repr)
