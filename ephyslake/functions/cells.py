@@ -28,6 +28,17 @@ KEY_REPEATED = "key_repeated"
 KEY_STORED = "key_stored"
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
+RULE_TYPE = "array<struct<column_name:string,rule:string>>"
+
+
+def present(items: list[tuple[SparkColumn, SparkColumn]], element_type: str) -> SparkColumn:
+    """Array of the values whose condition holds, in order.
+
+    Built with concat of one-element arrays rather than a lambda filter, so
+    the expression stays inside whole-stage code generation.
+    """
+    empty = F.array().cast(element_type)
+    return F.concat(*[F.when(cond, F.array(value)).otherwise(empty) for cond, value in items])
 
 
 def _numeric(c: SparkColumn, dtype: T.DataType) -> SparkColumn:
@@ -123,5 +134,43 @@ def typed_columns(spec: TableSpec, schema: T.StructType) -> tuple[list[SparkColu
     for col, f in zip(spec.columns, fields):
         value, rule = typed_cell(col, F.col(f"`{f.name}`"), f.dataType)
         values.append(value.alias(col.name))
-        rules.append(F.when(rule.isNotNull(), F.struct(F.lit(col.name).alias("column_name"), rule.alias("rule"))))
-    return values, F.array_compact(F.array(*rules))
+        rules.append((rule.isNotNull(), F.struct(F.lit(col.name).alias("column_name"), rule.alias("rule"))))
+    return values, present(rules, RULE_TYPE)
+
+
+def typed_frame(df, spec: TableSpec, keep: list[str]):
+    """Typed sheet columns and their rules in two projections.
+
+    The first projection computes each cell's typed value and its blank and
+    infinity flags once; the second derives the rules from those columns.
+    Keeping the steps apart keeps each generated method small enough for
+    whole-stage code generation, instead of repeating every cast inside
+    every rule.
+    """
+    skip = {"workbook", "sheet_row", "received_at", *keep}
+    fields = [f for f in df.schema.fields if f.name not in skip]
+    if len(fields) != len(spec.columns):
+        raise ValueError(
+            f"{spec.raw_name}: sheet has {len(fields)} columns, the layout declares {len(spec.columns)}"
+        )
+    first = [F.col(f"`{k}`") for k in keep]
+    for i, (col, f) in enumerate(zip(spec.columns, fields)):
+        c = F.col(f"`{f.name}`")
+        value, _ = typed_cell(col, c, f.dataType)
+        first.append(value.alias(col.name))
+        first.append(is_blank(c, f.dataType).alias(f"_b{i}"))
+        if col.kind in ("smallint", "decimal"):
+            first.append(_numeric(c, f.dataType).isin(float("inf"), float("-inf")).alias(f"_i{i}"))
+    staged = df.select(*first)
+    rules = []
+    for i, col in enumerate(spec.columns):
+        blank, value = F.col(f"_b{i}"), F.col(col.name)
+        required = F.lit(REQUIRED_BLANK) if col.required else F.lit(None).cast("string")
+        rule = F.when(blank, required)
+        if col.kind in ("smallint", "decimal"):
+            rule = rule.when(F.col(f"_i{i}"), F.lit(NOT_FINITE)).when(value.isNull(), F.lit(OUT_OF_RANGE))
+        elif col.kind == "text" and col.max_length is not None:
+            rule = rule.when(value.isNull(), F.lit(TOO_LONG))
+        rules.append((rule.isNotNull(), F.struct(F.lit(col.name).alias("column_name"), rule.alias("rule"))))
+    return staged.select(*[F.col(f"`{k}`") for k in keep], *[F.col(c.name) for c in spec.columns], present(rules, RULE_TYPE).alias("rules"))
+

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import firing_modulation, is_blank, key_date, key_neuron, typed_columns
+from ephyslake.functions.cells import firing_modulation, is_blank, key_date, key_neuron, typed_columns, typed_frame
 from ephyslake.specs import DELIVERY_COLUMNS, TableSpec
 
 ROW_IDENTITY = list(DELIVERY_COLUMNS)
@@ -34,17 +34,11 @@ def typed_rows(raw: DataFrame, spec: TableSpec, dedupe: bool = True) -> DataFram
     (column_name, rule) structs. Nothing is rejected here.
     """
     rows = distinct_rows(raw) if dedupe else raw
-    values, rules = typed_columns(spec, rows.schema)
     fields = sheet_fields(rows)
-    out = rows.select(
-        "workbook",
-        "received_at",
-        "sheet_row",
-        key_date(F.col(f"`{fields[0]}`")).alias("key_date"),
-        key_neuron(F.col(f"`{fields[1]}`").cast("double")).alias("key_neuron"),
-        *values,
-        rules.alias("rules"),
+    keyed = rows.withColumn("key_date", key_date(F.col(f"`{fields[0]}`"))).withColumn(
+        "key_neuron", key_neuron(F.col(f"`{fields[1]}`").cast("double"))
     )
+    out = typed_frame(keyed, spec, ["workbook", "received_at", "sheet_row", "key_date", "key_neuron"])
     if spec.derives_firing_label:
         out = out.withColumn("firing_modulation", firing_modulation())
     return out

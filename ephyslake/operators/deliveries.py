@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import KEY_REPEATED, KEY_STORED, NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG
+from ephyslake.functions.cells import KEY_REPEATED, KEY_STORED, NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG, present
 
 DELIVERY = ["workbook", "received_at"]
 KEY = ["key_date", "key_neuron"]
@@ -37,7 +37,7 @@ ROW_RULES = (NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG)
 
 
 def _has_rule(name: str) -> F.Column:
-    return F.exists("rules", lambda r: r["rule"] == F.lit(name))
+    return F.array_contains(F.col("rules.rule"), F.lit(name))
 
 
 def delivery_keys(typed: DataFrame) -> DataFrame:
@@ -163,11 +163,11 @@ def decide(typed: DataFrame, prior: DataFrame | None = None) -> DataFrame:
         .withColumn("status", F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")))
     )
     named = [
-        F.when(F.col("repeated_keys") > 0, F.lit(KEY_REPEATED)),
-        F.when(F.col("stored_keys") > 0, F.lit(KEY_STORED)),
-        *[F.when(F.col(f"has_{name}"), F.lit(name)) for name in ROW_RULES],
+        (F.col("repeated_keys") > 0, F.lit(KEY_REPEATED)),
+        (F.col("stored_keys") > 0, F.lit(KEY_STORED)),
+        *[(F.col(f"has_{name}"), F.lit(name)) for name in ROW_RULES],
     ]
-    out = out.withColumn("rules", F.array_compact(F.array(*named)))
+    out = out.withColumn("rules", present(named, "array<string>"))
     return out.select(
         "workbook",
         "received_at",
