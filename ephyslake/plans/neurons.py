@@ -115,7 +115,7 @@ def layer_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     grouped = union.groupBy(*NEURON_KEY).agg(
-        F.array_sort(F.collect_set("layer")).alias("layers"), F.count(F.lit(1)).cast("int").alias("tables")
+        F.sort_array(F.collect_set("layer")).alias("layers"), F.count(F.lit(1)).cast("int").alias("tables")
     )
     return grouped.filter(F.size("layers") >= 2)
 

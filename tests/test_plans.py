@@ -30,3 +30,19 @@ def test_top_k_limits_groups_before_the_shuffle(spark, data_root):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_cell_typing_is_code_generated(spark, data_root):
+    from ephyslake.operators.cleaning import typed_rows
+    from ephyslake.sources.raw import read_raw
+    from ephyslake.specs import POTENTIALS
+
+    typed = typed_rows(read_raw(spark, os.path.join(data_root, "sf0.001"), POTENTIALS), POTENTIALS, dedupe=False)
+    plan = _plan(typed)
+    assert plan.startswith("*(")
+
+
+def test_raw_scan_prunes_columns(spark, data_root):
+    df = jobs.key_violations(spark, os.path.join(data_root, "sf0.001"))
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "ReadSchema: struct<workbook:string,sheet_row:int,received_at:timestamp,date_of_recording:timestamp_ntz,neuron_number:double>" in formatted
