@@ -73,7 +73,7 @@ def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.build_database(spark, data_dir)
 
 
-# -- the reference analyses ------------------------------------------------------
+# -- core analyses ----------------------------------------------------------------
 
 
 def psp_amplitude_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +446,7 @@ def append_batch(spark, data_dir):
 
 
 def project(spark, data_dir):
-    """The reference's joined columns, table-qualified names mapped to output names."""
+    """The joined response columns, table-qualified names mapped to output names."""
     joined = R.join_on_neuron(
         _stored(spark, data_dir, CURRENTS).select(*R.NEURON_KEY, "layer", "firing_modulation", "reversal_potential_at_peaktime_mv"),
         _stored(spark, data_dir, POTENTIALS).select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),

@@ -1,4 +1,4 @@
-"""The nine reference analyses on a small hand-made set of stored neurons.
+"""The core analyses on a small hand-made set of stored neurons.
 
 Rows are made up for the test; expected results were worked out by hand from
 the query definitions (ties, null groups, single values, unmatched neurons).
