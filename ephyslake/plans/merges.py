@@ -24,19 +24,29 @@ def merged_columns(spec: TableSpec = CURRENTS) -> list[str]:
 def upsert_batch(warehouse: Warehouse, raw: DataFrame, version: int, spec: TableSpec = CURRENTS) -> DataFrame:
     """Merge one batch of raw rows into the merged table as a new committed version.
 
-    Also appends the rows it skipped, with their rules, to a quarantine table
+    Only the recording months the batch touches are read and rewritten;
+    the rest of the table carries over from the previous version. Rows are
+    range-partitioned by date before the write, so a month holding a large
+    share of the rows is still written by many tasks. Also appends the rows it skipped, with their rules, to a quarantine table
     of the same version (so a replayed batch adds nothing twice).
     """
     spark = warehouse.spark
     typed = typed_rows(raw, spec).checkpoint()
     table = VersionedTable(spark, os.path.join(warehouse.root, MERGED))
     quarantine = VersionedTable(spark, os.path.join(warehouse.root, f"{MERGED}_quarantine"))
-    current = table.read()
-    merged = merge_latest(current, mergeable_rows(typed), merged_columns(spec))
-    merged = merged.repartitionByRange("date_of_recording", "neuron_number").sortWithinPartitions(
-        "date_of_recording", "neuron_number"
+    incoming = mergeable_rows(typed).withColumn("month", F.date_format(F.trunc("date_of_recording", "month"), "yyyy-MM"))
+    # The recording months a batch touches: at most one value per calendar month.
+    months = [r[0] for r in incoming.select("month").distinct().collect()]
+    current = table.read(keys=months)
+    if current is not None:
+        current = current.select(*merged_columns(spec), "workbook", "received_at")
+    merged = merge_latest(current, incoming, merged_columns(spec))
+    merged = (
+        merged.withColumn("month", F.date_format(F.trunc("date_of_recording", "month"), "yyyy-MM"))
+        .repartitionByRange("date_of_recording", "neuron_number")
+        .sortWithinPartitions("date_of_recording", "neuron_number")
     )
-    table.commit(merged, version)
+    table.commit_partitions(merged, "month", months, version)
     quarantine.commit(skipped_rows(typed), version)
     return table.read()
 
@@ -48,7 +58,13 @@ def upsert_corrected_workbooks(warehouse: Warehouse, raw: DataFrame, spec: Table
     return upsert_batch(warehouse, raw, 0 if latest is None else latest + 1, spec)
 
 
+def merge_quarantine(warehouse: Warehouse) -> DataFrame | None:
+    """Every row skipped by any merge batch, with its rules (one committed version per batch)."""
+    return VersionedTable(warehouse.spark, os.path.join(warehouse.root, f"{MERGED}_quarantine")).read_all()
+
+
 def merged_output(df: DataFrame, spec: TableSpec = CURRENTS) -> DataFrame:
+    """The merged table's columns, without its month partitioning."""
     return df.select(*merged_columns(spec), "workbook", "received_at")
 
 

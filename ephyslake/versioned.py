@@ -39,34 +39,78 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def _folder(self, version: int) -> str:
+    def _entry(self, version: int) -> dict:
         fs, p, jvm = _fs(self.spark, os.path.join(self.log, f"{version:012d}"))
         stream = fs.open(p)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-            return json.loads(reader.readLine())["folder"]
+            return json.loads(reader.readLine())
         finally:
             stream.close()
 
-    def read(self, version: int | None = None) -> DataFrame | None:
+    def parts(self, version: int | None = None) -> dict[str, str]:
+        """Folder of each partition in a version ({"": folder} for an unpartitioned version)."""
         v = self.latest() if version is None else version
         if v is None:
+            return {}
+        entry = self._entry(v)
+        return entry.get("parts") or {"": entry["folder"]}
+
+    def read(self, version: int | None = None, keys: list[str] | None = None) -> DataFrame | None:
+        """The table at a version (latest by default), or only the named partitions of it."""
+        parts = self.parts(version)
+        if not parts:
+            return None
+        folders = [f for k, f in sorted(parts.items()) if keys is None or k in keys]
+        if not folders:
             return None
-        return self.spark.read.parquet(self._folder(v))
+        return self.spark.read.parquet(*folders)
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write df as `version`; returns False if that version was already committed."""
-        if version in self.versions():
-            return False
-        folder = os.path.join(self.root, f"v{version:012d}-{uuid.uuid4().hex}")
-        df.write.parquet(folder)
+    def read_all(self) -> DataFrame | None:
+        """The union of every committed version (for tables that add one batch per version)."""
+        folders = [f for v in self.versions() for f in self.parts(v).values()]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _write_log(self, version: int, entry: dict) -> bool:
         fs, p, _ = _fs(self.spark, os.path.join(self.log, f"{version:012d}"))
         try:
             out = fs.create(p, False)
         except Exception:
             return False
         try:
-            out.write(bytearray(json.dumps({"folder": folder}).encode()))
+            out.write(bytearray(json.dumps(entry).encode()))
         finally:
             out.close()
         return True
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write df as `version`; returns False if that version was already committed."""
+        if version in self.versions():
+            return False
+        folder = os.path.join(self.root, f"v{version:012d}-{uuid.uuid4().hex}")
+        df.write.parquet(folder)
+        return self._write_log(version, {"folder": folder})
+
+    def commit_partitions(self, df: DataFrame, column: str, keys: list[str], version: int) -> bool:
+        """Replace the partitions `keys` (values of `column`, as text) with df's rows; others carry over.
+
+        df must hold exactly the rows of those partitions. Untouched partitions
+        keep pointing at the folders of earlier versions, so a version costs
+        only what it rewrites.
+        """
+        if version in self.versions():
+            return False
+        previous = self.parts()
+        previous.pop("", None)
+        folder = os.path.join(self.root, f"v{version:012d}-{uuid.uuid4().hex}")
+        df.write.partitionBy(column).parquet(folder)
+        written = {k: os.path.join(folder, f"{column}={k}") for k in keys}
+        fs = _fs(self.spark, folder)[0]
+        jvm = self.spark.sparkContext._jvm
+        parts = dict(previous)
+        for k, path in written.items():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+                parts[k] = path
+            else:
+                parts.pop(k, None)
+        return self._write_log(version, {"parts": parts})

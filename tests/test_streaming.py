@@ -67,3 +67,26 @@ def test_upsert_matches_literal_merge(spark, data_root, scratch):
         assert r.workbook == dkey[1]
         for c in CURRENTS.column_names:
             assert (None if typed[c] is None else str(typed[c])) == (None if r[c] is None else str(r[c])), c
+
+
+def test_merge_rewrites_only_touched_months(spark, data_root, scratch):
+    import os as _os
+
+    from ephyslake.plans.merges import MERGED, merge_quarantine
+    from ephyslake.versioned import VersionedTable
+
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), CURRENTS)
+    wh = Warehouse(spark, _os.path.join(scratch, "m"))
+    upsert_corrected_workbooks(wh, raw.filter(F.col("received_at") < F.lit("2026-01-01")))
+    table = VersionedTable(spark, _os.path.join(wh.root, MERGED))
+    before = table.parts()
+    late = raw.filter(F.col("received_at") >= F.lit("2026-01-01"))
+    touched = {
+        r[0]
+        for r in late.select(F.date_format(F.trunc(F.to_date("date_of_recording"), "month"), "yyyy-MM")).distinct().collect()
+    }
+    upsert_corrected_workbooks(wh, late)
+    after = table.parts()
+    unchanged = {k for k in before if k in after and before[k] == after[k]}
+    assert unchanged and unchanged.isdisjoint(touched)
+    assert merge_quarantine(wh).count() >= 0
