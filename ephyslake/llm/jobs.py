@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import quality, sharding
+from ephyslake.llm import quality, sharding, urls, vectors
 from ephyslake.llm.tables import read_table
 
 
@@ -28,3 +28,25 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+#: Allowed and blocked places, by host and start of the path.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that decided."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products, in steps of 1/1024 per component, for every hundredth embedding against all."""
+    whole = vectors.scaled_integers(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding", 1024)
+    return vectors.top_products(whole, lambda key: F.col(key) % 100 == 0, k=10)
