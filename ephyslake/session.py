@@ -53,6 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return os.path.join(base, "ephyslake")
 
 
+def write_bytes(spark: SparkSession, target: str, data: bytes) -> None:
+    """Write one small file from the driver through the Hadoop file system, to any storage that Spark can write to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -79,13 +89,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, parent))
     target = os.path.join(checkpoint_root(spark), f"pyfiles-{app}", "ephyslake.zip")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(buf.getvalue()))
-    finally:
-        out.close()
+    write_bytes(spark, target, buf.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
