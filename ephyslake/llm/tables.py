@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ephyslake.session import shared_dir
+from ephyslake.session import checkpoint_root, shared_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,3 +18,15 @@ def saved(rows: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared checkpoint folder, so that a lost executor costs no rerun."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder on shared storage that nothing uses yet."""
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to shared storage as Parquet and read again: compressed, and read by column."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
