@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import quality, sharding, urls, vectors
+from ephyslake.llm import packing, quality, sharding, urls, vectors
 from ephyslake.llm.tables import read_table
 
 
@@ -50,3 +50,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products, in steps of 1/1024 per component, for every hundredth embedding against all."""
     whole = vectors.scaled_integers(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding", 1024)
     return vectors.top_products(whole, lambda key: F.col(key) % 100 == 0, k=10)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every tokenized document lies in sequences of at most 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack_pieces(packing.tokenized_pieces(docs, packing.read_ranks(), room=2048), room=2048)
