@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import packing, quality, sharding, urls, vectors
+from ephyslake.llm import packing, quality, sharding, similar, urls, vectors
 from ephyslake.llm.tables import read_table
 
 
@@ -56,3 +56,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in sequences of at most 2048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return packing.pack_pieces(packing.tokenized_pieces(docs, packing.read_ranks(), room=2048), room=2048)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word n-grams are at least 85 % alike."""
+    return similar.similar_documents(read_table(spark, data_dir, "documents"), width=4, percent=85)
