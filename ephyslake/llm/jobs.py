@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import packing, quality, sharding, similar, urls, vectors
+from ephyslake.llm import packing, passages, quality, sharding, similar, urls, vectors
 from ephyslake.llm.tables import read_table
 
 
@@ -61,3 +61,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word n-grams are at least 85 % alike."""
     return similar.similar_documents(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that repeat, exactly or nearly, a passage of an earlier document."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))

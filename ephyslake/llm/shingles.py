@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -19,6 +20,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def word_edges(codes: np.ndarray) -> np.ndarray:
+    """Where each word of a text's bytes starts and ends, in turn."""
+    inside = (codes != 32) & ((codes < 9) | (codes > 13))
+    return np.flatnonzero(np.diff(inside, prepend=False, append=False))
+
+
 def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (with the end as last entry).
 
@@ -28,8 +35,7 @@ def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     encoded = [(text or "").encode().lower() for text in texts]
     data = b"\n".join([*encoded, b"\0" * 8])
     codes = np.frombuffer(data, "u1")[: len(data) - 8]
-    inside = (codes != 32) & ((codes < 9) | (codes > 13))
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    edges = word_edges(codes)
     starts, ends = edges[::2], edges[1::2]
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     hashes = (ends - starts).astype("u8") * _ODD
@@ -43,16 +49,21 @@ def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, begins)
 
 
+def runs_of(words: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each position on."""
+    runs = np.zeros(max(0, len(words) - width + 1), "u8")
+    for k in range(width):
+        runs = runs * _STEP + words[k : k + len(runs)]
+    return mix(runs)
+
+
 def shingle_sets(texts: Iterable[str | None], width: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``width`` words.
 
     A text with fewer words has one shingle, the whole run; one without words has none.
     """
     words, begins = word_hashes(texts)
-    runs = np.zeros(max(0, len(words) - width + 1), "u8")
-    for k in range(width):
-        runs = runs * _STEP + words[k : k + len(runs)]
-    runs = mix(runs)
+    runs = runs_of(words, width)
     sets = []
     for start, end in zip(begins[:-1], begins[1:], strict=True):
         if end - start >= width:
@@ -63,3 +74,14 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> list[np.ndarray]:
                 run = mix(run * _STEP + words[k : k + 1])
             sets.append(run)
     return sets
+
+
+def portions(texts: pd.Series, characters: int = 4_000_000) -> Iterator[slice]:
+    """Parts of a batch with about so many characters each, so that arrays over a part stay small."""
+    ends = texts.str.len().fillna(0).astype("int64").cumsum().to_numpy()
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + characters, "right")))
+        yield slice(start, end)
+        start = end
