@@ -3,10 +3,10 @@
 The Jaccard distance is a metric, but most documents share nothing and lie at distance 1 from any
 pivot. So documents are first brought together by slices: the n-grams are dealt to so many slices,
 by hash, that two similar documents must agree on a whole slice. In each region so formed, one
-document is the pivot, and the others are compared with it alone. Those similar to it are connected
-and need no more comparisons with each other. The others are far from the pivot, and by the
-triangle inequality only documents whose differences from the pivot overlap can be similar to them:
-these form smaller regions with pivots of their own, until none is left.
+document is the pivot, and the others are compared with it. Those similar to it are connected and
+need no comparison with each other. For the rest, the triangle inequality leaves a window: only
+documents at nearly the same distance from the pivot can be similar. Regions are therefore cut into
+rings around the pivot, and each ring is compared with those that its window reaches.
 """
 
 from __future__ import annotations
@@ -22,12 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ephyslake.llm.components import connected
-from ephyslake.llm.shingles import mix, shingle_sets
+from ephyslake.llm.shingles import mix, portions, shingle_sets
 from ephyslake.llm.tables import stored
 from ephyslake.session import ship_package
 
 #: Largest size of a set over the smallest in one class of sizes.
 CLASS_RATIO = 1.5
+#: Documents of a region up to which all are compared with one another, without a pivot.
+SMALL_REGION = 16
+#: Documents of one ring around a pivot that one task holds.
+RING_PART = 512
+#: N-grams looked at together when documents of a region are compared.
+COLUMNS = 4096
 _EPS = 1e-9
 
 
@@ -54,16 +60,17 @@ class Similarity:
     def slice_keys(self, grams: np.ndarray) -> np.ndarray:
         """Hashes of a set's slices; two similar sets have at least one in common.
 
-        With one slice more than similar sets can differ in n-grams, one slice is equal in both. A
-        set with so many empty slices that the equal ones may all be empty is sliced once more.
+        Similar sets can't differ in all slices, as there are more of these than n-grams that may
+        differ. A set with so many empty slices that the equal ones may all be empty is sliced anew.
         """
         size, keys = len(grams), []
         level = lambda n: floor(log(n) / log(CLASS_RATIO) + _EPS)
         for c in range(level(ceil(size * self.percent / 100)), level(size) + 1) if size else ():
             largest = max(1, ceil(CLASS_RATIO ** (c + 1) - _EPS) - 1)
-            slices = self.most_different(largest) + 1
+            most = self.most_different(largest)
+            slices = most + 1 + most // 50 + 2 * (most > 10)
             turn, filled = 0, 0
-            while filled <= min(self.most_different(size), slices - 1):
+            while filled <= min(self.most_different(size), most):
                 dealt = grams if turn == 0 else np.sort(mix(grams + _seed(turn)))
                 numbers = ((dealt >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
                 starts = np.flatnonzero(np.diff(numbers, prepend=np.uint64(slices)))
@@ -71,61 +78,79 @@ class Similarity:
                 turn, filled = turn + 1, len(starts)
         return np.concatenate(keys) if keys else np.array([], "u8")
 
-    def difference_keys(self, pivot: np.ndarray, grams: np.ndarray, similar: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the differences from a pivot by which a set can meet another of the same region.
 
-        Two sets differ from each other where their differences from the pivot do. If one of them is
-        far from the pivot, similar sets must therefore share a part of these differences, and with
-        these in a fixed order (new n-grams before missing ones) also one of the first. The first
-        keys are for sets that are both far from the pivot, the second for one far and one near.
-        """
-        new, missing = np.setdiff1d(grams, pivot, assume_unique=True), np.setdiff1d(pivot, grams, assume_unique=True)
-        differences = mix(np.concatenate([new, missing]) ^ _seed(len(pivot), int(pivot[0])))
-        count, spread = len(differences), (100 - self.percent) / (100 + self.percent)
-        first = count - floor(count * (1 - spread) / 2 - _EPS)
-        if similar:
-            return differences[:0], differences[:first]
-        least = max(1, ceil(count - len(grams) * (100 - self.percent) / self.percent - _EPS))
-        return differences[:first], differences[: count - least + 1]
-
-
-def _signed(keys: np.ndarray) -> np.ndarray:
-    return keys.view("i8")
+def _pairs_of(regions: DataFrame) -> DataFrame:
+    """Pairs to compare (pivot, doc, open) in each region, given as distinct rows (region, doc).
 
-
-def _pivot_pairs(regions: DataFrame) -> DataFrame:
-    """Every document of a region (region, doc) with the region's pivot, its smallest document."""
-    pivot = F.min("doc").over(Window.partitionBy("region"))
-    return regions.withColumn("pivot", pivot).filter("pivot != doc").select("pivot", "doc").distinct()
+    Small regions give all their pairs. In the others each document is paired with the smallest, the
+    pivot; these pairs are open, as documents far from the pivot may still be similar to others.
+    """
+    region = Window.partitionBy("region")
+    sized = regions.withColumns({"n": F.count("*").over(region), "pivot": F.min("doc").over(region)}).filter("n > 1")
+    small = sized.filter(F.col("n") <= SMALL_REGION).groupBy("region").agg(F.sort_array(F.collect_set("doc")).alias("docs")).select("docs").distinct()
+    small = small.select("docs", F.posexplode("docs").alias("i", "pivot")).select("pivot", F.explode(F.expr("slice(docs, i + 2, size(docs))")).alias("doc"))
+    large = sized.filter((F.col("n") > SMALL_REGION) & (F.col("pivot") != F.col("doc"))).select("pivot", "doc")
+    return small.withColumn("open", F.lit(False)).unionByName(large.withColumn("open", F.lit(True))).groupBy("pivot", "doc").agg(F.max("open").alias("open"))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each pair whether it is similar, and the keys by which the document can meet others of the pivot's region."""
+    """Adds to each pair whether it is similar, and its Jaccard distance."""
     grams = lambda name: sets.select(F.col("doc").alias(name), F.col("grams").alias(f"{name}_grams"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for pivot, doc, a, b in zip(batch["pivot"], batch["doc"], batch["pivot_grams"], batch["doc_grams"], strict=True):
-                a, b = np.frombuffer(a, "u8"), np.frombuffer(b, "u8")
-                similar = similarity.holds(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
-                rows.append((pivot, doc, similar, *map(_signed, similarity.difference_keys(a, b, similar))))
-            yield pd.DataFrame(rows, columns=["pivot", "doc", "similar", "far", "near"])
+            one, two = ([np.frombuffer(grams, "u8") for grams in batch[name]] for name in ("pivot_grams", "doc_grams"))
+            common = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, two, strict=True)]
+            yield batch[["pivot", "doc", "open"]].assign(
+                similar=[similarity.holds(c, len(a), len(b)) for c, a, b in zip(common, one, two, strict=True)],
+                distance=[1 - c / (len(a) + len(b) - c) for c, a, b in zip(common, one, two, strict=True)],
+            )
 
     both = pairs.join(grams("doc"), "doc").join(grams("pivot"), "pivot")
-    return both.select("pivot", "doc", "pivot_grams", "doc_grams").mapInPandas(compare, "pivot long, doc long, similar boolean, far array<long>, near array<long>")
-
-
-def _next_regions(compared: DataFrame) -> DataFrame:
-    """Smaller regions of the documents that may still have similar ones apart from their pivot."""
-    counts = compared.groupBy("pivot").agg(F.count_if("similar").alias("near_ones"), F.count_if(~F.col("similar")).alias("far_ones"))
-    rows = compared.join(counts.filter("far_ones > 0 AND far_ones + near_ones > 1"), "pivot")
-    key = lambda kind: F.xxhash64("pivot", "key", F.lit(kind)).alias("region")
-    far = rows.filter("far_ones > 1").select("pivot", "doc", F.explode("far").alias("key")).select(key(0), "doc", F.lit(None).cast("boolean").alias("similar"))
-    near = rows.filter("near_ones > 0").select("pivot", "doc", "similar", F.explode("near").alias("key")).select(key(1), "doc", "similar")
-    region = Window.partitionBy("region")
-    mixed = F.coalesce(F.min("similar").over(region) != F.max("similar").over(region), F.lit(True))
-    return far.unionByName(near).withColumn("mixed", mixed).filter("mixed").select("region", "doc")
+    return both.select("pivot", "doc", "open", "pivot_grams", "doc_grams").mapInPandas(compare, "pivot long, doc long, open boolean, similar boolean, distance double")
+
+
+def _links_among(sizes: np.ndarray, grams: np.ndarray, owners: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Which of some sets are similar, as a matrix; their n-grams lie in one array, with the set of each."""
+    _, places, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    numbers = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
+    common = np.zeros((len(sizes), len(sizes)), "f4")
+    for start in range(0, int(numbers.max(initial=-1)) + 1, COLUMNS):
+        part = np.flatnonzero((numbers >= start) & (numbers < start + COLUMNS))
+        has = np.zeros((len(sizes), COLUMNS), "f4")
+        has[owners[part], numbers[part] - start] = 1
+        common += has @ has.T
+    union = sizes[:, None] + sizes[None, :] - common.astype("f8")
+    return 100 * common.astype("f8") >= similarity.percent * union
+
+
+def _links_around(compared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (pivot, doc) between the documents of a region, apart from those with the pivot itself."""
+    reach = 1 - similarity.percent / 100
+    members = compared.filter("open").withColumn("ring", F.floor(F.col("distance") / reach + _EPS).cast("int"))
+    sizes = members.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / RING_PART).cast("int").alias("parts"), F.bool_or(~F.col("similar")).alias("far"))
+    parts = sizes.select("pivot", "ring", "far", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    # A document reaches its own ring and the next one, or the one after that by a rounding error.
+    a, b = parts.alias("a"), parts.alias("b")
+    near = (F.col("a.pivot") == F.col("b.pivot")) & F.expr("b.ring - a.ring BETWEEN 0 AND 2 AND (a.far OR b.far) AND (a.ring < b.ring OR a.part <= b.part)")
+    meetings = a.join(b, near).select("a.pivot", F.struct("a.ring", "a.part", F.col("b.ring").alias("ring2"), F.col("b.part").alias("part2")).alias("meeting"), F.explode(F.array_distinct(F.array(F.struct("a.ring", "a.part"), F.struct("b.ring", "b.part")))).alias("of"))
+    placed = members.join(sizes.select("pivot", "ring", "parts"), ["pivot", "ring"]).select("pivot", "doc", F.struct("ring", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part")).alias("of"))
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc", ignore_index=True)
+        grams = [np.frombuffer(g, "u8") for g in rows["grams"]]
+        sizes = np.array([len(g) for g in grams])
+        alike = _links_among(sizes, np.concatenate(grams), np.repeat(np.arange(len(grams)), sizes), similarity)
+        # One link to the first similar document each, and between first ones that a document connects.
+        lower = np.tril(alike, -1)
+        first = np.where(lower.any(axis=1), lower.argmax(axis=1), -1)
+        pairs = {(int(first[i]), i) for i in np.flatnonzero(first >= 0)}
+        pairs |= {(j, i) for i, j in np.argwhere(lower) if first[j] != first[i] and first[i] != j}
+        docs = rows["doc"].to_numpy()
+        return pd.DataFrame([(docs[j], docs[i]) for j, i in pairs], columns=["pivot", "doc"])
+
+    rows = placed.join(meetings, ["pivot", "of"]).join(sets, "doc").select("pivot", "meeting", "doc", "grams")
+    return rows.groupBy("pivot", "meeting").applyInPandas(link, "pivot long, doc long")
 
 
 def similar_documents(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,7 +167,7 @@ def similar_documents(docs: DataFrame, width: int, percent: int, key: str = "doc
     docs = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
     def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
             seen: dict[bytes, int] = {}
             keys, owners, firsts, sizes = [], [], [], []
             for doc, grams in zip(batch["doc"], shingle_sets(batch["text"], width), strict=True):
@@ -154,26 +179,25 @@ def similar_documents(docs: DataFrame, width: int, percent: int, key: str = "doc
                     owners.append(np.full(len(keys[-1]), doc))
             # One row for the document itself, with the first equal one of the batch, and one for each slice.
             yield pd.DataFrame({"region": firsts, "doc": batch["doc"], "size": pd.array(sizes, "Int32")})
-            yield pd.DataFrame({"region": _signed(np.concatenate(keys)), "doc": np.concatenate(owners), "size": pd.array([None], "Int32").repeat(sum(map(len, keys)))})
+            yield pd.DataFrame({"region": np.concatenate(keys).view("i8"), "doc": np.concatenate(owners), "size": pd.array([None], "Int32").repeat(sum(map(len, keys)))})
 
+    # Each document's own row keeps its size; rows of slices that no other document has end here.
     sliced = docs.mapInPandas(slices, "region long, doc long, size int")
-    pivot = F.min("doc").over(Window.partitionBy("region", F.col("size").isNull()))
-    met = stored(sliced.withColumn("pivot", F.when(F.col("size").isNull(), pivot).otherwise(F.col("region"))).filter("size IS NOT NULL OR pivot != doc").drop("region"))
-    documents = met.filter("size IS NOT NULL")
-    links = [documents.filter("pivot != doc").select("pivot", "doc")]
+    met = F.count("*").over(Window.partitionBy("region", F.col("size").isNull()))
+    rows = stored(sliced.withColumn("met", met).filter("size IS NOT NULL OR met > 1").drop("met"))
+    documents = rows.filter("size IS NOT NULL")
+    links = [documents.filter("region != doc").select(F.col("region").alias("pivot"), "doc")]
 
-    pairs = stored(met.filter("size IS NULL").select("pivot", "doc").distinct())
+    pairs = stored(_pairs_of(rows.filter("size IS NULL").select("region", "doc").distinct()))
     involved = pairs.select(F.explode(F.array("pivot", "doc")).alias("doc")).distinct()
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
             yield pd.DataFrame({"doc": batch["doc"], "grams": [grams.tobytes() for grams in shingle_sets(batch["text"], width)]})
 
     sets = stored(docs.join(involved, "doc").mapInPandas(sets_of, "doc long, grams binary"))
-    while not pairs.isEmpty():
-        compared = stored(_compare(pairs, sets, similarity))
-        links.append(compared.filter("similar").select("pivot", "doc"))
-        pairs = stored(_pivot_pairs(_next_regions(compared)))
+    compared = stored(_compare(pairs, sets, similarity))
+    links += [compared.filter("similar").select("pivot", "doc"), _links_around(compared, sets, similarity)]
 
     edges = links[0]
     for more in links[1:]:
