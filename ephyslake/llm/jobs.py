@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import packing, passages, quality, sharding, similar, urls, vectors
-from ephyslake.llm.tables import read_table
+from ephyslake.llm import language, packing, passages, pieces, quality, sharding, similar, urls, vectors
+from ephyslake.llm.tables import read_table, read_vocabulary
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenized document lies in sequences of at most 2048 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return packing.pack_pieces(packing.tokenized_pieces(docs, packing.read_ranks(), room=2048), room=2048)
+    return packing.pack_pieces(packing.tokenized_pieces(docs, read_vocabulary("byte_bpe_50k.tiktoken"), room=2048), room=2048)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words and more that repeat, exactly or nearly, a passage of an earlier document."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, learned from the nine tenths that aren't held out."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
+    return language.score_documents(read_table(spark, data_dir, "documents"), fold != 0, read_vocabulary("piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return pieces.encode_documents(read_table(spark, data_dir, "documents"), read_vocabulary("piece_bpe_32k.model"))

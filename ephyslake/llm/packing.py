@@ -8,7 +8,6 @@ for one or two for one, between underfull bins whenever that raises the sum of s
 from __future__ import annotations
 
 import base64
-import os
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -191,9 +190,3 @@ def pack_pieces(pieces: DataFrame, room: int, group_pieces: int = GROUP_PIECES)
             return reduce(DataFrame.unionByName, done)
         left = packed.filter("again").select(*names, "_row")
         level, count = level + 1, left.count()
-
-
-def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """A vocabulary's rank file; the folder defaults to the environment variable TOKENIZER_DIR."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        return file.read()

@@ -26,16 +26,11 @@ def word_edges(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(inside, prepend=False, append=False))
 
 
-def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and where each text's words begin (with the end as last entry).
-
-    Words are what space and the characters from tab to carriage return separate, with A to Z in
-    lower case. A null text has no words.
-    """
+def _hashed(texts: Iterable[str | None]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts as bytes, where words start and end in turn, the hash of each word, and where each text's words begin."""
     encoded = [(text or "").encode().lower() for text in texts]
     data = b"\n".join([*encoded, b"\0" * 8])
-    codes = np.frombuffer(data, "u1")[: len(data) - 8]
-    edges = word_edges(codes)
+    edges = word_edges(np.frombuffer(data, "u1")[: len(data) - 8])
     starts, ends = edges[::2], edges[1::2]
     eights = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     hashes = (ends - starts).astype("u8") * _ODD
@@ -46,7 +41,24 @@ def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         more = left > 8
         rows, at = rows[more], at[more] + 8
     begins = np.cumsum([0, *(len(text) + 1 for text in encoded)])
-    return hashes, np.searchsorted(starts, begins)
+    return data, edges, hashes, np.searchsorted(starts, begins)
+
+
+def word_hashes(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and where each text's words begin (with the end as last entry).
+
+    Words are what space and the characters from tab to carriage return separate, with A to Z in
+    lower case. A null text has no words.
+    """
+    return _hashed(texts)[2:]
+
+
+def distinct_words(texts: Iterable[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words and their hashes, where each text's words begin, the number of the distinct word at each place, and counts."""
+    data, edges, hashes, begins = _hashed(texts)
+    known, first, places, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    words = [data[start:end].decode() for start, end in zip(edges[2 * first], edges[2 * first + 1], strict=True)]
+    return words, known, begins, places, counts
 
 
 def runs_of(words: np.ndarray, width: int) -> np.ndarray:

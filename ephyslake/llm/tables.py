@@ -28,5 +28,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, written to shared storage as Parquet and read again: compressed, and read by column."""
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def read_vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's vocabulary file; the folder defaults to the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
