@@ -28,9 +28,7 @@ from ephyslake.session import ship_package
 
 #: Largest size of a set over the smallest in one class of sizes.
 CLASS_RATIO = 1.5
-#: Documents of a region up to which all are compared with one another, without a pivot.
-SMALL_REGION = 16
-#: Documents of one ring around a pivot that one task holds.
+#: Documents around a pivot that are compared in one task; larger regions are cut into rings.
 RING_PART = 512
 #: N-grams looked at together when documents of a region are compared.
 COLUMNS = 4096
@@ -79,78 +77,61 @@ class Similarity:
         return np.concatenate(keys) if keys else np.array([], "u8")
 
 
-def _pairs_of(regions: DataFrame) -> DataFrame:
-    """Pairs to compare (pivot, doc, open) in each region, given as distinct rows (region, doc).
-
-    Small regions give all their pairs. In the others each document is paired with the smallest, the
-    pivot; these pairs are open, as documents far from the pivot may still be similar to others.
-    """
-    region = Window.partitionBy("region")
-    sized = regions.withColumns({"n": F.count("*").over(region), "pivot": F.min("doc").over(region)}).filter("n > 1")
-    small = sized.filter(F.col("n") <= SMALL_REGION).groupBy("region").agg(F.sort_array(F.collect_set("doc")).alias("docs")).select("docs").distinct()
-    small = small.select("docs", F.posexplode("docs").alias("i", "pivot")).select("pivot", F.explode(F.expr("slice(docs, i + 2, size(docs))")).alias("doc"))
-    large = sized.filter((F.col("n") > SMALL_REGION) & (F.col("pivot") != F.col("doc"))).select("pivot", "doc")
-    return small.withColumn("open", F.lit(False)).unionByName(large.withColumn("open", F.lit(True))).groupBy("pivot", "doc").agg(F.max("open").alias("open"))
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Adds to each pair whether it is similar, and its Jaccard distance."""
-    grams = lambda name: sets.select(F.col("doc").alias(name), F.col("grams").alias(f"{name}_grams"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            one, two = ([np.frombuffer(grams, "u8") for grams in batch[name]] for name in ("pivot_grams", "doc_grams"))
-            common = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(one, two, strict=True)]
-            yield batch[["pivot", "doc", "open"]].assign(
-                similar=[similarity.holds(c, len(a), len(b)) for c, a, b in zip(common, one, two, strict=True)],
-                distance=[1 - c / (len(a) + len(b) - c) for c, a, b in zip(common, one, two, strict=True)],
-            )
-
-    both = pairs.join(grams("doc"), "doc").join(grams("pivot"), "pivot")
-    return both.select("pivot", "doc", "open", "pivot_grams", "doc_grams").mapInPandas(compare, "pivot long, doc long, open boolean, similar boolean, distance double")
-
-
-def _links_among(sizes: np.ndarray, grams: np.ndarray, owners: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Which of some sets are similar, as a matrix; their n-grams lie in one array, with the set of each."""
-    _, places, counts = np.unique(grams, return_inverse=True, return_counts=True)
+def _links_among(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
+    """Connects similar sets, given by position: each but the first of a connected group with that first one."""
+    sizes = np.array([len(grams) for grams in sets])
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     numbers = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
-    common = np.zeros((len(sizes), len(sizes)), "f4")
+    common = np.zeros((len(sets), len(sets)))
     for start in range(0, int(numbers.max(initial=-1)) + 1, COLUMNS):
         part = np.flatnonzero((numbers >= start) & (numbers < start + COLUMNS))
-        has = np.zeros((len(sizes), COLUMNS), "f4")
+        has = np.zeros((len(sets), int(numbers[part].max()) - start + 1), "f4")
         has[owners[part], numbers[part] - start] = 1
         common += has @ has.T
-    union = sizes[:, None] + sizes[None, :] - common.astype("f8")
-    return 100 * common.astype("f8") >= similarity.percent * union
-
-
-def _links_around(compared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (pivot, doc) between the documents of a region, apart from those with the pivot itself."""
-    reach = 1 - similarity.percent / 100
-    members = compared.filter("open").withColumn("ring", F.floor(F.col("distance") / reach + _EPS).cast("int"))
-    sizes = members.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / RING_PART).cast("int").alias("parts"), F.bool_or(~F.col("similar")).alias("far"))
-    parts = sizes.select("pivot", "ring", "far", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    # A document reaches its own ring and the next one, or the one after that by a rounding error.
-    a, b = parts.alias("a"), parts.alias("b")
-    near = (F.col("a.pivot") == F.col("b.pivot")) & F.expr("b.ring - a.ring BETWEEN 0 AND 2 AND (a.far OR b.far) AND (a.ring < b.ring OR a.part <= b.part)")
-    meetings = a.join(b, near).select("a.pivot", F.struct("a.ring", "a.part", F.col("b.ring").alias("ring2"), F.col("b.part").alias("part2")).alias("meeting"), F.explode(F.array_distinct(F.array(F.struct("a.ring", "a.part"), F.struct("b.ring", "b.part")))).alias("of"))
-    placed = members.join(sizes.select("pivot", "ring", "parts"), ["pivot", "ring"]).select("pivot", "doc", F.struct("ring", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part")).alias("of"))
+    alike = 100 * common >= similarity.percent * (sizes[:, None] + sizes[None, :] - common)
+    links, left = [], np.ones(len(sets), bool)
+    for first in range(len(sets)):
+        if left[first]:
+            group, grown = alike[first], False
+            while not grown:
+                more = alike[group].any(axis=0) | group
+                group, grown = more, (more == group).all()
+            left &= ~group
+            links += [(first, int(other)) for other in np.flatnonzero(group) if other != first]
+    return links
+
+
+def _rings(pairs: DataFrame, docs: DataFrame, width: int, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """For large regions, given as (pivot, doc): links with the pivot, and meetings (pivot, meeting, doc) of the others.
+
+    Rings are as wide as the largest distance of similar documents, so a ring meets only itself and
+    its neighbours, and only where one of the two isn't all similar to the pivot.
+    """
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc", ignore_index=True)
-        grams = [np.frombuffer(g, "u8") for g in rows["grams"]]
-        sizes = np.array([len(g) for g in grams])
-        alike = _links_among(sizes, np.concatenate(grams), np.repeat(np.arange(len(grams)), sizes), similarity)
-        # One link to the first similar document each, and between first ones that a document connects.
-        lower = np.tril(alike, -1)
-        first = np.where(lower.any(axis=1), lower.argmax(axis=1), -1)
-        pairs = {(int(first[i]), i) for i in np.flatnonzero(first >= 0)}
-        pairs |= {(j, i) for i, j in np.argwhere(lower) if first[j] != first[i] and first[i] != j}
-        docs = rows["doc"].to_numpy()
-        return pd.DataFrame([(docs[j], docs[i]) for j, i in pairs], columns=["pivot", "doc"])
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
+            sets = zip(shingle_sets(batch["pivot_text"], width), shingle_sets(batch["text"], width), strict=True)
+            sizes = [(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) for a, b in sets]
+            yield batch[["pivot", "doc"]].assign(
+                similar=[similarity.holds(*size) for size in sizes], distance=[1 - common / (one + two - common) for common, one, two in sizes]
+            )
 
-    rows = placed.join(meetings, ["pivot", "of"]).join(sets, "doc").select("pivot", "meeting", "doc", "grams")
-    return rows.groupBy("pivot", "meeting").applyInPandas(link, "pivot long, doc long")
+    both = pairs.join(docs, "doc").join(docs.toDF("pivot", "pivot_text"), "pivot").select("pivot", "doc", "text", "pivot_text")
+    measured = stored(both.mapInPandas(measure, "pivot long, doc long, similar boolean, distance double"))
+    members = measured.withColumn("ring", F.floor(F.col("distance") / (1 - similarity.percent / 100) + _EPS).cast("int"))
+    sizes = members.groupBy("pivot", "ring").agg(F.ceil(2 * F.count("*") / RING_PART).cast("int").alias("parts"), F.bool_or(~F.col("similar")).alias("far"))
+    parts = stored(sizes.select("pivot", "ring", "far", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    # A rounding error may put a document one ring further out.
+    near = F.expr("a.pivot = b.pivot AND b.ring - a.ring BETWEEN 0 AND 2 AND (a.far OR b.far) AND (a.ring < b.ring OR a.part <= b.part)")
+    place = lambda side: F.struct(f"{side}.ring", f"{side}.part")
+    meetings = parts.alias("a").join(parts.alias("b"), near).select(
+        "a.pivot", F.concat_ws("-", "a.ring", "a.part", "b.ring", "b.part").alias("meeting"), F.explode(F.array_distinct(F.array(place("a"), place("b")))).alias("place")
+    )
+    placed = members.join(sizes.select("pivot", "ring", "parts"), ["pivot", "ring"]).select(
+        "pivot", "doc", F.struct("ring", F.pmod(F.xxhash64("doc"), "parts").cast("int").alias("part")).alias("place")
+    )
+    return measured.filter("similar").select("pivot", "doc"), placed.join(meetings, ["pivot", "place"]).select("pivot", "meeting", "doc")
 
 
 def similar_documents(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,27 +162,29 @@ def similar_documents(docs: DataFrame, width: int, percent: int, key: str = "doc
             yield pd.DataFrame({"region": firsts, "doc": batch["doc"], "size": pd.array(sizes, "Int32")})
             yield pd.DataFrame({"region": np.concatenate(keys).view("i8"), "doc": np.concatenate(owners), "size": pd.array([None], "Int32").repeat(sum(map(len, keys)))})
 
-    # Each document's own row keeps its size; rows of slices that no other document has end here.
-    sliced = docs.mapInPandas(slices, "region long, doc long, size int")
-    met = F.count("*").over(Window.partitionBy("region", F.col("size").isNull()))
-    rows = stored(sliced.withColumn("met", met).filter("size IS NOT NULL OR met > 1").drop("met"))
-    documents = rows.filter("size IS NOT NULL")
-    links = [documents.filter("region != doc").select(F.col("region").alias("pivot"), "doc")]
-
-    pairs = stored(_pairs_of(rows.filter("size IS NULL").select("region", "doc").distinct()))
-    involved = pairs.select(F.explode(F.array("pivot", "doc")).alias("doc")).distinct()
+    # A document's own row keeps its size; a slice's row is left only if it leads to another document.
+    pivot = F.min("doc").over(Window.partitionBy("region", F.col("size").isNull()))
+    sliced = docs.mapInPandas(slices, "region long, doc long, size int").withColumn("pivot", F.when(F.col("size").isNull(), pivot).otherwise(F.col("region")))
+    met = stored(sliced.filter("size IS NOT NULL OR pivot != doc").select("pivot", "doc", "size"))
+    documents = met.filter("size IS NOT NULL")
+    links = documents.filter("pivot != doc").select("pivot", "doc")
+
+    pairs = stored(met.filter("size IS NULL").select("pivot", "doc").distinct())
+    regions = pairs.groupBy("pivot").count()
+    large = stored(pairs.join(regions.filter(F.col("count") >= RING_PART).select("pivot"), "pivot"))
+    small = regions.filter(F.col("count") < RING_PART).select("pivot")
+    meetings = pairs.join(small, "pivot").unionByName(small.withColumn("doc", F.col("pivot"))).select("pivot", F.lit("all").alias("meeting"), "doc")
+    if not large.isEmpty():
+        around, more = _rings(large, docs, width, similarity)
+        links, meetings = links.unionByName(around), meetings.unionByName(more)
 
-    def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
-            yield pd.DataFrame({"doc": batch["doc"], "grams": [grams.tobytes() for grams in shingle_sets(batch["text"], width)]})
-
-    sets = stored(docs.join(involved, "doc").mapInPandas(sets_of, "doc long, grams binary"))
-    compared = stored(_compare(pairs, sets, similarity))
-    links += [compared.filter("similar").select("pivot", "doc"), _links_around(compared, sets, similarity)]
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc", ignore_index=True)
+        found = _links_among(shingle_sets(rows["text"], width), similarity)
+        return pd.DataFrame(rows["doc"].to_numpy()[np.array(found, "i8").reshape(-1, 2)], columns=["pivot", "doc"])
 
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.unionByName(more)
+    found = meetings.join(docs, "doc").groupBy("pivot", "meeting").applyInPandas(link, "pivot long, doc long")
+    edges = links.unionByName(found)
     labels = connected(edges.toDF("a", "b"))
     return documents.join(labels, documents["doc"] == labels["node"], "left").select(
         F.col("doc").alias(key), F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
