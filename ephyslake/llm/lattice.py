@@ -73,22 +73,33 @@ class Vocabulary:
         seen[self.keys >> np.uint64(44)] = True
         return seen
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Row of each key, or -1."""
-        found = np.full(len(keys), -1)
-        likely = np.flatnonzero(self.starts[keys >> np.uint64(44)])
-        rows = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
-        same = self.keys[rows] == keys[likely]
-        found[likely[same]] = rows[same]
-        return found
-
-    def steps(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Start, end and row of the piece between them (or -1) in each word, by rising start."""
+    @cached_property
+    def openings(self) -> np.ndarray:
+        """Which first 20 bits the hashes of beginnings of pieces have."""
+        seen = np.zeros(1 << 20, bool)
+        for length in range(1, self.longest + 1):
+            codes = code_points([self.texts[i][:length] for i in self.ids if len(self.texts[i]) >= length]).astype("u8")
+            hashes = np.zeros(len(codes), "u8")
+            for place in range(length):
+                hashes = hashes * _BASE + codes[:, place] + np.uint64(1)
+            seen[mix(hashes) >> np.uint64(44)] = True
+        return seen
+
+    def steps(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Start and end of substrings by rising start, the words in which a piece lies there, and the rows of these pieces."""
         for start in range(codes.shape[1]):
+            words = np.arange(len(codes))
             hashes = np.zeros(len(codes), "u8")
             for end in range(start + 1, min(codes.shape[1], start + self.longest) + 1):
-                hashes = hashes * _BASE + codes[:, end - 1] + np.uint64(1)
-                yield start, end, self.find(mix(hashes))
+                hashes = hashes * _BASE + codes[words, end - 1] + np.uint64(1)
+                keys = mix(hashes)
+                likely = np.flatnonzero(self.starts[keys >> np.uint64(44)])
+                rows = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+                same = self.keys[rows] == keys[likely]
+                yield start, end, words[likely[same]], rows[same]
+                # Words in which no longer piece can begin like this are done with this start.
+                more = self.openings[keys >> np.uint64(44)]
+                words, hashes = words[more], hashes[more]
 
 
 def by_length(words: list[str], most: int = 2_000_000) -> Iterator[np.ndarray]:
@@ -117,12 +128,17 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, n
         best[0] = 0
         start_of = np.zeros((length + 1, count), "i4")
         piece = np.full((length + 1, count), -1, "i4")
-        for start, end, found in vocabulary.steps(codes):
-            score = best[start] + np.where(found >= 0, vocabulary.scores[found], unknown if end == start + 1 else -np.inf)
-            better = score > best[end]
-            best[end][better] = score[better]
-            start_of[end][better] = start
-            piece[end][better] = found[better]
+        for start, end, who, row in vocabulary.steps(codes):
+            if end == start + 1:
+                better = best[start] + unknown > best[end]
+                best[end][better] = best[start][better] + unknown
+                start_of[end][better] = start
+                piece[end][better] = -1
+            score = best[start][who] + vocabulary.scores[row]
+            better = score > best[end][who]
+            best[end][who[better]] = score[better]
+            start_of[end][who[better]] = start
+            piece[end][who[better]] = row[better]
         at, every = np.full(count, length), np.arange(count)
         path = []
         while at.any():
@@ -159,8 +175,8 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
         count, length = codes.shape
         reach = min(length, vocabulary.longest)
         found = np.full((count, length + 1, reach + 1), -1, "i4")
-        for start, end, row in vocabulary.steps(codes):
-            found[:, start, end - start] = row
+        for start, end, who, row in vocabulary.steps(codes):
+            found[who, start, end - start] = row
         scores = np.append(vocabulary.scores, -np.inf)
         ends = np.tile(np.minimum(np.arange(1, length + 3), length), (count, 1))
         whole = np.zeros((count, length + 1), bool)
@@ -207,12 +223,12 @@ def log_likelihoods(words: list[str], vocabulary: Vocabulary, log_weights: np.nd
         codes = code_points([words[i] for i in rows]).astype("u8")
         forward = np.full((codes.shape[1] + 1, len(rows)), -np.inf)
         forward[0] = 0
-        for start, end, found in vocabulary.steps(codes):
-            hit = found >= 0
-            forward[end][hit] = np.logaddexp(forward[end][hit], forward[start][hit] + weights[found[hit]])
-            if end == start + 1 and not hit.all():
-                known, places = np.unique(codes[~hit, start], return_inverse=True)
+        for start, end, who, row in vocabulary.steps(codes):
+            forward[end][who] = np.logaddexp(forward[end][who], forward[start][who] + weights[row])
+            if end == start + 1 and len(who) < len(rows):
+                others = np.setdiff1d(np.arange(len(rows)), who, assume_unique=True)
+                known, places = np.unique(codes[others, start], return_inverse=True)
                 spelled = np.array([log_weights[vocabulary.byte_ids[list(chr(int(c)).encode("utf-8", "replace"))]].sum() for c in known])
-                forward[end][~hit] = np.logaddexp(forward[end][~hit], forward[start][~hit] + spelled[places])
+                forward[end][others] = np.logaddexp(forward[end][others], forward[start][others] + spelled[places])
         totals[rows] = forward[-1]
     return totals
