@@ -60,7 +60,7 @@ def exact_share(numerator: Column | str, denominator: Column | str, out: str = "
     """numerator / denominator rounded half away from zero to three places."""
     num = F.col(numerator) if isinstance(numerator, str) else numerator
     den = F.col(denominator) if isinstance(denominator, str) else denominator
-    whole = F.floor((num.cast(WIDE) * 2000 + den.cast(WIDE)) / (den.cast(WIDE) * 2))
+    whole = F.call_function("div", num.cast(WIDE) * 2000 + den.cast(WIDE), F.nullif(den.cast(WIDE), F.lit(0)) * 2)
     return F.when(den > 0, (whole.cast(WIDE) * F.lit(0.001).cast("decimal(4,3)")).cast(out))
 
 

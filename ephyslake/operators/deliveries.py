@@ -67,12 +67,13 @@ def _order(prefix: str = "") -> F.Column:
     return F.struct(F.col(f"{prefix}received_at").alias("received_at"), F.col(f"{prefix}workbook").alias("workbook"))
 
 
-def settle_conflicts(incidence: DataFrame, prior: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+def settle_conflicts(incidence: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Settle deliveries that share keys, first arrival winning.
 
     incidence holds (workbook, received_at, key_date, key_neuron) for
     candidate deliveries, restricted to keys with two or more holders.
     prior, if given, lists deliveries already stored; they count as accepted.
+    Every round settles at least the first undecided delivery, so the rounds end.
     Returns (workbook, received_at, state) for every delivery in incidence.
     """
     spark = incidence.sparkSession
@@ -86,9 +87,7 @@ def settle_conflicts(incidence: DataFrame, prior: DataFrame | None = None, max_r
         )
     status = status.checkpoint()
     by_key = Window.partitionBy(*KEY)
-    for _ in range(max_rounds):
-        if status.filter(F.col("state") == UNDECIDED).isEmpty():
-            break
+    while not status.filter(F.col("state") == UNDECIDED).isEmpty():
         alive = inc.join(status.filter(F.col("state") != REJECTED), DELIVERY)
         marked = (
             alive.withColumn("first", F.min(_order()).over(by_key))
@@ -110,8 +109,6 @@ def settle_conflicts(incidence: DataFrame, prior: DataFrame | None = None, max_r
             .select(*DELIVERY, F.coalesce("new_state", "state").alias("state"))
             .checkpoint()
         )
-    else:
-        raise RuntimeError("delivery conflicts did not settle")
     return status
 
 

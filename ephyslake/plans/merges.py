@@ -21,7 +21,7 @@ def merged_columns(spec: TableSpec = CURRENTS) -> list[str]:
     return list(spec.stored_columns)
 
 
-def upsert_batch(warehouse: Warehouse, raw: DataFrame, version: int, spec: TableSpec = CURRENTS) -> DataFrame:
+def upsert_batch(warehouse: Warehouse, raw: DataFrame, version: int, spec: TableSpec = CURRENTS, batch: str | None = None) -> DataFrame:
     """Merge one batch of raw rows into the merged table as a new committed version.
 
     Only the recording months the batch touches are read and rewritten;
@@ -46,8 +46,9 @@ def upsert_batch(warehouse: Warehouse, raw: DataFrame, version: int, spec: Table
         .repartitionByRange("date_of_recording", "neuron_number")
         .sortWithinPartitions("date_of_recording", "neuron_number")
     )
-    table.commit_partitions(merged, "month", months, version)
+    # The merged rows come last: after a stop in between, the batch is merged again and nothing is missing.
     quarantine.commit(skipped_rows(typed), version)
+    table.commit_partitions(merged, "month", months, version, batch)
     return table.read()
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ephyslake.operators.summary import NEURON_KEY
+from ephyslake.plans.statistics import correlation
 from ephyslake.specs import INTRINSIC_MEASURES
 
 MEASURES = list(INTRINSIC_MEASURES)
@@ -57,7 +58,7 @@ def _assign(centers: list[list[float]]) -> F.Column:
     return best_i.cast("int")
 
 
-def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster standardized neurons into k types.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then continue until no
@@ -70,7 +71,8 @@ def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     current = z.withColumn("cluster", _assign(centers)).checkpoint()
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         rows = current.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in feats]).collect()
         found = {r["cluster"]: [r[f] for f in feats] for r in rows}
         for j in range(k):
@@ -82,8 +84,6 @@ def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         nxt = current.withColumn("next", _assign(centers)).checkpoint()
         moved = nxt.filter(F.col("next") != F.col("cluster")).count()
         current = nxt.drop("cluster").withColumnRenamed("next", "cluster")
-        if moved == 0:
-            break
     return current.select(*NEURON_KEY, "cluster")
 
 
@@ -91,7 +91,7 @@ def intrinsic_pca(spark: SparkSession, intrinsic: DataFrame) -> DataFrame:
     """Principal components of the standardized measures (eigen-decomposition of the correlation matrix)."""
     rows = complete_rows(intrinsic)
     pairs = [(i, j) for i in range(len(MEASURES)) for j in range(i + 1, len(MEASURES))]
-    r = rows.agg(*[F.corr(MEASURES[i], MEASURES[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    r = rows.agg(*[correlation(MEASURES[i], MEASURES[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
     p = len(MEASURES)
     mat = np.eye(p)
     for i, j in pairs:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ephyslake.functions.stats import mean_double, moments, variance_double
@@ -132,6 +132,13 @@ def layer_difference_test(intrinsic: DataFrame) -> DataFrame:
     )
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation over rows having both values; null for fewer than two rows or a constant value."""
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    deviation = lambda of: F.stddev_pop(F.when(both, F.col(of).cast("double")))
+    return F.try_divide(F.covar_pop(F.col(x).cast("double"), F.col(y).cast("double")), deviation(x) * deviation(y))
+
+
 def measure_correlations(intrinsic: DataFrame) -> DataFrame:
     """Pearson correlation of every pair of intrinsic measures over rows having both.
 
@@ -156,13 +163,12 @@ def measure_correlations(intrinsic: DataFrame) -> DataFrame:
     )
     long = intrinsic.select(combos.alias("p")).select("p.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
     stats = long.groupBy("measure_a", "measure_b").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"), F.var_samp("x").alias("va"), F.var_samp("y").alias("vb")
+        F.count(F.lit(1)).alias("n"), correlation("x", "y").alias("r")
     )
     full = intrinsic.sparkSession.createDataFrame(pairs, "measure_a string, measure_b string")
     out = full.join(stats, ["measure_a", "measure_b"], "left")
-    ok = (F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0)
     return out.select(
-        "measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), F.when(ok, F.col("r")).alias("r")
+        "measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "r"
     )
 
 

@@ -146,7 +146,7 @@ def _cell(ref: str, value) -> str:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         day = value if isinstance(value, dt.datetime) else dt.datetime(value.year, value.month, value.day)
         serial = (day - dt.datetime(1899, 12, 30)).total_seconds() / 86400
-        return f'<c r="{ref}" s="1"><v>{serial:g}</v></c>'
+        return f'<c r="{ref}" s="1"><v>{serial!r}</v></c>'
     if isinstance(value, (int, float)) or hasattr(value, "as_tuple"):
         return f'<c r="{ref}"><v>{value}</v></c>'
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'

@@ -27,15 +27,17 @@ DECISIONS = "delivery_decisions"
 ALERTS = "rejection_alerts"
 
 
-def sheet_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A stream of raw rows of one sheet kind from Parquet files landing in a folder."""
-    schema = spark.read.parquet(os.path.join(folder, pattern or f"{spec.raw_name}*.parquet")).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern or f"{spec.raw_name}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def sheet_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw rows of one sheet kind from Parquet files or folders of them landing in a folder.
+
+    Without a limit, all files that have landed make one batch. A limit must not part a delivery that
+    spans several files, as a delivery is decided in the batch that brings it.
+    """
+    path = os.path.join(folder, pattern or f"{spec.raw_name}*.parquet")
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def _append_new(warehouse: Warehouse, name: str, df: DataFrame, key: list[str]) -> None:
@@ -105,9 +107,9 @@ def rejection_alerts(warehouse: Warehouse) -> DataFrame:
 def run_recording_counts(spark: SparkSession, folder: str, checkpoint: str, out: str, patterns: dict[str, str] | None = None) -> DataFrame:
     """Running count of distinct sheet rows per table and recording week.
 
-    Copies of a row share their delivery, so a watermark on received_at lets
-    the stream forget copies once their delivery is past; weeks themselves
-    are never closed, so rows recorded years ago still count.
+    Files may land in any order of arrival, so no row is ever too late: the
+    stream remembers the key of every row it has counted, and weeks are never
+    closed.
     """
     parts = []
     for spec in ALL_SPECS:
@@ -127,8 +129,7 @@ def run_recording_counts(spark: SparkSession, folder: str, checkpoint: str, out:
         rows = rows.unionByName(p)
     counts = (
         rows.filter(F.col("date_of_recording").isNotNull())
-        .withWatermark("received_at", "1 day")
-        .dropDuplicatesWithinWatermark(["table_name", "workbook", "received_at", "sheet_row"])
+        .dropDuplicates(["table_name", "workbook", "received_at", "sheet_row"])
         .withColumn("week_start", F.date_trunc("week", F.col("date_of_recording")).cast("date"))
         .groupBy("table_name", "week_start")
         .agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("last_received"))
@@ -152,10 +153,13 @@ def run_recording_counts(spark: SparkSession, folder: str, checkpoint: str, out:
 def run_upsert_stream(spark: SparkSession, warehouse: Warehouse, folder: str, checkpoint: str, pattern: str | None = None) -> DataFrame:
     """Merge each arriving batch of currents rows into the merged table."""
     stream = sheet_stream(spark, folder, CURRENTS, pattern)
+    table = VersionedTable(spark, os.path.join(warehouse.root, MERGED))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert_batch(warehouse, batch, batch_id)
+        name = f"{checkpoint}/{batch_id}"
+        version = table.next_version(name)
+        if version is not None and not batch.isEmpty():
+            upsert_batch(warehouse, batch, version, batch=name)
 
     q = (
         stream.writeStream.foreachBatch(merge)
@@ -164,7 +168,7 @@ def run_upsert_stream(spark: SparkSession, warehouse: Warehouse, folder: str, ch
         .start()
     )
     q.awaitTermination()
-    return merged_output(VersionedTable(spark, os.path.join(warehouse.root, MERGED)).read())
+    return merged_output(table.read())
 
 
 # Reference SQL (DuckDB dialect) for the final result of run_recording_counts over whole tables.

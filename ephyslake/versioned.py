@@ -1,7 +1,7 @@
 """A table written as numbered versions with a commit log.
 
 Each version is written to a fresh folder; it becomes visible only once a
-small commit file naming that folder is created. Readers take the highest
+small commit file naming that folder is in place. Readers take the highest
 committed version, so a write that stops part-way leaves the table as it
 was, and a retried write of the same version keeps the first commit.
 Nothing is ever deleted.
@@ -13,8 +13,11 @@ import json
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from ephyslake.session import write_bytes
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,7 +57,7 @@ class VersionedTable:
         if v is None:
             return {}
         entry = self._entry(v)
-        return entry.get("parts") or {"": entry["folder"]}
+        return entry["parts"] if "parts" in entry else {"": entry["folder"]}
 
     def read(self, version: int | None = None, keys: list[str] | None = None) -> DataFrame | None:
         """The table at a version (latest by default), or only the named partitions of it."""
@@ -72,17 +75,37 @@ class VersionedTable:
         return self.spark.read.parquet(*folders) if folders else None
 
     def _write_log(self, version: int, entry: dict) -> bool:
-        fs, p, _ = _fs(self.spark, os.path.join(self.log, f"{version:012d}"))
-        try:
-            out = fs.create(p, False)
-        except Exception:
-            return False
+        """Put the commit file in place, whole or not at all; False if the version has one. Storage errors are raised."""
+        target = os.path.join(self.log, f"{version:012d}")
+        unfinished = f"{target}-{uuid.uuid4().hex}"
+        write_bytes(self.spark, unfinished, json.dumps(entry).encode())
+        _, p, jvm = _fs(self.spark, target)
+        hadoop = jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(p.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
         try:
-            out.write(bytearray(json.dumps(entry).encode()))
-        finally:
-            out.close()
+            files.rename(hadoop.Path(unfinished), p, no_options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
         return True
 
+    def next_version(self, batch: str) -> int | None:
+        """Version for a batch of a stream, named by the stream and a number; None if that batch is committed.
+
+        Only the stream's last batch can come again, so older entries aren't read.
+        """
+        versions = self.versions()
+        stream = batch.rpartition("/")[0]
+        for version in reversed(versions):
+            held = self._entry(version).get("batch") or ""
+            if held.rpartition("/")[0] == stream:
+                if int(held.rpartition("/")[2]) >= int(batch.rpartition("/")[2]):
+                    return None
+                break
+        return versions[-1] + 1 if versions else 0
+
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write df as `version`; returns False if that version was already committed."""
         if version in self.versions():
@@ -91,12 +114,12 @@ class VersionedTable:
         df.write.parquet(folder)
         return self._write_log(version, {"folder": folder})
 
-    def commit_partitions(self, df: DataFrame, column: str, keys: list[str], version: int) -> bool:
+    def commit_partitions(self, df: DataFrame, column: str, keys: list[str], version: int, batch: str | None = None) -> bool:
         """Replace the partitions `keys` (values of `column`, as text) with df's rows; others carry over.
 
         df must hold exactly the rows of those partitions. Untouched partitions
         keep pointing at the folders of earlier versions, so a version costs
-        only what it rewrites.
+        only what it rewrites. A stream names its batch, see next_version.
         """
         if version in self.versions():
             return False
@@ -113,4 +136,4 @@ class VersionedTable:
                 parts[k] = path
             else:
                 parts.pop(k, None)
-        return self._write_log(version, {"parts": parts})
+        return self._write_log(version, {"parts": parts, "batch": batch})

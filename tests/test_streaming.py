@@ -90,3 +90,30 @@ def test_merge_rewrites_only_touched_months(spark, data_root, scratch):
     unchanged = {k for k in before if k in after and before[k] == after[k]}
     assert unchanged and unchanged.isdisjoint(touched)
     assert merge_quarantine(wh).count() >= 0
+
+
+def test_counts_keep_late_rows_of_folder_tables(spark, data_root, scratch):
+    """One table in many files by falling arrival, one in a single file: no row is too late to count."""
+    source = os.path.join(data_root, "sf0.001")
+    for spec in ST.ALL_SPECS:
+        files = 6 if spec.raw_name == "histology_raw" else 1
+        rows = read_raw(spark, source, spec).repartitionByRange(files, F.desc("received_at"))
+        rows.write.parquet(os.path.join(scratch, "in", f"{spec.raw_name}.parquet"))
+    found = ST.run_recording_counts(spark, os.path.join(scratch, "in"), os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    counted = {r["table_name"]: r["n"] for r in found.groupBy("table_name").agg(F.sum("rows").alias("n")).collect()}
+    for spec in ST.ALL_SPECS:
+        rows = read_raw(spark, source, spec).dropDuplicates(["workbook", "received_at", "sheet_row"])
+        assert counted[spec.raw_name] == rows.filter(F.col("date_of_recording").isNotNull()).count()
+
+
+def test_stream_follows_a_batch_merge(spark, data_root, scratch):
+    """The stream's first batch isn't taken for the version that the batch merge committed, nor merged twice."""
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), CURRENTS)
+    once = merged_output(upsert_corrected_workbooks(Warehouse(spark, os.path.join(scratch, "once")), raw))
+    warehouse = Warehouse(spark, os.path.join(scratch, "both"))
+    upsert_corrected_workbooks(warehouse, raw.filter("false"))
+    upsert_corrected_workbooks(warehouse, raw.filter(F.col("received_at") < F.lit("2012-01-01")))
+    raw.filter(F.col("received_at") >= F.lit("2012-01-01")).write.parquet(os.path.join(scratch, "in", "currents_raw.parquet"))
+    for _ in range(2):
+        found = ST.run_upsert_stream(spark, warehouse, os.path.join(scratch, "in"), os.path.join(scratch, "ck"))
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
