@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from ephyslake.llm.components import connected
 from ephyslake.llm.shingles import mix, portions, shingle_sets
-from ephyslake.llm.tables import stored
+from ephyslake.llm.tables import likely_needed, stored
 from ephyslake.session import ship_package
 
 #: Largest size of a set over the smallest in one class of sizes.
@@ -170,6 +170,7 @@ def similar_documents(docs: DataFrame, width: int, percent: int, key: str = "doc
     links = documents.filter("pivot != doc").select("pivot", "doc")
 
     pairs = stored(met.filter("size IS NULL").select("pivot", "doc").distinct())
+    docs = likely_needed(docs, "doc", pairs.select(F.explode(F.array("pivot", "doc")).alias("doc")))
     regions = pairs.groupBy("pivot").count()
     large = stored(pairs.join(regions.filter(F.col("count") >= RING_PART).select("pivot"), "pivot"))
     small = regions.filter(F.col("count") < RING_PART).select("pivot")
