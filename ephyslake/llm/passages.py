@@ -4,7 +4,7 @@ Every run of five words gets several hashes. The least hash over a window names
 windows that share it form one compact window: a node of the Cartesian tree over the hashes that
 spans at least a window. Where the compact windows of two hashes overlap, both names together are a
 signature that equal passages always share. Documents that meet in a signature are then compared
-word by word with the first of them.
+with the first of them, word by word, where their signatures agree.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ephyslake.llm.shingles import mix, portions, runs_of, word_edges, word_hashes
-from ephyslake.llm.tables import stored
+from ephyslake.llm.tables import likely_needed, stored
 from ephyslake.session import ship_package
 
 #: Words in a run.
 RUN = 5
 #: Pairs of hashes; documents need one pair in common.
 HASH_PAIRS = 2
+#: Rows over which the requests to one document are spread, as thousands of others may repeat it.
+PARTS = 64
 #: Runs that may be missing between two common ones of the same passage.
 GAP = 12
 
@@ -39,19 +41,41 @@ def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def window_signatures(words: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and signature of every joint compact window of ``length`` words, for texts given by their word hashes."""
+def window_signatures(words: np.ndarray, begins: np.ndarray, length: int) -> pd.DataFrame:
+    """Every joint compact window of ``length`` words, for texts given by their word hashes: text (its number), signature, start and end."""
     runs = runs_of(words, RUN)
     text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
     whole = np.flatnonzero(np.arange(len(words)) + length <= begins[1:][text])
-    texts, signatures = [], []
+    found = []
     for pair in range(HASH_PAIRS):
         least = [least_in_windows(mix(runs ^ np.uint64(2 * pair + k + 1)), length - RUN + 1) for k in (0, 1)]
         names = mix(mix(least[0][whole]) + least[1][whole])
         new = np.flatnonzero((np.diff(names, prepend=0) != 0) | (np.diff(text[whole], prepend=-1) != 0))
-        texts.append(text[whole][new])
-        signatures.append(names[new])
-    return np.concatenate(texts), np.concatenate(signatures)
+        last = np.append(new[1:], len(whole))[: len(new)] - 1
+        texts = text[whole[new]]
+        found.append(pd.DataFrame({"text": texts, "signature": names[new].view("i8"), "start": whole[new] - begins[texts], "end": whole[last] - begins[texts] + length}))
+    return pd.concat(found, ignore_index=True)
+
+
+def merged(ranges: np.ndarray) -> np.ndarray:
+    """Ranges (start, end) in order, with overlapping ones made one."""
+    ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
+    ends = np.maximum.accumulate(ranges[:, 1])
+    new = np.append(True, ranges[1:, 0] > ends[:-1])
+    return np.stack([ranges[new, 0], ends[np.append(new[1:], True)]], axis=1)
+
+
+def excerpt(words: np.ndarray, ranges: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words of some ranges and their places in the text.
+
+    After each range stand words that the other side (0 or 1) doesn't have, so that no passage spans two ranges.
+    """
+    gap = GAP + RUN
+    parts, places = [], []
+    for start, end in ranges:
+        parts += [words[start:end], mix(np.arange(2 * start, 2 * (start + gap), 2, "u8") + np.uint64(side))]
+        places += [np.arange(start, end), np.full(gap, end)]
+    return np.concatenate(parts), np.concatenate(places)
 
 
 def common_passages(first: np.ndarray, second: np.ndarray, length: int, percent: int) -> list[tuple[int, int, int, int]]:
@@ -102,22 +126,45 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
-            texts, signatures = window_signatures(*word_hashes(batch["text"]), length)
-            yield pd.DataFrame({"signature": signatures.view("i8"), "doc": batch["doc"].to_numpy()[texts]})
+            windows = window_signatures(*word_hashes(batch["text"]), length)
+            yield windows.assign(doc=batch["doc"].to_numpy()[windows["text"]])[["signature", "doc", "start", "end"]]
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
-            firsts, seconds = word_hashes(batch["first_text"]), word_hashes(batch["text"])
+            words, begins = word_hashes(batch["text"])
+            rows = []
+            for i, asked in enumerate(batch["asked"]):
+                own = words[begins[i] : begins[i + 1]]
+                for request in asked:
+                    ranges = np.array([(r["start"] - length, r["end"] + length) for r in request["ranges"]])
+                    ranges = merged(ranges.clip(0, len(own)))
+                    hashes, places = excerpt(own, ranges, request["side"])
+                    rows.append((request["first"], request["doc"], request["side"], hashes.tobytes(), places.astype("i4").tobytes()))
+            yield pd.DataFrame(rows, columns=["first", "doc", "side", "words", "places"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             rows = []
-            for i, (doc, first) in enumerate(zip(batch["doc"], batch["first"], strict=True)):
-                one, two = (words[begins[i] : begins[i + 1]] for words, begins in (firsts, seconds))
-                rows += [(doc, start, end, first, *other) for start, end, *other in common_passages(one, two, length, percent)]
+            for doc, first, *sides in zip(*(batch[name] for name in ("doc", "first", "first_words", "first_places", "words", "places")), strict=True):
+                other, other_places, own, places = (np.frombuffer(side, kind) for side, kind in zip(sides, ("u8", "i4", "u8", "i4"), strict=True))
+                for start, end, other_start, other_end in common_passages(other, own, length, percent):
+                    rows.append((doc, places[start], places[end - 1] + 1, first, other_places[other_start], other_places[other_end - 1] + 1))
             yield pd.DataFrame(rows, columns=[key, "start_word", "end_word", "first_doc", "first_start", "first_end"])
 
-    first = F.min("doc").over(Window.partitionBy("signature"))
-    pairs = stored(docs.mapInPandas(sign, "signature long, doc long").withColumn("first", first).filter("first != doc").select("first", "doc").distinct())
-    both = pairs.join(docs, "doc").join(docs.toDF("first", "first_text"), "first")
-    return both.select("doc", "text", "first", "first_text").mapInPandas(
+    signed = docs.mapInPandas(sign, "signature long, doc long, start int, end int")
+    first = F.min(F.struct("doc", "start", "end")).over(Window.partitionBy("signature"))
+    met = stored(signed.withColumn("first", first).filter("first.doc != doc").drop("signature"))
+    # Both documents of a pair are asked for the words around their common signatures, with a passage's length on both sides.
+    side = lambda number, doc, start, end: met.select(
+        F.col("first.doc").alias("first"), "doc", F.lit(number).alias("side"), F.col(doc).alias("of"), F.struct(F.col(start).alias("start"), F.col(end).alias("end")).alias("range")
+    )
+    ranges = side(0, "first.doc", "first.start", "first.end").unionByName(side(1, "doc", "start", "end"))
+    requests = ranges.groupBy("of", "first", "doc", "side").agg(F.collect_set("range").alias("ranges"))
+    needed = likely_needed(docs.withColumnRenamed("doc", "of"), "of", met.select(F.explode(F.array("first.doc", "doc")).alias("of")))
+    asked = requests.withColumn("part", F.pmod(F.xxhash64("first", "doc"), F.lit(PARTS))).groupBy("of", "part").agg(F.collect_list(F.struct("first", "doc", "side", "ranges")).alias("asked"))
+    excerpts = stored(needed.join(asked, "of").select("text", "asked").mapInPandas(cut, "first long, doc long, side int, words binary, places binary"))
+    firsts = excerpts.filter("side = 0").select("first", "doc", F.col("words").alias("first_words"), F.col("places").alias("first_places"))
+    return excerpts.filter("side = 1").drop("side").join(firsts, ["first", "doc"]).mapInPandas(
         compare, f"`{key}` long, start_word long, end_word long, first_doc long, first_start long, first_end long"
     )
 
