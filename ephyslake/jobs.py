@@ -116,6 +116,40 @@ def scatter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.scatter_series(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS))
 
 
+def response_trend_by_modulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.response_trend_by_modulation(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS))
+
+
+def double_patch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.double_patch_pairs(_stored(spark, data_dir, DOUBLE_PATCH))
+
+
+def stored_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
+    """The result of any SELECT on the stored tables of a folder, by the names that build_database lists.
+
+    Tables that aren't stored yet are loaded first.
+    """
+    for spec in ALL_SPECS:
+        _stored(spark, data_dir, spec).createOrReplaceTempView(spec.table_name)
+    return spark.sql(text)
+
+
+#: Mean responses of neurons that three tables hold, per cell morphology. Means are rounded once, from exact sums.
+RESPONSES_BY_MORPHOLOGY = """
+SELECT morphology, count(*) AS neurons,
+       CAST(round(try_divide(CAST(sum(reversal_potential_at_peaktime_mv) AS decimal(28,3)), count(reversal_potential_at_peaktime_mv)), 3) AS decimal(7,3)) AS mean_rev_pot,
+       CAST(round(try_divide(CAST(sum(psps_coupled_to_standard_amplitude_mv) AS decimal(28,3)), count(psps_coupled_to_standard_amplitude_mv)), 3) AS decimal(7,3)) AS mean_psp_amp
+FROM histology_superficial_layers
+JOIN postsynaptic_currents_and_firing USING (date_of_recording, neuron_number)
+JOIN postsynaptic_potentials USING (date_of_recording, neuron_number)
+GROUP BY morphology
+"""
+
+
+def responses_by_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_sql(spark, data_dir, RESPONSES_BY_MORPHOLOGY)
+
+
 # -- further summaries ------------------------------------------------------------
 
 

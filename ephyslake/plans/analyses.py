@@ -105,6 +105,65 @@ def scatter_series(currents: DataFrame, potentials: DataFrame) -> DataFrame:
     )
 
 
+def response_trend_by_modulation(currents: DataFrame, potentials: DataFrame) -> DataFrame:
+    """Least-squares line of the plotted PSP amplitude over the reversal potential, per firing label.
+
+    slope_se is the slope's standard error, for three points or more. A label whose points have one
+    reversal potential has no line.
+    """
+    sums = scatter_series(currents, potentials).groupBy(F.col("hue").alias(LABEL)).agg(
+        F.count("*").alias("neurons"),
+        F.avg(F.col("x").cast("double")).alias("mean_x"),
+        F.avg(F.col("y").cast("double")).alias("mean_y"),
+        F.regr_sxx(F.col("y").cast("double"), F.col("x").cast("double")).alias("sxx"),
+        F.regr_syy(F.col("y").cast("double"), F.col("x").cast("double")).alias("syy"),
+        F.regr_sxy(F.col("y").cast("double"), F.col("x").cast("double")).alias("sxy"),
+        (F.min("x") < F.max("x")).alias("spread"),
+    )
+    lines = sums.withColumn("slope", F.when(F.col("spread"), F.try_divide("sxy", "sxx")))
+    residuals = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    return lines.select(
+        LABEL,
+        "neurons",
+        "slope",
+        (F.col("mean_y") - F.col("slope") * F.col("mean_x")).alias("intercept"),
+        F.when(F.col("neurons") > 2, F.sqrt(F.try_divide(residuals, (F.col("neurons") - 2) * F.col("sxx")))).alias("slope_se"),
+    )
+
+
+def double_patch_pairs(double_patch: DataFrame) -> DataFrame:
+    """Both neurons of every paired recording side by side, with their differences (a minus b).
+
+    A pair is two neurons of one day with the same pair_number, the smaller neuron number first; a
+    number that one neuron or more than two hold makes no pair.
+    """
+    measures = {
+        "coupled": "pscs_swrs_coupled_percentage",
+        "atypical": "cross_corr_peak_atypical",
+        "standard": "cross_corr_peak_standard",
+    }
+    neuron = F.struct("neuron_number", "layer", *measures.values())
+    pairs = (
+        double_patch.filter(F.col("pair_number").isNotNull())
+        .groupBy("date_of_recording", "pair_number")
+        .agg(F.count("*").alias("n"), F.min(neuron).alias("a"), F.max(neuron).alias("b"))
+        .filter("n = 2")
+    )
+    compared = []
+    for name, measure in measures.items():
+        a, b = F.col(f"a.{measure}"), F.col(f"b.{measure}")
+        compared += [a.alias(f"{name}_a"), b.alias(f"{name}_b"), (a - b).cast("decimal(7,3)").alias(f"{name}_diff")]
+    return pairs.select(
+        "date_of_recording",
+        "pair_number",
+        F.col("a.neuron_number").alias("neuron_a"),
+        F.col("b.neuron_number").alias("neuron_b"),
+        F.col("a.layer").alias("layer_a"),
+        F.col("b.layer").alias("layer_b"),
+        *compared,
+    )
+
+
 # -- summaries of single tables ---------------------------------------------
 
 
@@ -430,3 +489,19 @@ INPUT_RESISTANCE_HISTOGRAM_SQL = stored_ctes(_INT) + (
     "FROM intr_stored WHERE input_resistance_mohm IS NOT NULL GROUP BY ALL"
 )
 
+
+DOUBLE_PATCH_PAIRS_SQL = stored_ctes(_DBL) + (
+    "SELECT a.date_of_recording, a.pair_number, a.neuron_number AS neuron_a, b.neuron_number AS neuron_b, a.layer AS layer_a, b.layer AS layer_b, "
+    + ", ".join(
+        f"a.{m} AS {n}_a, b.{m} AS {n}_b, CAST(a.{m} - b.{m} AS DECIMAL(7,3)) AS {n}_diff"
+        for n, m in (("coupled", "pscs_swrs_coupled_percentage"), ("atypical", "cross_corr_peak_atypical"), ("standard", "cross_corr_peak_standard"))
+    )
+    + " FROM dbl_stored a JOIN dbl_stored b ON a.date_of_recording = b.date_of_recording AND a.pair_number = b.pair_number AND a.neuron_number < b.neuron_number "
+    "WHERE (SELECT count(*) FROM dbl_stored c WHERE c.date_of_recording = a.date_of_recording AND c.pair_number = a.pair_number) = 2"
+)
+
+RESPONSES_BY_MORPHOLOGY_SQL = stored_ctes(_HIS, _CUR, _POT) + (
+    f"SELECT h.morphology, count(*) AS neurons, {mean_sql('c.reversal_potential_at_peaktime_mv')} AS mean_rev_pot, "
+    f"{mean_sql('p.psps_coupled_to_standard_amplitude_mv')} AS mean_psp_amp "
+    "FROM hist_stored h JOIN cur_stored c USING (date_of_recording, neuron_number) JOIN pot_stored p USING (date_of_recording, neuron_number) GROUP BY h.morphology"
+)

@@ -26,3 +26,22 @@ def test_time_of_day_is_written_in_full():
     cell = xlsx._cell("A1", dt.datetime(2021, 3, 4, 7, 43, 54))
     serial = float(cell.split("<v>")[1].split("<")[0])
     assert dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(serial * 86400)) == dt.datetime(2021, 3, 4, 7, 43, 54)
+
+
+def test_trend_equals_a_fitted_line(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from ephyslake import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    points = jobs.scatter_series(spark, folder).toPandas()
+    found = {row["firing_modulation"]: row for row in jobs.response_trend_by_modulation(spark, folder).collect()}
+    assert set(found) == set(points["hue"])
+    for label, own in points.groupby("hue"):
+        x, y = own["x"].astype(float).to_numpy(), own["y"].astype(float).to_numpy()
+        (slope, intercept), spread = np.polyfit(x, y, 1, cov=True) if len(x) > 3 else (np.polyfit(x, y, 1), None)
+        assert abs(found[label]["slope"] - slope) < 1e-9 and abs(found[label]["intercept"] - intercept) < 1e-7
+        if spread is not None:
+            assert abs(found[label]["slope_se"] - spread[0, 0] ** 0.5) < 1e-9

@@ -39,6 +39,8 @@ CASES = {
     "reversal_by_sublayer": A.REVERSAL_BY_SUBLAYER_SQL,
     "firing_categories": A.FIRING_CATEGORIES_SQL,
     "scatter_series": A.SCATTER_SERIES_SQL,
+    "double_patch_pairs": A.DOUBLE_PATCH_PAIRS_SQL,
+    "responses_by_morphology": A.RESPONSES_BY_MORPHOLOGY_SQL,
     "intrinsic_summary_by_layer": A.INTRINSIC_SUMMARY_BY_LAYER_SQL,
     "swr_summary_by_layer": A.SWR_SUMMARY_BY_LAYER_SQL,
     "double_patch_summary_by_layer": A.DOUBLE_PATCH_SUMMARY_BY_LAYER_SQL,
