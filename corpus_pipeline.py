@@ -14,9 +14,13 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that break no quality rule of the current policy."""
+    """Documents that break no quality rule of the current policy.
+
+    The ledger is written first: Spark would otherwise move the filter down and measure texts anew for every rule.
+    """
     whole = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"))
-    return quality.rule_ledger(whole).filter(quality.passes("v1")).select("document.*")
+    ledger = stored(quality.rule_ledger(whole).select("document", "failure_bits"))
+    return ledger.filter(quality.passes("v1")).select("document.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
