@@ -83,7 +83,11 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The given rows with their measurements and failure_bits, one bit per rule of RULES."""
+    """The given rows with their measurements and failure_bits, one bit per rule of RULES.
+
+    Write the ledger before filtering by it. Spark moves a filter below the measurements and would
+    then take them anew for every rule.
+    """
     bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, condition in enumerate(RULES.values())]
     total = bits[0]
     for bit in bits[1:]:

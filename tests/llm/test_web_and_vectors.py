@@ -81,7 +81,7 @@ def test_highest_products(spark, monkeypatch, group_rows):
 def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch):
     import corpus_pipeline
 
-    clean = [story(20_000 + 1000 * i, 120) for i in range(5)]
+    clean = [story(100_000 + 1000 * i, 120) for i in range(5)]
     texts = [*ODD_TEXTS, *clean, clean[0] + " again", story(50_000, 60) + " " + clean[1].split(" ", 20)[20] + " " + story(60_000, 60)]
     documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
