@@ -210,7 +210,9 @@ def read_warc(spark: SparkSession, folder: str, key_header: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt.gz").load(folder).select("content")
     records = stored(files.mapInPandas(parse, "record_id string, response_id string, key long, bytes long, payload_digest string, record_type string"))
-    responses = records.filter("record_type = 'response'").select(F.col("record_id").alias("response_id"), F.col("key").alias("refers_to"), F.col("bytes").alias("full_bytes"))
+    responses = records.filter("record_type = 'response'").select(
+        F.col("record_id").alias("response_id"), F.col("key").alias("refers_to"), F.col("bytes").alias("full_bytes")
+    )
     return records.join(responses, "response_id", "left").select(
         "key", F.coalesce("full_bytes", "bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
     )

@@ -161,7 +161,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     ranges = side(0, "first.doc", "first.start", "first.end").unionByName(side(1, "doc", "start", "end"))
     requests = ranges.groupBy("of", "first", "doc", "side").agg(F.collect_set("range").alias("ranges"))
     needed = likely_needed(docs.withColumnRenamed("doc", "of"), "of", met.select(F.explode(F.array("first.doc", "doc")).alias("of")))
-    asked = requests.withColumn("part", F.pmod(F.xxhash64("first", "doc"), F.lit(PARTS))).groupBy("of", "part").agg(F.collect_list(F.struct("first", "doc", "side", "ranges")).alias("asked"))
+    part = F.pmod(F.xxhash64("first", "doc"), F.lit(PARTS)).alias("part")
+    asked = requests.groupBy("of", part).agg(F.collect_list(F.struct("first", "doc", "side", "ranges")).alias("asked"))
     excerpts = stored(needed.join(asked, "of").select("text", "asked").mapInPandas(cut, "first long, doc long, side int, words binary, places binary"))
     firsts = excerpts.filter("side = 0").select("first", "doc", F.col("words").alias("first_words"), F.col("places").alias("first_places"))
     return excerpts.filter("side = 1").drop("side").join(firsts, ["first", "doc"]).mapInPandas(
