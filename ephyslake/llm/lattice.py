@@ -120,7 +120,7 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, n
     Of equal totals, the one with the longest last piece is taken.
     """
     unknown = vocabulary.scores.min() - 10
-    ids: list[np.ndarray] = [np.array([], "i4")] * len(words)
+    lines = []
     for rows in by_length(words):
         codes = code_points([words[i] for i in rows]).astype("u8")
         count, length = codes.shape
@@ -145,31 +145,49 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, n
             row = piece[at, every]
             path.append(np.where(at > 0, np.where(row >= 0, vocabulary.ids[row], -1 - codes[every, at - 1].astype("i8")), _NONE))
             at = np.where(at > 0, start_of[at, every], 0)
-        _write_lines(ids, rows, np.array(path[::-1]).T, vocabulary)
-    return _joined(ids)
+        lines.append((rows, np.array(path[::-1]).T))
+    return _joined(lines, len(words), vocabulary)
 
 
 #: Marks places of a table that hold no piece.
 _NONE = -(1 << 40)
 
 
-def _write_lines(ids: list[np.ndarray], rows: np.ndarray, table: np.ndarray, vocabulary: Vocabulary) -> None:
-    """Puts each line of a table into ids, without empty places, and with bytes for characters (-1 - code)."""
-    spelled = lambda x: [x] if x >= 0 else vocabulary.byte_ids[list(chr(-1 - x).encode("utf-8", "replace"))]
-    filled = table != _NONE
-    known = ((table >= 0) | ~filled).all(axis=1)
-    parts = np.split(table[filled], np.cumsum(filled.sum(axis=1))[:-1])
-    for i, part, plain in zip(rows, parts, known, strict=True):
-        ids[i] = part if plain else np.concatenate([spelled(x) for x in part])
-
-
-def _joined(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return (np.concatenate(ids) if ids else np.array([])).astype("i4"), np.cumsum([0, *map(len, ids)])
+def _spelled(values: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The values with those below 0 (-1 - code of a character) replaced by the pieces of their bytes, and how many each gave."""
+    sizes = np.ones(len(values), "i8")
+    unknown = np.flatnonzero(values < 0)
+    codes, places = np.unique(-1 - values[unknown], return_inverse=True)
+    spellings = [vocabulary.byte_ids[list(chr(code).encode("utf-8", "replace"))] for code in codes]
+    sizes[unknown] = np.array([len(spelling) for spelling in spellings], "i8")[places] if len(codes) else 1
+    out = np.repeat(values, sizes)
+    starts = (np.cumsum(sizes) - sizes)[unknown]
+    for number, spelling in enumerate(spellings):
+        for k, piece in enumerate(spelling):
+            out[starts[places == number] + k] = piece
+    return out, sizes
+
+
+def _joined(lines: list[tuple[np.ndarray, np.ndarray]], words: int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in the order of the words, and where each word's begin; lines are words' numbers and tables with a row for each."""
+    lengths, parts = np.zeros(words, "i8"), []
+    for rows, table in lines:
+        filled = table != _NONE
+        values, sizes = _spelled(table[filled], vocabulary)
+        owners = np.repeat(np.repeat(np.arange(len(rows)), filled.sum(axis=1)), sizes)
+        own = np.bincount(owners, minlength=len(rows))
+        lengths[rows] = own
+        parts.append((rows, own, values))
+    begins = np.cumsum([0, *lengths])
+    ids = np.empty(begins[-1], "i4")
+    for rows, own, values in parts:
+        ids[np.arange(len(values)) + np.repeat(begins[rows] - np.cumsum(own) + own, own)] = values
+    return ids, begins
 
 
 def merged_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Like best_pieces, but by merging: again and again the two neighbours that form the best piece join, leftmost first."""
-    ids: list[np.ndarray] = [np.array([], "i4")] * len(words)
+    lines = []
     for rows in by_length(words, 200_000):
         codes = code_points([words[i] for i in rows]).astype("u8")
         count, length = codes.shape
@@ -207,8 +225,8 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
         size = np.where(whole, ends[:, : length + 1] - starts, 0)
         row = found[every[:, None], starts, size]
         unknown = np.append(-1 - codes.astype("i8"), np.zeros((count, 1), "i8"), axis=1)
-        _write_lines(ids, rows, np.where(whole, np.where(row >= 0, vocabulary.ids[row], unknown), _NONE), vocabulary)
-    return _joined(ids)
+        lines.append((rows, np.where(whole, np.where(row >= 0, vocabulary.ids[row], unknown), _NONE)))
+    return _joined(lines, len(words), vocabulary)
 
 
 def log_likelihoods(words: list[str], vocabulary: Vocabulary, log_weights: np.ndarray) -> np.ndarray:

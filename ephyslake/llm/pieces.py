@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,10 @@ from ephyslake.llm.shingles import portions
 from ephyslake.session import ship_package
 
 
+#: Characters of texts encoded together; the more, the fewer words are segmented again.
+PORTION = 16_000_000
+
+
 def chunks_of(text: str) -> list[str]:
     """Words with the blanks before them, as the model sees them: blanks are a letter, and a text begins with one.
 
@@ -33,12 +38,13 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
     A vocabulary with log probabilities gives the most probable segmentation, one of merges what
     merging gives, so that ids are those of the SentencePiece library either way.
     """
-    numbers: dict[str, int] = {}
-    rows = [np.array([numbers.setdefault(chunk, len(numbers)) for chunk in chunks_of(text)], "i8") for text in texts]
+    chunks = [chunks_of(text) for text in texts]
+    numbers = {chunk: number for number, chunk in enumerate(dict.fromkeys(chain.from_iterable(chunks)))}
     ids, begins = (merged_pieces if vocabulary.merges else best_pieces)(list(numbers), vocabulary)
     sizes = np.diff(begins)
     encoded = []
-    for row in rows:
+    for own in chunks:
+        row = np.fromiter(map(numbers.__getitem__, own), "i8", len(own))
         lengths = sizes[row]
         ends = np.cumsum(lengths)
         encoded.append(ids[np.arange(lengths.sum()) + np.repeat(begins[row] - ends + lengths, lengths)])
@@ -66,7 +72,7 @@ def encode_documents(docs: DataFrame, model: bytes, key: str = "doc_id", text: s
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = Vocabulary.from_model(shared.value)
         meaning = piece_bytes(vocabulary)
-        for batch in (whole[part] for whole in batches for part in portions(whole[text])):
+        for batch in (whole[part] for whole in batches for part in portions(whole[text], PORTION)):
             texts = [t or "" for t in batch[text]]
             ids = encode_texts(texts, vocabulary)
             restored = [b"".join(map(meaning.__getitem__, i.tolist()))[1:] == t.encode() for i, t in zip(ids, texts, strict=True)]
