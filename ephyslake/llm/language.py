@@ -25,25 +25,36 @@ SMOOTHING = 0.1
 #: Words at most whose counts every task gets; rarer words are joined.
 COMMON_WORDS = 300_000
 #: Characters of texts whose words are counted together.
-PORTION = 8_000_000
+PORTION = 16_000_000
 
 
-def count_words_and_pieces(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Counts (kind, key, count) over (text): of words by hash (kind 0), and of pieces in their best segmentations by id (kind 1)."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in the column text: key (its hash), word and count."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Vocabulary.from_model(shared.value)
-        totals = np.zeros(len(pieces.texts), "i8")
         for batch in (whole[part] for whole in batches for part in portions(whole["text"], PORTION)):
             words, hashes, _, _, counts = distinct_words(batch["text"])
-            ids, begins = best_pieces([BLANK + word for word in words], pieces)
-            totals += np.bincount(ids, np.repeat(counts, np.diff(begins)), len(totals)).astype("i8")
-            yield pd.DataFrame({"kind": 0, "key": hashes.view("i8"), "count": counts})
+            yield pd.DataFrame({"key": hashes.view("i8"), "word": pd.Series(words, dtype=object), "count": counts})
+
+    return docs.select("text").mapInPandas(count, "key long, word string, count long").groupBy("key", "word").agg(F.sum("count").alias("count"))
+
+
+def count_pieces(words: DataFrame, model: bytes) -> np.ndarray:
+    """How often each piece of the vocabulary occurs in the best segmentations of counted words."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
+    size = Vocabulary.from_model(model).size
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = Vocabulary.from_model(shared.value)
+        totals = np.zeros(size)
+        for batch in batches:
+            ids, begins = best_pieces([BLANK + word for word in batch["word"]], vocabulary)
+            totals += np.bincount(ids, np.repeat(batch["count"], np.diff(begins)), size)
         used = np.flatnonzero(totals)
-        yield pd.DataFrame({"kind": 1, "key": used, "count": totals[used]})
+        yield pd.DataFrame({"piece": used, "count": totals[used].astype("i8")})
 
-    return docs.select("text").mapInPandas(count, "kind int, key long, count long").groupBy("kind", "key").agg(F.sum("count").alias("count"))
+    found = words.select("word", "count").mapInPandas(count, "piece int, count long").groupBy("piece").agg(F.sum("count").alias("count")).toPandas()
+    return np.bincount(found["piece"].to_numpy("i8"), found["count"].to_numpy("f8"), size)
 
 
 def _common_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -73,17 +84,14 @@ def score_documents(docs: DataFrame, training: Column, model: bytes, key: str =
     spark = docs.sparkSession
     ship_package(spark)
     marked = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), (~F.coalesce(training, F.lit(False))).alias("held_out"))
-    learned = stored(count_words_and_pieces(marked.filter("NOT held_out"), model))
-    words = learned.filter("kind = 0").select("key", "count")
+    words = stored(count_words(marked.filter("NOT held_out")))
     ends = marked.filter("NOT held_out").count()
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
     below = np.log10(tokens + SMOOTHING * (distinct + 1))
 
     # One weight for each piece of the vocabulary, the end taking the place of the unknown piece.
-    pieces = learned.filter("kind = 1").toPandas()
-    weights = np.full(Vocabulary.from_model(model).size, SMOOTHING)
-    weights[pieces["key"].to_numpy("i8")] += pieces["count"].to_numpy("i8")
+    weights = count_pieces(words, model) + SMOOTHING
     weights[0] = ends + SMOOTHING
     log_weights = np.log(weights / weights.sum())
     shared = spark.sparkContext.broadcast((model, log_weights, *_common_words(words)))
@@ -111,7 +119,7 @@ def score_documents(docs: DataFrame, training: Column, model: bytes, key: str =
     kind = docs.schema[key].dataType.simpleString()
     scored = stored(marked.mapInPandas(score, f"row long, doc {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"))
     rare = (
-        scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row")
+        scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "count"), "key", "left").groupBy("row")
         .agg(F.count("count").alias("more_known"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING) - float(below)).alias("more"))
     )
     end = float(np.log10(ends + SMOOTHING) - below)
