@@ -1,14 +1,20 @@
 """Passages of documents that repeat, exactly or nearly, a passage of another document.
 
-Every run of five words gets several hashes. The least hash over a window names the window, and all
-windows that share it form one compact window: a node of the Cartesian tree over the hashes that
-spans at least a window. Where the compact windows of two hashes overlap, both names together are a
-signature that equal passages always share. Documents that meet in a signature are then compared
-with the first of them, word by word, where their signatures agree.
+A near passage has few changes, so some stretch between them is equal on both sides. In every stretch
+of that length the run of words with the least hash is its seed, and equal stretches have equal seeds.
+Only the words around seeds that several documents share are looked at further:
+
+* Every window of a passage's length there gets a hash of all its words. The first document with that
+  hash has the same words, whatever other documents hold of them.
+* For near passages, every run of five words gets several hashes. The least hashes over a window name
+  it, and neighbouring windows with the same names form one compact window, whose names are its
+  signature. Documents that meet in a signature are compared with the first of them, word by word,
+  where their signatures agree.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +29,8 @@ from ephyslake.session import ship_package
 
 #: Words in a run.
 RUN = 5
+#: Words in a seed.
+SEED = 12
 #: Pairs of hashes; documents need one pair in common.
 HASH_PAIRS = 2
 #: Rows over which the requests to one document are spread, as thousands of others may repeat it.
@@ -41,22 +49,47 @@ def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def compact_windows(names: np.ndarray, begins: np.ndarray, length: int) -> pd.DataFrame:
+    """Neighbouring windows of ``length`` words with the same name as one: text (its number), name, start and end.
+
+    ``names`` has one for the window from each word on; those that reach into the next text don't count.
+    """
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
+    whole = np.flatnonzero(np.arange(len(text)) + length <= begins[1:][text])
+    names, text = names[whole], text[whole]
+    new = np.flatnonzero((np.diff(names, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0))
+    last = np.append(new[1:], len(whole))[: len(new)] - 1
+    texts = text[new]
+    return pd.DataFrame({"text": texts, "name": names[new].view("i8"), "start": whole[new] - begins[texts], "end": whole[last] - begins[texts] + length})
+
+
 def window_signatures(words: np.ndarray, begins: np.ndarray, length: int) -> pd.DataFrame:
-    """Every joint compact window of ``length`` words, for texts given by their word hashes: text (its number), signature, start and end."""
+    """Every joint compact window of ``length`` words, for texts given by their word hashes."""
     runs = runs_of(words, RUN)
-    text = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    whole = np.flatnonzero(np.arange(len(words)) + length <= begins[1:][text])
     found = []
     for pair in range(HASH_PAIRS):
         least = [least_in_windows(mix(runs ^ np.uint64(2 * pair + k + 1)), length - RUN + 1) for k in (0, 1)]
-        names = mix(mix(least[0][whole]) + least[1][whole])
-        new = np.flatnonzero((np.diff(names, prepend=0) != 0) | (np.diff(text[whole], prepend=-1) != 0))
-        last = np.append(new[1:], len(whole))[: len(new)] - 1
-        texts = text[whole[new]]
-        found.append(pd.DataFrame({"text": texts, "signature": names[new].view("i8"), "start": whole[new] - begins[texts], "end": whole[last] - begins[texts] + length}))
+        found.append(compact_windows(mix(mix(least[0]) + least[1]), begins, length))
     return pd.concat(found, ignore_index=True)
 
 
+def equal_stretch(length: int, percent: int) -> int:
+    """Words that two near passages of at least ``length`` words have in common without a change between them.
+
+    A change costs at least four runs of one side and five of the other, so that only so many fit in.
+    """
+    runs = length - RUN + 1
+    apart = (100 * (RUN - 1) + percent * RUN) / max(1, 100 - percent)
+    most = int(runs / apart)
+    return min(math.ceil((max(runs, n * apart) - RUN * n) / (n + 1)) for n in (most, most + 1)) + RUN - 1
+
+
+def seeds(words: np.ndarray, begins: np.ndarray, stretch: int) -> pd.DataFrame:
+    """The seeds of all stretches of so many words, as compact windows."""
+    width = min(SEED, stretch)
+    return compact_windows(least_in_windows(runs_of(words, width), stretch - width + 1), begins, stretch)
+
+
 def merged(ranges: np.ndarray) -> np.ndarray:
     """Ranges (start, end) in order, with overlapping ones made one."""
     ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
@@ -124,10 +157,29 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     ship_package(docs.sparkSession)
     docs = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
 
+    stretch = equal_stretch(length, percent)
+
+    def sow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
+            found = seeds(*word_hashes(batch["text"]), stretch)
+            yield found.assign(doc=batch["doc"].to_numpy()[found["text"]])[["name", "doc", "start", "end"]]
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
-            windows = window_signatures(*word_hashes(batch["text"]), length)
-            yield windows.assign(doc=batch["doc"].to_numpy()[windows["text"]])[["signature", "doc", "start", "end"]]
+            words, begins = word_hashes(batch["text"])
+            parts = []
+            for i, ranges in enumerate(batch["ranges"]):
+                around = np.array([(r["start"] - length, r["end"] + length) for r in ranges]).clip(0, begins[i + 1] - begins[i])
+                parts += [(i, start, end) for start, end in merged(around)]
+            text, start, end = np.array(parts).T
+            near = np.concatenate([words[begins[i] + a : begins[i] + b] for i, a, b in parts])
+            bounds = np.append(0, np.cumsum(end - start))
+            for equal, found in ((True, compact_windows(runs_of(near, length), bounds, length)), (False, window_signatures(near, bounds, length))):
+                part = found["text"].to_numpy()
+                yield pd.DataFrame({
+                    "name": found["name"], "equal": equal, "doc": batch["doc"].to_numpy()[text[part]],
+                    "start": found["start"] + start[part], "end": found["end"] + start[part],
+                })
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
@@ -149,11 +201,16 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
                 other, other_places, own, places = (np.frombuffer(side, kind) for side, kind in zip(sides, ("u8", "i4", "u8", "i4"), strict=True))
                 for start, end, other_start, other_end in common_passages(other, own, length, percent):
                     rows.append((doc, places[start], places[end - 1] + 1, first, other_places[other_start], other_places[other_end - 1] + 1))
-            yield pd.DataFrame(rows, columns=[key, "start_word", "end_word", "first_doc", "first_start", "first_end"])
-
-    signed = docs.mapInPandas(sign, "signature long, doc long, start int, end int")
-    first = F.min(F.struct("doc", "start", "end")).over(Window.partitionBy("signature"))
-    met = stored(signed.withColumn("first", first).filter("first.doc != doc").drop("signature"))
+            yield pd.DataFrame(rows, columns=["doc", "start_word", "end_word", "first_doc", "first_start", "first_end"])
+
+    same = Window.partitionBy("name")
+    sown = docs.mapInPandas(sow, "name long, doc long, start int, end int")
+    shared = stored(sown.withColumn("least", F.min("doc").over(same)).withColumn("most", F.max("doc").over(same)).filter("least != most").select("doc", "start", "end"))
+    regions = shared.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    signed = likely_needed(docs, "doc", shared).join(regions, "doc").select("doc", "text", "ranges").mapInPandas(sign, "name long, equal boolean, doc long, start int, end int")
+    first = F.min(F.struct("doc", "start", "end")).over(Window.partitionBy("equal", "name"))
+    agreed = stored(signed.withColumn("first", first).filter("first.doc != doc").drop("name"))
+    met = agreed.filter("NOT equal")
     # Both documents of a pair are asked for the words around their common signatures, with a passage's length on both sides.
     side = lambda number, doc, start, end: met.select(
         F.col("first.doc").alias("first"), "doc", F.lit(number).alias("side"), F.col(doc).alias("of"), F.struct(F.col(start).alias("start"), F.col(end).alias("end")).alias("range")
@@ -165,8 +222,22 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     asked = requests.groupBy("of", part).agg(F.collect_list(F.struct("first", "doc", "side", "ranges")).alias("asked"))
     excerpts = stored(needed.join(asked, "of").select("text", "asked").mapInPandas(cut, "first long, doc long, side int, words binary, places binary"))
     firsts = excerpts.filter("side = 0").select("first", "doc", F.col("words").alias("first_words"), F.col("places").alias("first_places"))
-    return excerpts.filter("side = 1").drop("side").join(firsts, ["first", "doc"]).mapInPandas(
-        compare, f"`{key}` long, start_word long, end_word long, first_doc long, first_start long, first_end long"
+    near = excerpts.filter("side = 1").drop("side").join(firsts, ["first", "doc"]).mapInPandas(
+        compare, "doc long, start_word long, end_word long, first_doc long, first_start long, first_end long"
+    )
+    # An equal passage can also be part of a near one of the same two documents.
+    wider = Window.partitionBy("doc", "first_doc").orderBy("start_word", F.desc("end_word")).rowsBetween(Window.unboundedPreceding, -1)
+    both = near.unionByName(equal_passages(agreed.filter("equal"))).withColumn("reached", F.max("end_word").over(wider))
+    return both.filter("reached IS NULL OR end_word > reached").drop("reached").withColumnRenamed("doc", key)
+
+
+def equal_passages(windows: DataFrame) -> DataFrame:
+    """Neighbouring windows that equal neighbouring windows of the same first document, as one passage."""
+    windows = windows.select("doc", F.col("start").cast("long").alias("start"), "end", F.col("first.doc").alias("first_doc"), (F.col("first.start") - F.col("start")).alias("shift"))
+    number = F.row_number().over(Window.partitionBy("doc", "first_doc", "shift").orderBy("start"))
+    passages = windows.withColumn("passage", F.col("start") - number).groupBy("doc", "first_doc", "shift", "passage")
+    return passages.agg(F.min("start").alias("start_word"), F.max("end").cast("long").alias("end_word")).select(
+        "doc", "start_word", "end_word", "first_doc", (F.col("start_word") + F.col("shift")).alias("first_start"), (F.col("end_word") + F.col("shift")).alias("first_end")
     )
 
 

@@ -123,6 +123,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_equal_passage_is_found_behind_a_document_with_a_part_of_it(spark):
+    texts = []
+    for i in range(40):
+        at = 100_000 * i
+        passage = story(at, 60)
+        texts += [story(at, 45) + " " + story(at + 1000, 60), story(at + 2000, 40) + " " + passage, passage + " " + story(at + 3000, 40)]
+    found = by_id(passages.repeated_passages(documents(spark, texts)))
+    assert {i: (row["start_word"], row["end_word"], row["first_doc"], row["first_start"], row["first_end"]) for i, row in found.items()} == {
+        i: (0, 60, i - 1, 40, 100) for i in range(3, 121, 3)
+    }
+
+
 def test_nearly_equal_passage_is_one_passage():
     first, second = np.arange(200, dtype="u8"), np.arange(1000, 1200, dtype="u8")
     second[20:150] = first[10:140]
