@@ -31,8 +31,9 @@ from ephyslake.session import ship_package
 RUN = 5
 #: Words in a seed.
 SEED = 12
-#: Pairs of hashes; documents need one pair in common.
-HASH_PAIRS = 2
+#: Pairs of hashes; documents need one pair in common. With 16, one changed word in 50 practically
+#: never hides a passage, even if an earlier document holds a part of it.
+HASH_PAIRS = 16
 #: Rows over which the requests to one document are spread, as thousands of others may repeat it.
 PARTS = 64
 #: Runs that may be missing between two common ones of the same passage.
@@ -150,8 +151,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
 
     Returns the key, start_word and end_word (from 0, end excluded), and the same of the other
     document as first_doc, first_start and first_end. Words are lower-cased from A to Z. Equal
-    passages are always found; near ones, with ``percent`` of their five-word runs in common, with a
-    chance that grows with their length. Texts that are null or shorter than ``length`` words have
+    passages are always found; near ones, with ``percent`` of their five-word runs in common, are missed
+    only if no pair of hashes leads to the right document, which is rare. Texts that are null or shorter than ``length`` words have
     no passages. Keys are whole numbers; rows with a null key are left out.
     """
     ship_package(docs.sparkSession)

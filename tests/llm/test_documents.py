@@ -135,6 +135,19 @@ def test_equal_passage_is_found_behind_a_document_with_a_part_of_it(spark):
     }
 
 
+def test_near_passages_are_found_as_by_comparing_all(spark):
+    texts = []
+    for i in range(300):
+        at, length = 100_000 * i, 50 + i % 3 * 5
+        passage = story(at, length).split()
+        changed = [*passage[: length // 2], f"changed{i}", *passage[length // 2 + 1 :]]
+        texts += [" ".join([*part, story(at + 1000 * k, 70)]) for k, part in enumerate((passage[:35], passage, changed), 1)]
+    grams = [{tuple(words[k : k + 5]) for k in range(len(words) - 74)} for words in (text.split() for text in texts)]
+    alike = {(b + 1, a + 1) for i in range(0, 900, 3) for a, b in combinations(range(i, i + 3), 2) if 5 * len(grams[a] & grams[b]) >= 4 * len(grams[a] | grams[b])}
+    found = {(row["doc_id"], row["first_doc"]) for row in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert len(alike) == 300 and found <= alike and len(found) >= 299
+
+
 def test_nearly_equal_passage_is_one_passage():
     first, second = np.arange(200, dtype="u8"), np.arange(1000, 1200, dtype="u8")
     second[20:150] = first[10:140]
