@@ -31,10 +31,10 @@ from ephyslake.session import ship_package
 RUN = 5
 #: Words in a seed.
 SEED = 12
-#: Pairs of hashes; documents need one pair in common. With 16, one changed word in 50 practically
+#: Pairs of hashes; documents need one pair in common. With 12, one changed word in 50 practically
 #: never hides a passage, even if an earlier document holds a part of it.
-HASH_PAIRS = 16
-#: Rows over which the requests to one document are spread, as thousands of others may repeat it.
+HASH_PAIRS = 12
+#: Rows over which the requests to one document are spread, as it may have passages in common with thousands of others.
 PARTS = 64
 #: Runs that may be missing between two common ones of the same passage.
 GAP = 12
@@ -168,17 +168,21 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
             words, begins = word_hashes(batch["text"])
-            parts = []
+            equal, near = [], []
             for i, ranges in enumerate(batch["ranges"]):
-                around = np.array([(r["start"] - length, r["end"] + length) for r in ranges]).clip(0, begins[i + 1] - begins[i])
-                parts += [(i, start, end) for start, end in merged(around)]
-            text, start, end = np.array(parts).T
-            near = np.concatenate([words[begins[i] + a : begins[i] + b] for i, a, b in parts])
-            bounds = np.append(0, np.cumsum(end - start))
-            for equal, found in ((True, compact_windows(runs_of(near, length), bounds, length)), (False, window_signatures(near, bounds, length))):
+                # Starts of the shared stretches. An equal passage consists of them alone; a near one has one at least.
+                starts = merged(np.array([(r["start"], r["end"] - stretch + 1) for r in ranges]))
+                equal += [(i, start, end + stretch - 1) for start, end in starts if end + stretch - 1 - start >= length]
+                around = (starts + [stretch - length, length - 1]).clip(0, begins[i + 1] - begins[i])
+                near += [(i, start, end) for start, end in merged(around)]
+            for whole_windows, parts in ((True, equal), (False, near)):
+                text, start, end = np.array(parts, "i8").reshape(-1, 3).T
+                of = np.concatenate([words[:0], *(words[begins[i] + a : begins[i] + b] for i, a, b in parts)])
+                bounds = np.append(0, np.cumsum(end - start))
+                found = compact_windows(runs_of(of, length), bounds, length) if whole_windows else window_signatures(of, bounds, length)
                 part = found["text"].to_numpy()
                 yield pd.DataFrame({
-                    "name": found["name"], "equal": equal, "doc": batch["doc"].to_numpy()[text[part]],
+                    "name": found["name"], "equal": whole_windows, "doc": batch["doc"].to_numpy()[text[part]],
                     "start": found["start"] + start[part], "end": found["end"] + start[part],
                 })
 
@@ -192,8 +196,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
                     ranges = np.array([(r["start"] - length, r["end"] + length) for r in request["ranges"]])
                     ranges = merged(ranges.clip(0, len(own)))
                     hashes, places = excerpt(own, ranges, request["side"])
-                    rows.append((request["first"], request["doc"], request["side"], hashes.tobytes(), places.astype("i4").tobytes()))
-            yield pd.DataFrame(rows, columns=["first", "doc", "side", "words", "places"])
+                    rows.append((request["first"], request["doc"], request["side"], request["cut"], hashes.tobytes(), places.astype("i4").tobytes()))
+            yield pd.DataFrame(rows, columns=["first", "doc", "side", "cut", "words", "places"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -213,17 +217,19 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     agreed = stored(signed.withColumn("first", first).filter("first.doc != doc").drop("name"))
     met = agreed.filter("NOT equal")
     # Both documents of a pair are asked for the words around their common signatures, with a passage's length on both sides.
-    side = lambda number, doc, start, end: met.select(
-        F.col("first.doc").alias("first"), "doc", F.lit(number).alias("side"), F.col(doc).alias("of"), F.struct(F.col(start).alias("start"), F.col(end).alias("end")).alias("range")
-    )
-    ranges = side(0, "first.doc", "first.start", "first.end").unionByName(side(1, "doc", "start", "end"))
-    requests = ranges.groupBy("of", "first", "doc", "side").agg(F.collect_set("range").alias("ranges"))
-    needed = likely_needed(docs.withColumnRenamed("doc", "of"), "of", met.select(F.explode(F.array("first.doc", "doc")).alias("of")))
-    part = F.pmod(F.xxhash64("first", "doc"), F.lit(PARTS)).alias("part")
-    asked = requests.groupBy("of", part).agg(F.collect_list(F.struct("first", "doc", "side", "ranges")).alias("asked"))
-    excerpts = stored(needed.join(asked, "of").select("text", "asked").mapInPandas(cut, "first long, doc long, side int, words binary, places binary"))
-    firsts = excerpts.filter("side = 0").select("first", "doc", F.col("words").alias("first_words"), F.col("places").alias("first_places"))
-    near = excerpts.filter("side = 1").drop("side").join(firsts, ["first", "doc"]).mapInPandas(
+    # Of the first one, which thousands may repeat, each set of ranges is cut once, for all that have it in common.
+    ranges = lambda start, end: F.array_sort(F.collect_set(F.struct(F.col(start).alias("start"), F.col(end).alias("end"))))
+    pairs = met.groupBy(F.col("first.doc").alias("first"), "doc").agg(ranges("first.start", "first.end").alias("first_ranges"), ranges("start", "end").alias("ranges"))
+    pairs = stored(pairs.withColumn("cut", F.xxhash64("first_ranges")))
+    asked_first = pairs.select(F.col("first").alias("of"), F.lit(0).alias("side"), "first", F.col("first").alias("doc"), "cut", F.col("first_ranges").alias("ranges"))
+    asked_other = pairs.select(F.col("doc").alias("of"), F.lit(1).alias("side"), "first", "doc", "cut", "ranges")
+    requests = asked_first.dropDuplicates(["first", "cut"]).unionByName(asked_other)
+    needed = likely_needed(docs.withColumnRenamed("doc", "of"), "of", pairs.select(F.explode(F.array("first", "doc")).alias("of")))
+    part = F.pmod(F.xxhash64("first", "cut"), F.lit(PARTS)).alias("part")
+    asked = requests.groupBy("of", part).agg(F.collect_list(F.struct("first", "doc", "side", "cut", "ranges")).alias("asked"))
+    excerpts = stored(needed.join(asked, "of").select("text", "asked").mapInPandas(cut, "first long, doc long, side int, cut long, words binary, places binary"))
+    firsts = excerpts.filter("side = 0").select("first", "cut", F.col("words").alias("first_words"), F.col("places").alias("first_places"))
+    near = excerpts.filter("side = 1").drop("side").join(firsts, ["first", "cut"]).mapInPandas(
         compare, "doc long, start_word long, end_word long, first_doc long, first_start long, first_end long"
     )
     # An equal passage can also be part of a near one of the same two documents.
@@ -234,11 +240,11 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
 
 def equal_passages(windows: DataFrame) -> DataFrame:
     """Neighbouring windows that equal neighbouring windows of the same first document, as one passage."""
-    windows = windows.select("doc", F.col("start").cast("long").alias("start"), "end", F.col("first.doc").alias("first_doc"), (F.col("first.start") - F.col("start")).alias("shift"))
+    windows = windows.select("doc", F.col("start").cast("long").alias("start"), "end", F.col("first.doc").alias("first_doc"), (F.col("first.start") - F.col("start")).alias("shift"), F.col("first.end").alias("reach"))
     number = F.row_number().over(Window.partitionBy("doc", "first_doc", "shift").orderBy("start"))
     passages = windows.withColumn("passage", F.col("start") - number).groupBy("doc", "first_doc", "shift", "passage")
-    return passages.agg(F.min("start").alias("start_word"), F.max("end").cast("long").alias("end_word")).select(
-        "doc", "start_word", "end_word", "first_doc", (F.col("start_word") + F.col("shift")).alias("first_start"), (F.col("end_word") + F.col("shift")).alias("first_end")
+    return passages.agg(F.min("start").alias("start_word"), F.max("end").cast("long").alias("end_word"), F.max("reach").cast("long").alias("reach")).select(
+        "doc", "start_word", "end_word", "first_doc", (F.col("start_word") + F.col("shift")).alias("first_start"), F.least(F.col("end_word") + F.col("shift"), "reach").alias("first_end")
     )
 
 
