@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from ephyslake.functions.cells import typed_columns
 from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes, stored_table_sql
-from ephyslake.operators.cleaning import distinct_rows, typed_rows
+from ephyslake.operators.cleaning import ROW_IDENTITY, distinct_rows, typed_rows
 from ephyslake.operators.deliveries import DELIVERY, decide
 from ephyslake.sources.raw import read_raw
 from ephyslake.specs import ALL_SPECS, BY_RAW, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, POTENTIALS, TableSpec
-from ephyslake.warehouse import Warehouse, lineage_keys, session_warehouse
+from ephyslake.warehouse import Warehouse, lineage_keys, quarantine_name, session_warehouse
 
 
 def accepted_rows(typed: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
@@ -42,15 +42,34 @@ def quarantine_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> Da
     return rows.join(rej, DELIVERY).select(*raw.columns, rules.alias("row_rules"), "delivery_rules")
 
 
+def refuse_late_rows(warehouse: Warehouse, spec: TableSpec, typed: DataFrame) -> None:
+    """Raise an error if a delivery that was stored or quarantined before brings rows that it didn't have then.
+
+    A delivery is decided as a whole, so rows that come after the decision can neither be added nor left out.
+    """
+    stored = warehouse.stored_with_lineage(spec)
+    lineage = [F.col("source_workbook").alias("workbook"), F.col("source_received_at").alias("received_at")]
+    stored = stored.select(*lineage, *spec.stored_columns)
+    late = [typed.join(stored.select(*DELIVERY).distinct(), DELIVERY, "left_semi").select(*stored.columns).exceptAll(stored)]
+    if warehouse.exists(quarantine_name(spec)):
+        held = warehouse.quarantine(spec).select(*ROW_IDENTITY)
+        late.append(typed.join(held.select(*DELIVERY).distinct(), DELIVERY, "left_semi").select(*ROW_IDENTITY).subtract(held))
+    for rows in late:
+        if found := rows.select(*DELIVERY).first():
+            raise ValueError(f"{spec.raw_name}: delivery {found['workbook']} of {found['received_at']} was decided before and now brings further rows; load all its files together")
+
+
 def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame) -> DataFrame:
     """Load one raw sheet table into its stored table; returns the delivery decisions.
 
     Safe to rerun after a stop: deliveries already stored count as accepted
     earlier and are not appended again; quarantined deliveries are not
-    quarantined twice.
+    quarantined twice. If such a delivery brings further rows, nothing is written
+    and an error is raised.
     """
     warehouse.create_stored_table(spec)
     typed = typed_rows(raw, spec).checkpoint()
+    refuse_late_rows(warehouse, spec, typed)
     stored = warehouse.stored_with_lineage(spec)
     prior = lineage_keys(stored)
     has_prior = not stored.isEmpty()

@@ -5,6 +5,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from ephyslake.operators.cleaning import typed_rows
@@ -93,6 +94,29 @@ def test_rerun_after_stop_neither_loses_nor_repeats(spark, data_root, scratch):
         assert again.quarantine(spec).count() == once.quarantine(spec).count()
 
 
+def test_further_rows_of_a_decided_delivery_are_refused(spark, data_root, scratch):
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), CURRENTS)
+    decisions = decide(typed_rows(raw, CURRENTS)).filter("rows > 1")
+    for status in ("accepted", "rejected"):
+        one = decisions.filter(F.col("status") == status).orderBy("received_at", "workbook").first()
+        rows = raw.filter((F.col("workbook") == one["workbook"]) & (F.col("received_at") == one["received_at"]))
+        if status == "rejected":
+            # Two rows with one key, made up for the test, so that the first part is rejected by itself.
+            first = rows.orderBy("sheet_row").limit(1)
+            rows = rows.unionByName(first.withColumn("sheet_row", F.col("sheet_row") + 100_000))
+            part = first.unionByName(first.withColumn("sheet_row", F.col("sheet_row") + 100_000))
+        else:
+            part = rows.orderBy("sheet_row").limit(1)
+        wh = Warehouse(spark, os.path.join(scratch, status))
+        load_sheet(wh, CURRENTS, part)
+        before = wh.stored(CURRENTS).count(), wh.quarantine(CURRENTS).count()
+        assert before == ((1, 0) if status == "accepted" else (0, 2))
+        with pytest.raises(ValueError, match="brings further rows"):
+            load_sheet(wh, CURRENTS, rows)
+        load_sheet(wh, CURRENTS, part)
+        assert (wh.stored(CURRENTS).count(), wh.quarantine(CURRENTS).count()) == before
+
+
 def test_stored_rows_equal_sequential_rows(spark, data_root, scratch):
     folder = os.path.join(data_root, "odd")
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
