@@ -41,9 +41,9 @@ URL_RULES = {
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's address is allowed, and the rule that decided."""
+    """Whether each page's address is allowed, and the rule that decided; BLOCKED_HOSTS can name a list of unwanted hosts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return urls.judge_urls(pages, URL_RULES, urls.blocked_hosts(spark)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ephyslake.session import checkpoint_root, ship_package, write_bytes
 
-#: Hosts refused with all their subdomains where no rule decides.
+#: An example of hosts refused with all their subdomains where no rule decides, for use without a list of one's own.
 BLOCKED_HOSTS = tuple(
     f"{name}.example.{top}"
     for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
@@ -30,6 +30,18 @@ BLOCKED_HOSTS = tuple(
 )
 
 
+def blocked_hosts(spark: SparkSession, path: str | None = None) -> Iterable[str]:
+    """The hosts of a text file or a folder of them, one a line; blank lines and those that start with # don't count.
+
+    The path defaults to the environment variable BLOCKED_HOSTS; without either, the example list is used.
+    """
+    path = path or os.environ.get("BLOCKED_HOSTS")
+    if not path:
+        return BLOCKED_HOSTS
+    host = F.lower(F.regexp_replace("value", r"^\s+|[\s.]+$", ""))
+    return [row["host"] for row in spark.read.text(path).select(host.alias("host")).filter("host != '' AND NOT startswith(host, '#')").distinct().collect()]
+
+
 def pack(texts: Iterable[str]) -> bytes:
     """File of distinct texts by rising digest: their count, digests, where each text ends, and the texts."""
     entries = sorted((xxhash.xxh64_intdigest(text), text) for text in {text.encode() for text in texts})

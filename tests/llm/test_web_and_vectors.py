@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from texts import ODD_TEXTS, by_id, documents, story
 
-from ephyslake.llm import archives, urls, vectors
+from ephyslake.llm import archives, jobs, urls, vectors
 
 V1 = b"filedesc://a.arc 0.0.0.0 20010203040506 text/plain 20\n1 0 test\nURL IP ...\n\n"
 V2 = b"filedesc://b.arc 0.0.0.0 20010203040506 text/plain 20\n2 0 test\nURL IP ...\n\n"
@@ -51,6 +51,16 @@ def test_longest_rule_decides(spark):
     assert found[0]["host"] == "a.example.com" and found[0]["path"] == "/en/1"
 
 
+def test_blocked_hosts_come_from_a_list(spark, scratch, monkeypatch):
+    spark.createDataFrame([("# unwanted",), (" Bad.Test. ",), ("",), ("worse.test",)], "value string").write.text(f"{scratch}/hosts")
+    addresses = ["http://a.bad.test/x", "http://worse.test", "http://good.test/", "http://spam-farm.example.com/"]
+    spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    monkeypatch.setenv("BLOCKED_HOSTS", f"{scratch}/hosts")
+    monkeypatch.setattr(jobs, "URL_RULES", {"other.test/": "block"})
+    found = by_id(jobs.url_verdicts(spark, scratch), "page_id")
+    assert [found[i]["verdict"] for i in range(4)] == ["block", "block", "allow", "allow"]
+
+
 def test_colliding_digests_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(urls.xxhash, "xxh64_intdigest", lambda text: len(text))
     (tmp_path / "rules").write_bytes(urls.pack(["aa/", "bb/", "c/"]))
