@@ -34,17 +34,15 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh folder of its own; a cluster session must name one.
     """
     sc = spark.sparkContext
-    current = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    current = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
-    folder = tempfile.mkdtemp(prefix="ephyslake-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ephyslake-"))
+    return sc.getCheckpointDir()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -34,6 +34,9 @@ def sheet_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str
     spans several files, as a delivery is decided in the batch that brings it.
     """
     path = os.path.join(folder, pattern or f"{spec.raw_name}*.parquet")
+    if not set("*?[{") & set(path):
+        # The source takes a plain path for a folder; as a pattern it may also be a single file.
+        path = f"{path[:-1]}[{path[-1]}]"
     stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)

@@ -28,10 +28,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ephyslake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
@@ -41,4 +37,4 @@ def scratch(spark) -> str:
     """A fresh folder under the shared checkpoint folder for one test."""
     from ephyslake.session import shared_dir
 
-    return tempfile.mkdtemp(prefix="t-", dir=shared_dir(spark))
+    return tempfile.mkdtemp(prefix="t-", dir=shared_dir(spark).removeprefix("file:"))
