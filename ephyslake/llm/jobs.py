@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import language, packing, passages, pieces, quality, sharding, similar, urls, vectors
+from ephyslake.llm import fingerprints, language, packing, passages, pieces, quality, sharding, similar, urls, vectors
 from ephyslake.llm.tables import read_table, read_vocabulary
 
 
@@ -77,3 +77,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     return pieces.encode_documents(read_table(spark, data_dir, "documents"), read_vocabulary("piece_bpe_32k.model"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle fingerprints of every document and of a version with its last quarter replaced, and how alike they are."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
