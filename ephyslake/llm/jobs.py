@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import fingerprints, language, packing, passages, pieces, quality, sharding, similar, urls, vectors
+from ephyslake.llm import alignment, fingerprints, language, packing, passages, pieces, quality, sharding, similar, urls, vectors
 from ephyslake.llm.tables import read_table, read_vocabulary
 
 
@@ -82,3 +82,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merkle fingerprints of every document and of a version with its last quarter replaced, and how alike they are."""
     return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary meet in every document."""
+    vocabularies = read_vocabulary("byte_bpe_50k.tiktoken"), read_vocabulary("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *vocabularies)
