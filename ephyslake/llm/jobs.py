@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.llm import alignment, fingerprints, language, packing, passages, pieces, quality, sharding, similar, urls, vectors
+from ephyslake.llm import alignment, fingerprints, language, negatives, packing, passages, pieces, quality, sharding, similar, urls, vectors
 from ephyslake.llm.tables import read_table, read_vocabulary
 
 
@@ -88,3 +88,10 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and of a SentencePiece vocabulary meet in every document."""
     vocabularies = read_vocabulary("byte_bpe_50k.tiktoken"), read_vocabulary("piece_bpe_32k.model")
     return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), *vocabularies)
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, in steps of 1/256 per component; every seventh row has its label moved on by one."""
+    rows = vectors.scaled_integers(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"), "embedding", 256)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", moved), lambda key: key % 50 == 0)
