@@ -30,8 +30,7 @@ from ephyslake.functions.stats import mean_sql, std_sql
 from ephyslake.plans.load_sql import label_sql, stored_ctes, stored_table_sql, typed_columns_sql
 from ephyslake.specs import ALL_SPECS, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, INTRINSIC_MEASURES, POTENTIALS
 from ephyslake.streaming import ingest as ST
-from ephyslake.versioned import VersionedTable
-from ephyslake.warehouse import Warehouse, session_warehouse
+from ephyslake.warehouse import Warehouse
 
 
 def _stored(spark, data_dir, spec) -> DataFrame:
@@ -348,16 +347,26 @@ def permutation_test_layer(spark, data_dir):
 
 
 def _side_warehouse(spark, data_dir, name: str) -> Warehouse:
-    base = session_warehouse(spark, data_dir)
+    base = L.session_warehouse(spark, data_dir)
     return Warehouse(spark, os.path.join(base.root, name))
 
 
-def upsert_corrected_workbooks(spark, data_dir):
+def _merged(spark, data_dir) -> Warehouse:
+    """The merged currents and their history, made from all deliveries unless an earlier session did so."""
     wh = _side_warehouse(spark, data_dir, "merged")
-    table = VersionedTable(spark, os.path.join(wh.root, MG.MERGED))
-    if table.latest() is None:
+    MG.create_merged_tables(wh)
+    if wh.read(MG.HISTORY).isEmpty():
         MG.upsert_corrected_workbooks(wh, read_raw(spark, data_dir, CURRENTS))
-    return MG.merged_output(table.read())
+    return wh
+
+
+def upsert_corrected_workbooks(spark, data_dir):
+    return MG.merged_output(_merged(spark, data_dir).read(MG.MERGED))
+
+
+def currents_history(spark, data_dir):
+    """Every version of each neuron's voltage-clamp values, and when it was the latest."""
+    return MG.history_output(_merged(spark, data_dir))
 
 
 def _stream_patterns() -> dict[str, str]:
@@ -395,7 +404,7 @@ def streaming_upsert_corrections(spark, data_dir):
 
 
 def export_response_table(spark, data_dir):
-    wh = session_warehouse(spark, data_dir)
+    wh = L.session_warehouse(spark, data_dir)
     folder = os.path.join(wh.root, "exports", f"response-table-{uuid.uuid4().hex}")
     table = A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False)
     return WB.export_workbooks(table, folder, ["date_of_recording", "neuron_number"])
@@ -464,14 +473,19 @@ def scan_table(spark, data_dir):
 
 
 def create_table(spark, data_dir):
-    """Create the database and the five stored tables if absent; their columns as the catalog holds them."""
-    wh = session_warehouse(spark, data_dir)
-    rows = []
+    """Create the database and the five stored tables, and fill them; their columns, with how many rows have a value."""
+    tables = []
     for spec in ALL_SPECS:
-        wh.create_stored_table(spec)
-        fields = wh.read(spec.table_name).schema.fields
-        rows.extend((spec.table_name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields))
-    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+        stored = _stored(spark, data_dir, spec)
+        columns = [
+            F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.count(F.col(f.name)).alias("filled"))
+            for i, f in enumerate(stored.schema.fields, start=1)
+        ]
+        tables.append(stored.agg(F.count(F.lit(1)).alias("stored_rows"), F.array(*columns).alias("columns")).withColumn("table_name", F.lit(spec.table_name)))
+    out = tables[0]
+    for table in tables[1:]:
+        out = out.unionByName(table)
+    return out.select("table_name", "stored_rows", F.explode("columns").alias("c")).select("table_name", "c.*", "stored_rows")
 
 
 def append_batch(spark, data_dir):
@@ -530,7 +544,7 @@ def round_decimal(spark, data_dir):
 
 def export_workbooks(spark, data_dir):
     """Write the stored currents table to workbook files in date order; the file manifest."""
-    wh = session_warehouse(spark, data_dir)
+    wh = L.session_warehouse(spark, data_dir)
     folder = os.path.join(wh.root, "exports", f"currents-{uuid.uuid4().hex}")
     return WB.export_workbooks(_stored(spark, data_dir, CURRENTS), folder, R.NEURON_KEY, sheet=CURRENTS.sheet)
 

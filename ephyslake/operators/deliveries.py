@@ -25,7 +25,9 @@ workbook is spread over many tasks before its totals are formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ephyslake.functions.cells import KEY_REPEATED, KEY_STORED, NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG, present
@@ -41,14 +43,16 @@ def _has_rule(name: str) -> F.Column:
 
 
 def delivery_keys(typed: DataFrame) -> DataFrame:
-    """One row per (delivery, key) with the number of distinct rows holding it."""
-    return typed.groupBy(*DELIVERY, *KEY).agg(
+    """One row per (delivery, key) with the number of distinct rows holding it.
+
+    Copies of a row are dropped here, where a row is only its identity, its key and its flags.
+    """
+    flags = [_has_rule(name).alias(f"has_{name}") for name in ROW_RULES]
+    rows = typed.select(*DELIVERY, "sheet_row", *KEY, (F.size("rules") > 0).alias("bad"), *flags).dropDuplicates([*DELIVERY, "sheet_row"])
+    return rows.groupBy(*DELIVERY, *KEY).agg(
         F.count(F.lit(1)).alias("key_rows"),
-        F.sum(F.when(F.size("rules") > 0, 1).otherwise(0)).alias("key_bad_rows"),
-        *[
-            F.max(_has_rule(name)).alias(f"has_{name}")
-            for name in ROW_RULES
-        ],
+        F.count(F.when(F.col("bad"), 1)).alias("key_bad_rows"),
+        *[F.max(f"has_{name}").alias(f"has_{name}") for name in ROW_RULES],
     )
 
 
@@ -67,36 +71,22 @@ def _order(prefix: str = "") -> F.Column:
     return F.struct(F.col(f"{prefix}received_at").alias("received_at"), F.col(f"{prefix}workbook").alias("workbook"))
 
 
-def settle_conflicts(incidence: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def settle_conflicts(incidence: DataFrame) -> DataFrame:
     """Settle deliveries that share keys, first arrival winning.
 
     incidence holds (workbook, received_at, key_date, key_neuron) for
     candidate deliveries, restricted to keys with two or more holders.
-    prior, if given, lists deliveries already stored; they count as accepted.
     Every round settles at least the first undecided delivery, so the rounds end.
     Returns (workbook, received_at, state) for every delivery in incidence.
     """
-    spark = incidence.sparkSession
     inc = incidence.select(*DELIVERY, *KEY).checkpoint()
-    status = inc.select(*DELIVERY).distinct().withColumn("state", F.lit(UNDECIDED))
-    if prior is not None:
-        pre = prior.select(*DELIVERY).distinct().withColumn("pre", F.lit(True))
-        status = (
-            status.join(pre, DELIVERY, "left")
-            .select(*DELIVERY, F.when(F.col("pre"), F.lit(ACCEPTED)).otherwise(F.col("state")).alias("state"))
-        )
-    status = status.checkpoint()
-    by_key = Window.partitionBy(*KEY)
+    status = inc.select(*DELIVERY).distinct().withColumn("state", F.lit(UNDECIDED)).checkpoint()
     while not status.filter(F.col("state") == UNDECIDED).isEmpty():
         alive = inc.join(status.filter(F.col("state") != REJECTED), DELIVERY)
-        marked = (
-            alive.withColumn("first", F.min(_order()).over(by_key))
-            .withColumn("accepted_holders", F.sum((F.col("state") == ACCEPTED).cast("int")).over(by_key))
-            .filter(F.col("state") == UNDECIDED)
-        )
-        verdict = marked.groupBy(*DELIVERY).agg(
-            F.min((F.col("first") == _order()).cast("int")).alias("first_everywhere"),
-            F.max((F.col("accepted_holders") > 0).cast("int")).alias("blocked"),
+        # Per key, so that a key with many holders is summed up before it meets them again.
+        holders = alive.groupBy(*KEY).agg(F.min(_order()).alias("first"), F.max((F.col("state") == ACCEPTED).cast("int")).alias("taken"))
+        verdict = alive.filter(F.col("state") == UNDECIDED).join(holders, KEY).groupBy(*DELIVERY).agg(
+            F.min((F.col("first") == _order()).cast("int")).alias("first_everywhere"), F.max("taken").alias("blocked")
         )
         update = verdict.select(
             *DELIVERY,
@@ -112,12 +102,11 @@ def settle_conflicts(incidence: DataFrame, prior: DataFrame | None = None) -> Da
     return status
 
 
-def decide(typed: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+def decide(typed: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Accept or reject every delivery of a typed sheet table.
 
-    prior optionally lists (workbook, received_at, key_date, key_neuron) of
-    deliveries already stored; their keys count as stored before any new
-    delivery, and they are not decided again.
+    stored_keys optionally finds which of some (key_date, key_neuron) were stored before. Whenever
+    their deliveries were received, these keys are taken for all deliveries here.
 
     Returns one row per delivery: workbook, received_at, rows, bad_rows,
     repeated_keys, stored_keys, status ('accepted' or 'rejected'), rules (the
@@ -125,34 +114,20 @@ def decide(typed: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """
     dk = delivery_keys(typed).checkpoint()
     facts = delivery_facts(dk)
-    complete = dk.filter(F.col("key_date").isNotNull() & F.col("key_neuron").isNotNull())
-    candidates = facts.filter((F.col("bad_rows") == 0) & (F.col("repeated_keys") == 0)).select(*DELIVERY)
-    held = complete.join(candidates, DELIVERY, "left_semi").select(*DELIVERY, *KEY)
-    prior_keys = None
-    if prior is not None:
-        prior_keys = prior.select(*DELIVERY, *KEY).distinct()
-        held = held.join(prior_keys.select(*DELIVERY).distinct(), DELIVERY, "left_anti").unionByName(prior_keys)
-    holders = held.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy(*KEY)))
-    conflicted = holders.filter(F.col("holders") >= 2).drop("holders")
-    settled = settle_conflicts(conflicted, prior_keys)
-    accepted = (
-        candidates.join(settled.filter(F.col("state") != ACCEPTED), DELIVERY, "left_anti")
-        .withColumn("accepted", F.lit(True))
-        .checkpoint()
-    )
-    stored_holder = complete.join(accepted, DELIVERY).select(
-        *KEY, F.col("received_at").alias("s_received_at"), F.col("workbook").alias("s_workbook")
-    )
-    if prior_keys is not None:
-        stored_holder = stored_holder.unionByName(
-            prior_keys.select(*KEY, F.col("received_at").alias("s_received_at"), F.col("workbook").alias("s_workbook"))
-        ).dropDuplicates()
-    stored = (
-        complete.join(stored_holder, KEY)
-        .filter(_order("s_") < _order())
-        .groupBy(*DELIVERY)
-        .agg(F.count(F.lit(1)).alias("stored_keys"))
-    )
+    complete = dk.filter(F.col("key_date").isNotNull() & F.col("key_neuron").isNotNull()).select(*DELIVERY, *KEY)
+    good = facts.filter((F.col("bad_rows") == 0) & (F.col("repeated_keys") == 0)).select(*DELIVERY)
+    taken = None
+    if stored_keys:
+        taken = complete.join(stored_keys(complete.select(*KEY)), KEY, "left_semi").select(*DELIVERY, *KEY).checkpoint()
+        good = good.join(taken.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+    held = complete.join(good, DELIVERY, "left_semi").select(*DELIVERY, *KEY)
+    shared = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("holders")).filter("holders >= 2")
+    settled = settle_conflicts(held.join(shared, KEY))
+    accepted = good.join(settled.filter(F.col("state") != ACCEPTED), DELIVERY, "left_anti").withColumn("accepted", F.lit(True)).checkpoint()
+    holders = complete.join(accepted, DELIVERY).select(*KEY, _order().alias("holder"))
+    late = complete.join(holders, KEY).filter(F.col("holder") < _order()).select(*DELIVERY, *KEY)
+    taken = late if taken is None else late.unionByName(taken)
+    stored = taken.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("stored_keys"))
     out = (
         facts.join(accepted, DELIVERY, "left")
         .join(stored, DELIVERY, "left")

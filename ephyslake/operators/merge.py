@@ -53,10 +53,3 @@ def latest_per_key(rows: DataFrame, columns: list[str]) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in columns], "workbook", "received_at")
     latest = rows.groupBy("date_of_recording", "neuron_number").agg(F.max_by(payload, order).alias("r"))
     return latest.select("r.*")
-
-
-def merge_latest(current: DataFrame | None, incoming: DataFrame, columns: list[str]) -> DataFrame:
-    """Merge incoming winners into a stored merged table: update newer keys, insert new ones."""
-    if current is None:
-        return latest_per_key(incoming, columns)
-    return latest_per_key(current.unionByName(incoming.select(*columns, "workbook", "received_at")), columns)

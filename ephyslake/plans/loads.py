@@ -2,8 +2,9 @@
 
 The chain for one sheet kind is: distinct rows -> typed cells and row rules
 -> delivery decisions -> append accepted rows, clustered by recording date ->
-quarantine the rows of rejected deliveries with their rules. Every rule is
-checked before anything is written.
+quarantine the rows of rejected deliveries with their rules. Decisions only
+need each row's key and flags; the full rows are read again for the one
+time that they are written. Every rule is checked before anything is written.
 """
 
 from __future__ import annotations
@@ -17,17 +18,24 @@ from ephyslake.operators.cleaning import ROW_IDENTITY, distinct_rows, typed_rows
 from ephyslake.operators.deliveries import DELIVERY, decide
 from ephyslake.sources.raw import read_raw
 from ephyslake.specs import ALL_SPECS, BY_RAW, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, POTENTIALS, TableSpec
-from ephyslake.warehouse import Warehouse, lineage_keys, quarantine_name, session_warehouse
+from ephyslake.warehouse import BATCH, YEAR, Warehouse, deliveries_name, folder_warehouse, quarantine_name
 
 
 def accepted_rows(typed: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed rows of accepted deliveries, declared columns plus lineage."""
-    acc = decisions.filter(F.col("status") == "accepted").select(*DELIVERY)
-    return typed.join(acc, DELIVERY, "left_semi").select(
+    """Typed rows of accepted deliveries, one copy each and in date order: declared columns, lineage and recording year.
+
+    An accepted delivery holds each neuron once, so copies of a row share their neuron key, and the
+    partitioning for the date order also serves to drop them.
+    """
+    accepted = decisions.filter(F.col("status") == "accepted").select(*DELIVERY)
+    rows = typed.join(accepted, DELIVERY, "left_semi").select(
         *spec.stored_columns,
         F.col("workbook").alias("source_workbook"),
         F.col("received_at").alias("source_received_at"),
+        F.year("date_of_recording").alias(YEAR),
     )
+    key = ["date_of_recording", "neuron_number"]
+    return rows.repartitionByRange(*key).dropDuplicates(key).sortWithinPartitions(YEAR, *key)
 
 
 def quarantine_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
@@ -42,84 +50,101 @@ def quarantine_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> Da
     return rows.join(rej, DELIVERY).select(*raw.columns, rules.alias("row_rules"), "delivery_rules")
 
 
-def refuse_late_rows(warehouse: Warehouse, spec: TableSpec, typed: DataFrame) -> None:
-    """Raise an error if a delivery that was stored or quarantined before brings rows that it didn't have then.
+def refuse_late_rows(warehouse: Warehouse, spec: TableSpec, typed: DataFrame, known: DataFrame) -> None:
+    """Raise an error if one of the known deliveries brings rows that it didn't have when it was decided.
 
     A delivery is decided as a whole, so rows that come after the decision can neither be added nor left out.
     """
-    stored = warehouse.stored_with_lineage(spec)
+    again = typed.join(known, DELIVERY, "left_semi")
     lineage = [F.col("source_workbook").alias("workbook"), F.col("source_received_at").alias("received_at")]
-    stored = stored.select(*lineage, *spec.stored_columns)
-    late = [typed.join(stored.select(*DELIVERY).distinct(), DELIVERY, "left_semi").select(*stored.columns).exceptAll(stored)]
+    stored = warehouse.read(spec.table_name).select(*lineage, *spec.stored_columns).join(known, DELIVERY, "left_semi")
+    accepted = again.join(stored.select(*DELIVERY).distinct(), DELIVERY, "left_semi").select(*ROW_IDENTITY, *spec.stored_columns).dropDuplicates(ROW_IDENTITY)
+    both = accepted.select(*stored.columns, F.lit(1).alias("n")).unionByName(stored.withColumn("n", F.lit(-1)))
+    late = [both.groupBy(*stored.columns).agg(F.sum("n").alias("n")).filter("n > 0")]
     if warehouse.exists(quarantine_name(spec)):
-        held = warehouse.quarantine(spec).select(*ROW_IDENTITY)
-        late.append(typed.join(held.select(*DELIVERY).distinct(), DELIVERY, "left_semi").select(*ROW_IDENTITY).subtract(held))
+        held = warehouse.quarantine(spec).join(known, DELIVERY, "left_semi").select(*ROW_IDENTITY)
+        late.append(again.join(held.select(*DELIVERY).distinct(), DELIVERY, "left_semi").select(*ROW_IDENTITY).subtract(held))
     for rows in late:
         if found := rows.select(*DELIVERY).first():
             raise ValueError(f"{spec.raw_name}: delivery {found['workbook']} of {found['received_at']} was decided before and now brings further rows; load all its files together")
 
 
-def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame) -> DataFrame:
-    """Load one raw sheet table into its stored table; returns the delivery decisions.
+def stored_before(warehouse: Warehouse, spec: TableSpec, batch: str, keys: DataFrame) -> DataFrame:
+    """Which of the keys (key_date, key_neuron) other batches have stored.
 
-    Safe to rerun after a stop: deliveries already stored count as accepted
-    earlier and are not appended again; quarantined deliveries are not
-    quarantined twice. If such a delivery brings further rows, nothing is written
-    and an error is raised.
+    Only the recording years of the keys are read, and in them the files and row groups between the first and the last date.
     """
-    warehouse.create_stored_table(spec)
-    typed = typed_rows(raw, spec).checkpoint()
-    refuse_late_rows(warehouse, spec, typed)
-    stored = warehouse.stored_with_lineage(spec)
-    prior = lineage_keys(stored)
-    has_prior = not stored.isEmpty()
-    decisions = decide(typed, prior if has_prior else None).checkpoint()
-
-    new_rows = accepted_rows(typed, decisions, spec)
-    if has_prior:
-        done = stored.select(F.col("source_workbook").alias("workbook"), F.col("source_received_at").alias("received_at")).distinct()
-        new_rows = new_rows.join(
-            done.withColumnRenamed("workbook", "source_workbook").withColumnRenamed("received_at", "source_received_at"),
-            ["source_workbook", "source_received_at"],
-            "left_anti",
-        ).select(*spec.stored_columns, "source_workbook", "source_received_at")
-    (
-        new_rows.repartitionByRange("date_of_recording", "neuron_number")
-        .sortWithinPartitions("date_of_recording", "neuron_number")
-        .write.insertInto(warehouse.qualified(spec.table_name))
-    )
+    # At most one row for each calendar year.
+    years = [row["year"] for row in keys.select(F.year("key_date").alias("year")).distinct().collect()]
+    first, last = keys.agg(F.min("key_date"), F.max("key_date")).first()
+    rows = warehouse.read(spec.table_name).filter(F.col(YEAR).isin(years) & (F.col(BATCH) != batch))
+    if years:
+        rows = rows.filter(F.col("date_of_recording").between(F.lit(first), F.lit(last)))
+    return rows.select(F.col("date_of_recording").alias("key_date"), F.col("neuron_number").cast("bigint").alias("key_neuron"))
+
+
+def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame, batch: str | None = None) -> DataFrame:
+    """Load one raw sheet table into its stored table; returns the delivery decisions.
 
-    quarantine = quarantine_rows(raw, decisions, spec)
-    warehouse.create_quarantine_table(spec, quarantine.schema)
-    held = warehouse.quarantine(spec).select(*DELIVERY).distinct()
-    quarantine.join(held, DELIVERY, "left_anti").select(*quarantine.columns).write.insertInto(warehouse.qualified(f"{spec.table_name}_quarantine"))
-    warehouse.decisions[spec.table_name] = decisions
+    The batch's name is its place in the tables: loading it again replaces what it wrote. Without a name, it
+    gets the number of batches before it, so that a load that stopped is also replaced by the next one.
+    Deliveries that other batches decided are left as they are; if such a delivery brings further rows,
+    nothing is written and an error is raised.
+    """
+    warehouse.create_stored_tables(spec)
+    warehouse.create_quarantine_table(spec, raw)
+    ledger = warehouse.read(deliveries_name(spec))
+    if batch is None:
+        batch = str(ledger.select(BATCH).distinct().count())
+    typed = typed_rows(raw, spec, dedupe=False)
+    earlier = ledger.filter(F.col(BATCH) != batch).select(*DELIVERY)
+    first_load = earlier.isEmpty()
+    if not first_load:
+        known = earlier.join(raw.select(*DELIVERY).distinct(), DELIVERY, "left_semi").checkpoint()
+        if not known.isEmpty():
+            refuse_late_rows(warehouse, spec, typed, known)
+            raw, typed = (rows.join(known, DELIVERY, "left_anti").select(*rows.columns) for rows in (raw, typed))
+    decisions = decide(typed, None if first_load else lambda keys: stored_before(warehouse, spec, batch, keys)).checkpoint()
+    warehouse.write_batch(spec.table_name, batch, accepted_rows(typed, decisions, spec), by_year=True)
+    warehouse.write_batch(quarantine_name(spec), batch, quarantine_rows(raw, decisions, spec))
+    # The decisions come last: as long as they are missing, the batch counts as not loaded.
+    if not decisions.isEmpty():
+        warehouse.write_batch(deliveries_name(spec), batch, decisions)
+    warehouse.loaded.add(spec.table_name)
     return decisions
 
 
+def session_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The database of a folder of raw sheet tables, see folder_warehouse."""
+    return folder_warehouse(spark, data_dir, [spec.raw_name for spec in ALL_SPECS])
+
+
 def ensure_loaded(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Warehouse:
-    """Load one sheet kind into the warehouse once per session."""
-    if spec.table_name not in warehouse.decisions:
-        load_sheet(warehouse, spec, read_raw(warehouse.spark, data_dir, spec))
+    """Load one sheet kind into the database, unless this or an earlier session has done so."""
+    if spec.table_name not in warehouse.loaded:
+        warehouse.create_stored_tables(spec)
+        if warehouse.deliveries(spec).isEmpty():
+            load_sheet(warehouse, spec, read_raw(warehouse.spark, data_dir, spec))
+        else:
+            warehouse.create_quarantine_table(spec, read_raw(warehouse.spark, data_dir, spec))
+            warehouse.loaded.add(spec.table_name)
     return warehouse
 
 
 def stored_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The stored table for a folder of raw sheets, loading it first if needed."""
-    wh = ensure_loaded(session_warehouse(spark, data_dir), data_dir, spec)
-    return wh.stored(spec)
+    return ensure_loaded(session_warehouse(spark, data_dir), data_dir, spec).stored(spec)
 
 
 def stored_decisions(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    wh = ensure_loaded(session_warehouse(spark, data_dir), data_dir, spec)
-    return wh.decisions[spec.table_name]
+    return ensure_loaded(session_warehouse(spark, data_dir), data_dir, spec).deliveries(spec)
 
 
 def build_report(warehouse: Warehouse, specs=ALL_SPECS) -> DataFrame:
     """Per stored table: stored rows and the deliveries kept and rejected."""
     parts = []
     for spec in specs:
-        d = warehouse.decisions[spec.table_name]
+        d = warehouse.deliveries(spec)
         outcome = d.agg(
             F.count(F.when(F.col("status") == "accepted", 1)).alias("accepted_deliveries"),
             F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected_deliveries"),
@@ -136,19 +161,11 @@ def build_report(warehouse: Warehouse, specs=ALL_SPECS) -> DataFrame:
 def build_database(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Create the database and run all five sheet loads; report what was kept and rejected."""
     wh = warehouse or session_warehouse(spark, data_dir)
-    wh.create_database()
     for spec in ALL_SPECS:
         ensure_loaded(wh, data_dir, spec)
     return build_report(wh)
 
 
-def rebuild(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Run all five loads again on a warehouse (a rerun after a stop or after success)."""
-    for spec in ALL_SPECS:
-        load_sheet(warehouse, spec, read_raw(warehouse.spark, data_dir, spec))
-    return build_report(warehouse)
-
-
 # -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------
 
 LOAD_POTENTIALS_SQL = stored_table_sql("postsynaptic_potentials")

@@ -61,6 +61,22 @@ def write_bytes(spark: SparkSession, target: str, data: bytes) -> None:
         out.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder on any storage that Spark can write to, unless it exists."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, bytes and last change of the files at a path; zeros if there is nothing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return 0, 0, 0
+    content = files.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), files.getFileStatus(path).getModificationTime()
+
+
 _SHIPPED: set[str] = set()
 
 

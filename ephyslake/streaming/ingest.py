@@ -4,27 +4,26 @@ Each raw sheet kind is read as a file stream (new Parquet files landing in a
 folder, or one table file replayed). Every micro-batch goes through the same
 load as the batch job: decisions are taken within the batch in arrival order,
 and deliveries stored by earlier batches count as accepted earlier. Progress
-lives in the stream checkpoint; the sinks are idempotent (a delivery already
-stored, decided or alerted is never written twice), so a restart at any
-point resumes without loss or repeats.
+lives in the stream checkpoint. A micro-batch writes partitions named by its
+number, so one that comes again after a stop replaces what it wrote, and a
+restart at any point resumes without loss or repeats.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ephyslake.plans.loads import load_sheet
-from ephyslake.plans.merges import MERGED, merged_output, upsert_batch
+from ephyslake.plans.merges import MERGED, create_merged_tables, merged_output, upsert_batch
 from ephyslake.plans.quality import decision_union_sql
 from ephyslake.specs import ALL_SPECS, CURRENTS, TableSpec
-from ephyslake.versioned import VersionedTable
-from ephyslake.warehouse import Warehouse
+from ephyslake.warehouse import BATCH, YEAR, Warehouse
 
-DECISIONS = "delivery_decisions"
-ALERTS = "rejection_alerts"
+COUNTED = "counted_rows"
 
 
 def sheet_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -43,36 +42,14 @@ def sheet_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str
     return stream.parquet(path)
 
 
-def _append_new(warehouse: Warehouse, name: str, df: DataFrame, key: list[str]) -> None:
-    """Append rows whose key is not in the table yet (creates the table on first use)."""
-    spark = warehouse.spark
-    qualified = warehouse.qualified(name)
-    if not warehouse.exists(name):
-        warehouse.create_database()
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({ddl}) USING parquet LOCATION '{warehouse.table_path(name)}'")
-    held = warehouse.read(name).select(*key).distinct()
-    df.join(held, key, "left_anti").select(*df.columns).write.insertInto(qualified)
-
-
-def _ingest_batch(warehouse: Warehouse, spec: TableSpec):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        decisions = load_sheet(warehouse, spec, batch)
-        tagged = decisions.select(F.lit(spec.raw_name).alias("table_name"), *decisions.columns)
-        _append_new(
-            warehouse,
-            DECISIONS,
-            tagged.select("table_name", "workbook", "received_at", "status", "rows", "bad_rows", "first_rule"),
-            ["table_name", "workbook", "received_at"],
-        )
-        alerts = tagged.filter(F.col("status") == "rejected").select(
-            "table_name", "workbook", "received_at", F.col("first_rule").alias("rule"), "bad_rows"
-        )
-        _append_new(warehouse, ALERTS, alerts, ["table_name", "workbook", "received_at"])
-
-    return run
+def _follow(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, str], None]) -> None:
+    """Hand every new micro-batch to ``take`` under a name of its own, until no new files remain."""
+
+    def run(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            take(batch, f"stream-{number:09d}")
+
+    stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_incremental_load(
@@ -85,93 +62,68 @@ def run_incremental_load(
 ) -> None:
     """Ingest every sheet kind found in `folder` until no new files remain."""
     for spec in specs:
+        warehouse.create_stored_tables(spec)
         stream = sheet_stream(spark, folder, spec, (patterns or {}).get(spec.raw_name))
-        q = (
-            stream.writeStream.foreachBatch(_ingest_batch(warehouse, spec))
-            .option("checkpointLocation", os.path.join(checkpoint, spec.raw_name))
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+        _follow(stream, os.path.join(checkpoint, spec.raw_name), lambda batch, name, spec=spec: load_sheet(warehouse, spec, batch, name))
+
 
+def _decisions(warehouse: Warehouse, specs) -> DataFrame:
+    parts = [warehouse.deliveries(spec).withColumn("table_name", F.lit(spec.raw_name)) for spec in specs]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
-def delivery_decisions(warehouse: Warehouse) -> DataFrame:
+
+def delivery_decisions(warehouse: Warehouse, specs=ALL_SPECS) -> DataFrame:
     """Final per-delivery outcome of the stream."""
-    return warehouse.read(DECISIONS).select(
-        "table_name", "workbook", "received_at", "status", "rows"
-    )
+    return _decisions(warehouse, specs).select("table_name", "workbook", "received_at", "status", "rows")
 
 
-def rejection_alerts(warehouse: Warehouse) -> DataFrame:
+def rejection_alerts(warehouse: Warehouse, specs=ALL_SPECS) -> DataFrame:
     """One alert per rejected delivery, naming the first rule (alphabetically) it broke."""
-    return warehouse.read(ALERTS)
+    rejected = _decisions(warehouse, specs).filter(F.col("status") == "rejected")
+    return rejected.select("table_name", "workbook", "received_at", F.col("first_rule").alias("rule"), "bad_rows")
 
 
 def run_recording_counts(spark: SparkSession, folder: str, checkpoint: str, out: str, patterns: dict[str, str] | None = None) -> DataFrame:
     """Running count of distinct sheet rows per table and recording week.
 
-    Files may land in any order of arrival, so no row is ever too late: the
-    stream remembers the key of every row it has counted, and weeks are never
-    closed.
+    Files may land in any order of arrival, so no row is ever too late, and weeks are never closed. Only the
+    identity and week of every counted row are kept, by the year of its arrival. A batch's rows are
+    compared with those of the same years, as a delivery may come in parts.
     """
     parts = []
     for spec in ALL_SPECS:
         s = sheet_stream(spark, folder, spec, (patterns or {}).get(spec.raw_name))
         date_col = [c for c in s.columns if c not in ("workbook", "sheet_row", "received_at")][0]
-        parts.append(
-            s.select(
-                F.lit(spec.raw_name).alias("table_name"),
-                "workbook",
-                "received_at",
-                "sheet_row",
-                F.col(date_col).alias("date_of_recording"),
-            )
-        )
+        week = F.date_trunc("week", F.col(date_col)).cast("date").alias("week_start")
+        parts.append(s.filter(F.col(date_col).isNotNull()).select(F.lit(spec.raw_name).alias("table_name"), "workbook", "received_at", "sheet_row", week))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    counts = (
-        rows.filter(F.col("date_of_recording").isNotNull())
-        .dropDuplicates(["table_name", "workbook", "received_at", "sheet_row"])
-        .withColumn("week_start", F.date_trunc("week", F.col("date_of_recording")).cast("date"))
-        .groupBy("table_name", "week_start")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("last_received"))
-    )
-    table = VersionedTable(spark, out)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
-
-    q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return table.read()
+    warehouse = Warehouse(spark, out)
+    warehouse.create(COUNTED, "table_name string, workbook string, received_at timestamp, sheet_row int, week_start date", {BATCH: "string", YEAR: "int"})
+    identity = ["table_name", "workbook", "received_at", "sheet_row"]
+
+    def count(batch: DataFrame, name: str) -> None:
+        fresh = batch.dropDuplicates(identity).withColumn(YEAR, F.year("received_at"))
+        # At most one row for each calendar year.
+        years = [row[YEAR] for row in batch.select(F.year("received_at").alias(YEAR)).distinct().collect()]
+        held = warehouse.read(COUNTED).filter(F.col(YEAR).isin(years) & (F.col(BATCH) != name))
+        if not held.isEmpty():
+            fresh = fresh.join(held.select(*identity), identity, "left_anti").select(*fresh.columns)
+        warehouse.write_batch(COUNTED, name, fresh.repartitionByRange(YEAR, "received_at"), by_year=True)
+
+    _follow(rows, checkpoint, count)
+    return warehouse.read(COUNTED).groupBy("table_name", "week_start").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("last_received"))
 
 
 def run_upsert_stream(spark: SparkSession, warehouse: Warehouse, folder: str, checkpoint: str, pattern: str | None = None) -> DataFrame:
     """Merge each arriving batch of currents rows into the merged table."""
-    stream = sheet_stream(spark, folder, CURRENTS, pattern)
-    table = VersionedTable(spark, os.path.join(warehouse.root, MERGED))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        name = f"{checkpoint}/{batch_id}"
-        version = table.next_version(name)
-        if version is not None and not batch.isEmpty():
-            upsert_batch(warehouse, batch, version, batch=name)
-
-    q = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return merged_output(table.read())
+    create_merged_tables(warehouse)
+    _follow(sheet_stream(spark, folder, CURRENTS, pattern), checkpoint, lambda batch, name: upsert_batch(warehouse, batch, name))
+    return merged_output(warehouse.read(MERGED))
 
 
 # Reference SQL (DuckDB dialect) for the final result of run_recording_counts over whole tables.

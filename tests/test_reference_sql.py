@@ -66,6 +66,7 @@ CASES = {
     "top_psp_amplitude_neurons": S.TOP_PSP_AMPLITUDE_NEURONS_SQL,
     "firing_rate_rank_within_layer": S.FIRING_RATE_RANK_WITHIN_LAYER_SQL,
     "upsert_corrected_workbooks": MG.UPSERT_CORRECTED_WORKBOOKS_SQL,
+    "currents_history": MG.CURRENTS_HISTORY_SQL,
     "streaming_upsert_corrections": MG.UPSERT_CORRECTED_WORKBOOKS_SQL,
     "incremental_workbook_load": ST.INCREMENTAL_LOAD_SQL,
     "streaming_rejection_alerts": ST.REJECTION_ALERTS_SQL,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from ephyslake.operators.cleaning import typed_rows
 from ephyslake.operators.deliveries import decide
-from ephyslake.plans.merges import merged_output, upsert_corrected_workbooks
+from ephyslake.plans.loads import load_sheet
+from ephyslake.plans.merges import HISTORY, MERGED, history_output, merge_quarantine, merged_output, upsert_corrected_workbooks
 from ephyslake.sources.raw import read_raw
 from ephyslake.specs import CURRENTS
 from ephyslake.streaming import ingest as ST
@@ -36,7 +37,7 @@ def test_incremental_load_survives_restart(spark, data_root, scratch):
     # Restart: a new run on the same checkpoint after more files arrived.
     _land(spark, raw.filter(F.col("received_at") >= F.lit("2015-01-01")), landing, ["2022-01-01"], prefix="later")
     ST.run_incremental_load(spark, wh, os.path.join(landing, "*"), ck, specs=[CURRENTS], patterns=pattern)
-    got = {(r.workbook, r.received_at): (r.status, r.rows) for r in ST.delivery_decisions(wh).collect()}
+    got = {(r.workbook, r.received_at): (r.status, r.rows) for r in ST.delivery_decisions(wh, [CURRENTS]).collect()}
     batch = {(r.workbook, r.received_at): (r.status, r.rows) for r in decide(typed_rows(raw, CURRENTS)).collect()}
     assert got == batch
     assert wh.stored(CURRENTS).count() == sum(v[1] for v in batch.values() if v[0] == "accepted")
@@ -69,27 +70,45 @@ def test_upsert_matches_literal_merge(spark, data_root, scratch):
             assert (None if typed[c] is None else str(typed[c])) == (None if r[c] is None else str(r[c])), c
 
 
-def test_merge_rewrites_only_touched_months(spark, data_root, scratch):
-    import os as _os
-
-    from ephyslake.plans.merges import MERGED, merge_quarantine
-    from ephyslake.versioned import VersionedTable
-
+def test_merge_rewrites_only_touched_years(spark, data_root, scratch):
     raw = read_raw(spark, os.path.join(data_root, "sf0.001"), CURRENTS)
-    wh = Warehouse(spark, _os.path.join(scratch, "m"))
+    wh = Warehouse(spark, os.path.join(scratch, "m"))
     upsert_corrected_workbooks(wh, raw.filter(F.col("received_at") < F.lit("2026-01-01")))
-    table = VersionedTable(spark, _os.path.join(wh.root, MERGED))
-    before = table.parts()
-    late = raw.filter(F.col("received_at") >= F.lit("2026-01-01"))
-    touched = {
-        r[0]
-        for r in late.select(F.date_format(F.trunc(F.to_date("date_of_recording"), "month"), "yyyy-MM")).distinct().collect()
-    }
+    files = lambda name: set(wh.read(name).inputFiles())
+    before = {name: files(name) for name in (MERGED, HISTORY)}
+    late = raw.filter((F.col("received_at") >= F.lit("2026-01-01")) & (F.year("date_of_recording") >= 2025))
     upsert_corrected_workbooks(wh, late)
-    after = table.parts()
-    unchanged = {k for k in before if k in after and before[k] == after[k]}
-    assert unchanged and unchanged.isdisjoint(touched)
-    assert merge_quarantine(wh).count() >= 0
+    for name, old in before.items():
+        kept = files(name) & old
+        touched = {file for file in old | files(name) if any(f"recording_year={year}" in file for year in (2025, 2026))}
+        assert kept and kept == old - touched and touched
+    assert merge_quarantine(wh).count() > 0
+
+
+def test_history_is_the_same_from_any_order_and_split(spark, data_root, scratch):
+    raw = read_raw(spark, os.path.join(data_root, "odd"), CURRENTS)
+    parts = [F.col("received_at") >= F.lit("2015-01-01"), F.col("received_at") < F.lit("2008-01-01"), F.col("received_at").between("2008-01-01", "2014-12-31 23:59:59.999999")]
+    once, split = (Warehouse(spark, os.path.join(scratch, name)) for name in ("once", "split"))
+    upsert_corrected_workbooks(once, raw)
+    for part in parts:
+        upsert_corrected_workbooks(split, raw.filter(part))
+    whole = sorted(map(tuple, history_output(once).collect()), key=repr)
+    assert sorted(map(tuple, history_output(split).collect()), key=repr) == whole
+    last = history_output(once).filter("valid_to IS NULL").select(*CURRENTS.stored_columns)
+    merged = merged_output(once.read(MERGED)).select(*CURRENTS.stored_columns)
+    assert last.exceptAll(merged).isEmpty() and merged.exceptAll(last).isEmpty() and len(whole) > merged.count()
+
+
+def test_late_delivery_of_a_stored_key_is_rejected_by_rule(spark, data_root, scratch):
+    """Keys that earlier batches stored are taken, also for a delivery that was received before theirs."""
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), CURRENTS)
+    one = decide(typed_rows(raw, CURRENTS)).filter("status = 'accepted'").orderBy("received_at", "workbook").first()
+    rows = raw.filter((F.col("workbook") == one["workbook"]) & (F.col("received_at") == one["received_at"]))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    load_sheet(wh, CURRENTS, rows)
+    # The same rows as a made-up delivery of the day before.
+    early = load_sheet(wh, CURRENTS, rows.withColumn("received_at", F.col("received_at") - F.expr("interval 1 day"))).first()
+    assert (early["status"], early["first_rule"]) == ("rejected", "key_stored") and early["stored_keys"] == early["rows"]
 
 
 def test_counts_keep_late_rows_of_folder_tables(spark, data_root, scratch):
