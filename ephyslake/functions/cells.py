@@ -31,6 +31,10 @@ SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 RULE_TYPE = "array<struct<column_name:string,rule:string>>"
 
 
+#: A number as typed into a text cell.
+NUMBER = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
 def present(items: list[tuple[SparkColumn, SparkColumn]], element_type: str) -> SparkColumn:
     """Array of the values whose condition holds, in order.
 
@@ -42,9 +46,9 @@ def present(items: list[tuple[SparkColumn, SparkColumn]], element_type: str) ->
 
 
 def _numeric(c: SparkColumn, dtype: T.DataType) -> SparkColumn:
-    """A raw cell as a double; text cells are parsed, unparseable text is null."""
+    """A raw cell as a double; text cells are parsed, other text than a plain number is null."""
     if isinstance(dtype, T.StringType):
-        return c.try_cast("double")
+        return F.when(c.rlike(NUMBER), c.try_cast("double"))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return c.cast("double")
     return c.cast("double")
@@ -98,8 +102,9 @@ def typed_cell(col: Column, c: SparkColumn, dtype: T.DataType) -> tuple[SparkCol
     return value, rule
 
 
-def key_neuron(c: SparkColumn) -> SparkColumn:
+def key_neuron(c: SparkColumn, dtype: T.DataType = T.DoubleType()) -> SparkColumn:
     """Neuron number of a raw cell rounded half away from zero to a whole bigint."""
+    c = _numeric(c, dtype)
     return F.when(~(c.isNull() | F.isnan(c)), c.try_cast("decimal(38,0)").try_cast("bigint"))
 
 

@@ -30,7 +30,7 @@ from ephyslake.functions.stats import mean_sql, std_sql
 from ephyslake.plans.load_sql import label_sql, stored_ctes, stored_table_sql, typed_columns_sql
 from ephyslake.specs import ALL_SPECS, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, INTRINSIC_MEASURES, POTENTIALS
 from ephyslake.streaming import ingest as ST
-from ephyslake.warehouse import Warehouse
+from ephyslake.warehouse import Warehouse, folder_warehouse
 
 
 def _stored(spark, data_dir, spec) -> DataFrame:
@@ -72,6 +72,18 @@ def build_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.build_database(spark, data_dir)
 
 
+def load_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files of the workbook_files table into five stored tables of their own; the stored currents."""
+    wh = folder_warehouse(spark, data_dir, ["workbook_files"])
+    wh.create_stored_tables(ALL_SPECS[-1])
+    # The last table's decisions are the last thing that a load writes.
+    if wh.deliveries(ALL_SPECS[-1]).isEmpty():
+        files = read_raw(spark, data_dir, "workbook_files")
+        L.load_workbooks(wh, files.select("file", "received_at", F.unbase64("content_base64").alias("content")))
+    wh.create_stored_tables(CURRENTS)
+    return wh.stored(CURRENTS)
+
+
 # -- core analyses ----------------------------------------------------------------
 
 
@@ -266,6 +278,14 @@ def layer_difference_test(spark, data_dir):
     return S.layer_difference_test(_stored(spark, data_dir, INTRINSIC))
 
 
+def sublayer_intrinsic_test(spark, data_dir):
+    return S.sublayer_intrinsic_test(_stored(spark, data_dir, HISTOLOGY), _stored(spark, data_dir, INTRINSIC))
+
+
+def modulation_difference_test(spark, data_dir):
+    return S.modulation_difference_test(A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False))
+
+
 def measure_correlations(spark, data_dir):
     return S.measure_correlations(_stored(spark, data_dir, INTRINSIC))
 

@@ -36,7 +36,7 @@ def typed_rows(raw: DataFrame, spec: TableSpec, dedupe: bool = True) -> DataFram
     rows = distinct_rows(raw) if dedupe else raw
     fields = sheet_fields(rows)
     keyed = rows.withColumn("key_date", key_date(F.col(f"`{fields[0]}`"))).withColumn(
-        "key_neuron", key_neuron(F.col(f"`{fields[1]}`").cast("double"))
+        "key_neuron", key_neuron(F.col(f"`{fields[1]}`"), rows.schema[fields[1]].dataType)
     )
     out = typed_frame(keyed, spec, ["workbook", "received_at", "sheet_row", "key_date", "key_neuron"])
     if spec.derives_firing_label:

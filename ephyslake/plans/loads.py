@@ -17,6 +17,7 @@ from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes, stored_tab
 from ephyslake.operators.cleaning import ROW_IDENTITY, distinct_rows, typed_rows
 from ephyslake.operators.deliveries import DELIVERY, decide
 from ephyslake.sources.raw import read_raw
+from ephyslake.sources.workbooks import delivered_sheet, sheet_rows
 from ephyslake.specs import ALL_SPECS, BY_RAW, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, POTENTIALS, TableSpec
 from ephyslake.warehouse import BATCH, YEAR, Warehouse, deliveries_name, folder_warehouse, quarantine_name
 
@@ -114,6 +115,17 @@ def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame, batch: str
     return decisions
 
 
+def load_workbooks(warehouse: Warehouse, files: DataFrame) -> None:
+    """Load delivered workbook files (file, received_at, content) into the five stored tables.
+
+    Every file is opened once, by many tasks at a time; its sheets then go through the same loads as raw sheet tables.
+    """
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = sheet_rows(files.repartition(tasks, "file"), [spec.sheet for spec in ALL_SPECS]).checkpoint()
+    for spec in ALL_SPECS:
+        load_sheet(warehouse, spec, delivered_sheet(rows, spec))
+
+
 def session_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The database of a folder of raw sheet tables, see folder_warehouse."""
     return folder_warehouse(spark, data_dir, [spec.raw_name for spec in ALL_SPECS])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ephyslake.functions.distributions import chi_square_tail, student_tails, tail
 from ephyslake.functions.stats import mean_double, moments, variance_double
 from ephyslake.operators.summary import NEURON_KEY, null_safe_join, value_ranks
 from ephyslake.plans.load_sql import stored_ctes
@@ -98,38 +99,76 @@ def outlier_neurons(intrinsic: DataFrame, limit: float = 3.0) -> DataFrame:
     )
 
 
-def layer_difference_test(intrinsic: DataFrame) -> DataFrame:
-    """Welch t statistic and degrees of freedom, deep against superficial, per intrinsic measure."""
-    long = intrinsic.filter(F.col("layer").isin("deep", "superficial")).unpivot(
-        ["layer"], list(INTRINSIC_MEASURES), "measure", "value"
-    )
-    aggs = []
-    for g, p in (("deep", "d"), ("superficial", "s")):
-        aggs.extend(moments(F.when(F.col("layer") == g, F.col("value")), p))
-    stats = long.groupBy("measure").agg(*aggs).select(
+def _welch(groups: DataFrame, first, second, names: tuple[str, str]) -> DataFrame:
+    """Counts and means of two groups for each intrinsic measure, with Welch's t and its degrees of freedom.
+
+    ``groups`` has the column group and the measures; the names end the columns of the two groups.
+    """
+    long = groups.filter(F.col("group").isin(first, second)).unpivot(["group"], list(INTRINSIC_MEASURES), "measure", "value")
+    a, b = names
+    stats = long.groupBy("measure").agg(*moments(F.when(F.col("group") == first, F.col("value")), "a"), *moments(F.when(F.col("group") == second, F.col("value")), "b")).select(
         "measure",
-        F.col("d_n").cast("bigint").alias("n_deep"),
-        F.col("s_n").cast("bigint").alias("n_superficial"),
-        mean_double("d").alias("mean_deep"),
-        mean_double("s").alias("mean_superficial"),
-        (variance_double("d") / F.col("d_n")).alias("vd"),
-        (variance_double("s") / F.col("s_n")).alias("vs"),
+        F.col("a_n").cast("bigint").alias(f"n_{a}"),
+        F.col("b_n").cast("bigint").alias(f"n_{b}"),
+        mean_double("a").alias(f"mean_{a}"),
+        mean_double("b").alias(f"mean_{b}"),
+        (variance_double("a") / F.col("a_n")).alias("va"),
+        (variance_double("b") / F.col("b_n")).alias("vb"),
     )
-    se2 = F.col("vd") + F.col("vs")
-    ok = F.col("vd").isNotNull() & F.col("vs").isNotNull() & (se2 > 0)
-    return stats.select(
-        "measure",
-        "n_deep",
-        "n_superficial",
-        "mean_deep",
-        "mean_superficial",
-        F.when(ok, (F.col("mean_deep") - F.col("mean_superficial")) / F.sqrt(se2)).alias("t"),
-        F.when(
-            ok,
-            se2 * se2
-            / (F.col("vd") * F.col("vd") / (F.col("n_deep") - 1) + F.col("vs") * F.col("vs") / (F.col("n_superficial") - 1)),
-        ).alias("df"),
+    se2 = F.col("va") + F.col("vb")
+    ok = F.col("va").isNotNull() & F.col("vb").isNotNull() & (se2 > 0)
+    degrees = se2 * se2 / (F.col("va") * F.col("va") / (F.col(f"n_{a}") - 1) + F.col("vb") * F.col("vb") / (F.col(f"n_{b}") - 1))
+    return stats.withColumns({"t": F.when(ok, (F.col(f"mean_{a}") - F.col(f"mean_{b}")) / F.sqrt(se2)), "df": F.when(ok, degrees)}).drop("va", "vb")
+
+
+def layer_difference_test(intrinsic: DataFrame) -> DataFrame:
+    """Welch t statistic and degrees of freedom, deep against superficial, per intrinsic measure."""
+    return _welch(intrinsic.withColumn("group", F.col("layer")), "deep", "superficial", ("deep", "superficial"))
+
+
+def _each(spark: SparkSession, measures: tuple[str, ...], found: DataFrame, counts: list[str]) -> DataFrame:
+    """One row for each measure, also for those that nothing was found for; their counts are 0."""
+    named = spark.range(1).select(F.explode(F.array(*map(F.lit, measures))).alias("measure"))
+    return named.join(found, "measure", "left").fillna(0, counts)
+
+
+def sublayer_intrinsic_test(histology: DataFrame, intrinsic: DataFrame) -> DataFrame:
+    """Welch's t test of every intrinsic measure between neurons placed in sublayers 2 and 3, with its two-sided p-value."""
+    placed = histology.select(*NEURON_KEY, F.col("superficial_layer").cast("int").alias("group"))
+    tested = _welch(placed.join(intrinsic, list(NEURON_KEY)), 2, 3, ("2", "3"))
+    rows = _each(intrinsic.sparkSession, INTRINSIC_MEASURES, tested, ["n_2", "n_3"])
+    return rows.withColumn("p_value", tail(intrinsic.sparkSession, student_tails, "t", "df"))
+
+
+RESPONSES = ("reversal_potential_at_peaktime_mv", "psps_coupled_to_standard_amplitude_mv")
+
+
+def modulation_difference_test(responses: DataFrame) -> DataFrame:
+    """Kruskal-Wallis test of both response measures between the firing categories.
+
+    Neurons are first counted per value and category. Ranks are given to the distinct values, which a
+    measure with three decimals has two million of at most, however many neurons there are. Rank sums are
+    doubled, and so whole numbers.
+    """
+    wide = "decimal(38,0)"
+    long = responses.unpivot(["firing_modulation"], list(RESPONSES), "measure", "value").filter("value IS NOT NULL")
+    counted = long.groupBy("measure", "value", "firing_modulation").agg(F.count(F.lit(1)).alias("n"))
+    ties = counted.groupBy("measure", "value").agg(F.sum("n").alias("ties"))
+    up_to = F.sum("ties").over(Window.partitionBy("measure").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.join(ties.withColumn("twice_rank", 2 * up_to - F.col("ties") + 1), ["measure", "value"])
+    sums = ranked.groupBy("measure", "firing_modulation").agg(F.sum("n").alias("n"), F.sum((F.col("n") * F.col("twice_rank")).cast(wide)).cast(wide).alias("twice_sum"))
+    tied = ties.groupBy("measure").agg(F.sum("ties").alias("neurons"), F.sum((F.col("ties").cast("decimal(12,0)") * F.col("ties") * F.col("ties") - F.col("ties")).cast(wide)).cast(wide).alias("tied"))
+    apart = (F.col("twice_sum") - (F.col("n") * (F.col("neurons") + 1)).cast(wide)).cast("double")
+    spread = sums.join(tied, "measure").groupBy("measure").agg(
+        F.first("neurons").alias("neurons"), F.count(F.lit(1)).cast("int").alias("categories"), F.first("tied").alias("tied"), F.sum(apart * apart / F.col("n")).alias("spread")
     )
+    size = F.col("neurons").cast("decimal(12,0)")
+    untied = (size * size * size - size).cast(wide) - F.col("tied")
+    # With the correction for ties: 3 spread / (N (N + 1)) / (1 - tied / (N^3 - N)).
+    h = F.when((F.col("categories") >= 2) & (untied > 0), 3 * F.col("spread") * (F.col("neurons") - 1) / untied.cast("double"))
+    spark = responses.sparkSession
+    rows = _each(spark, RESPONSES, spread.select("measure", "neurons", "categories", h.alias("h"), (F.col("categories") - 1).alias("df")), ["neurons", "categories"])
+    return rows.withColumn("p_value", tail(spark, chi_square_tail, "h", "df")).drop("df")
 
 
 def correlation(x: str, y: str) -> Column:

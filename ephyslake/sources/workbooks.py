@@ -13,11 +13,14 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ephyslake.session import ship_package
 from ephyslake.sources.xlsx import MAX_ROWS
+from ephyslake.specs import Column, TableSpec
+
 
 def _plain(v):
     """A cell value as a plain Python value; missing values (None, NaN, NaT) become None."""
@@ -33,7 +36,40 @@ def _plain(v):
     return v
 
 
-CELLS_SCHEMA = "file string, sheet string, row_number int, cells array<string>"
+#: Texts that stand for a blank cell.
+BLANK_TEXTS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+    "n/a", "nan", "null",
+)
+
+
+def sheet_rows(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
+    """One row per row of the named sheets of every workbook: file, received_at, sheet, row_number (1 = header), cells.
+
+    ``files`` has file, received_at and content (bytes). Each workbook is opened once, whatever number of
+    sheets it is read for; sheets that it lacks give no rows. Without names, the first sheet is read.
+    """
+    ship_package(files.sparkSession)
+
+    def parse(batches):
+        from ephyslake.sources.xlsx import read_sheets
+
+        for pdf in batches:
+            for file, received_at, content in zip(pdf["file"], pdf["received_at"], pdf["content"]):
+                for sheet, rows in read_sheets(bytes(content), sheets).items():
+                    yield pd.DataFrame({
+                        "file": file, "received_at": received_at, "sheet": sheet,
+                        "row_number": [number for number, _ in rows], "cells": [cells for _, cells in rows],
+                    })
+
+    schema = "file string, received_at timestamp, sheet string, row_number int, cells array<string>"
+    return files.select("file", "received_at", "content").mapInPandas(parse, schema)
+
+
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Every workbook below a folder, as sheet_rows takes them; a file counts as received when it was last changed."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.col("path").alias("file"), F.col("modificationTime").alias("received_at"), "content")
 
 
 def read_workbook_sheets(spark: SparkSession, folder: str, sheet: str | None = None, pattern: str = "*.xlsx") -> DataFrame:
@@ -41,25 +77,24 @@ def read_workbook_sheets(spark: SparkSession, folder: str, sheet: str | None = N
 
     A workbook lacking the sheet contributes no rows.
     """
-    ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    rows = sheet_rows(workbook_files(spark, folder, pattern), None if sheet is None else [sheet])
+    return rows.select("file", "sheet", "row_number", "cells")
 
-    def parse(batches):
-        from ephyslake.sources.xlsx import read_sheet
 
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    rows = read_sheet(bytes(content), sheet)
-                except KeyError:
-                    continue
-                for i, cells in enumerate(rows, start=1):
-                    out.append((path, sheet, i, cells))
-            if out:
-                yield pd.DataFrame(out, columns=["file", "sheet", "row_number", "cells"])
-
-    return files.select("path", "content").mapInPandas(parse, CELLS_SCHEMA)
+def delivered_sheet(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of one sheet kind as its raw table has them: the file as workbook, and cells bound by position.
+
+    Numbers stay texts, so that a load can tell a blank cell from one that holds no number.
+    """
+    of_kind = rows.filter((F.col("sheet") == spec.sheet) & (F.col("row_number") > 1))
+
+    def cell(i: int, column: Column) -> SparkColumn:
+        text = F.get(F.col("cells"), i)
+        filled = F.when(~text.isin(*BLANK_TEXTS), text)
+        types = {"date": "timestamp_ntz", "boolean": "boolean"}
+        return (filled.try_cast(types[column.kind]) if column.kind in types else filled).alias(column.name)
+
+    return of_kind.select(F.col("file").alias("workbook"), F.col("row_number").alias("sheet_row"), "received_at", *(cell(i, column) for i, column in enumerate(spec.columns)))
 
 
 def bind_sheet(cells: DataFrame, names: list[str]) -> DataFrame:

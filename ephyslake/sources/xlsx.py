@@ -67,10 +67,14 @@ def _serial_to_iso(value: float, date1904: bool) -> str:
     return stamp.isoformat(sep=" ")
 
 
-def read_sheet(data: bytes, sheet: str | None = None) -> list[list[str | None]]:
-    """Rows of cell texts of the named sheet (the first sheet if None), padded to the header width.
+def _target(part: str) -> str:
+    return part.lstrip("/") if part.startswith("/") else "xl/" + part
+
+
+def read_sheets(data: bytes, names: list[str] | None = None) -> dict[str, list[tuple[int, list[str | None]]]]:
+    """The named sheets of a workbook (its first one if None) that it has, each as rows of (row number, cell texts).
 
-    Raises KeyError when the sheet is missing.
+    Rows are padded to the width of their sheet. Rows and cells that the file leaves out are blank, and so are error cells.
     """
     z = zipfile.ZipFile(io.BytesIO(data))
     wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -78,50 +82,52 @@ def read_sheet(data: bytes, sheet: str | None = None) -> list[list[str | None]]:
     date1904 = pr is not None and pr.get("date1904") in ("1", "true")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("pr:Relationship", NS)}
-    chosen = None
-    for s in wb.iterfind("m:sheets/m:sheet", NS):
-        if sheet is None or s.get("name") == sheet:
-            chosen = targets[s.get(f"{{{NS['r']}}}id")]
-            break
-    if chosen is None:
-        raise KeyError(f"sheet {sheet!r} not found")
-    path = chosen.lstrip("/") if chosen.startswith("/") else "xl/" + chosen
+    sheets = {s.get("name"): targets[s.get(f"{{{NS['r']}}}id")] for s in wb.iterfind("m:sheets/m:sheet", NS)}
     shared = []
     if "xl/sharedStrings.xml" in z.namelist():
         for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", NS):
             shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
     date_styles = _date_styles(z)
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in ET.fromstring(z.read(path)).iterfind("m:sheetData/m:row", NS):
-        r_index = int(row.get("r")) if row.get("r") else (max(rows) + 1 if rows else 1)
-        cells: dict[int, str | None] = {}
-        next_col = 0
-        for c in row.iterfind("m:c", NS):
-            ref = c.get("r")
-            col = column_index(_CELL_REF.match(ref).group(1)) if ref else next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            text = v.text if v is not None else None
-            if kind == "s" and text is not None:
-                value = shared[int(text)]
-            elif kind == "inlineStr":
-                is_ = c.find("m:is", NS)
-                value = "".join(t.text or "" for t in is_.iter(f"{{{NS['m']}}}t")) if is_ is not None else None
-            elif kind == "b" and text is not None:
-                value = "true" if text == "1" else "false"
-            elif kind in ("str", "e"):
-                value = text
-            elif text is not None and int(c.get("s", "0")) in date_styles:
-                value = _serial_to_iso(float(text), date1904)
-            else:
-                value = text
-            cells[col] = value
-        rows[r_index] = cells
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows[r].get(i) for i in range(width)] for r in sorted(rows)]
+
+    def value(c) -> str | None:
+        kind = c.get("t", "n")
+        v = c.find("m:v", NS)
+        text = v.text if v is not None else None
+        if kind == "inlineStr":
+            is_ = c.find("m:is", NS)
+            return "".join(t.text or "" for t in is_.iter(f"{{{NS['m']}}}t")) if is_ is not None else None
+        if text is None or kind == "e":
+            return None
+        if kind == "s":
+            return shared[int(text)]
+        if kind == "b":
+            return "true" if text == "1" else "false"
+        if kind == "n" and int(c.get("s", "0")) in date_styles:
+            return _serial_to_iso(float(text), date1904)
+        return text
+
+    def rows(path: str) -> list[tuple[int, list[str | None]]]:
+        found: list[tuple[int, dict[int, str | None]]] = []
+        for row in ET.fromstring(z.read(path)).iterfind("m:sheetData/m:row", NS):
+            number = int(row.get("r")) if row.get("r") else (found[-1][0] + 1 if found else 1)
+            cells: dict[int, str | None] = {}
+            for c in row.iterfind("m:c", NS):
+                ref = c.get("r")
+                cells[column_index(_CELL_REF.match(ref).group(1)) if ref else max(cells, default=-1) + 1] = value(c)
+            found.append((number, cells))
+        width = max((max(cells) + 1 for _, cells in found if cells), default=0)
+        return [(number, [cells.get(i) for i in range(width)]) for number, cells in found]
+
+    chosen = list(sheets)[:1] if names is None else [name for name in names if name in sheets]
+    return {name: rows(_target(sheets[name])) for name in chosen}
+
+
+def read_sheet(data: bytes, sheet: str | None = None) -> list[list[str | None]]:
+    """Rows of cell texts of one sheet (the first if None). Raises KeyError when the sheet is missing."""
+    sheets = read_sheets(data, None if sheet is None else [sheet])
+    if not sheets:
+        raise KeyError(f"sheet {sheet!r} not found")
+    return [cells for _, cells in next(iter(sheets.values()))]
 
 
 _CONTENT_TYPES = """<?xml version="1.0" encoding="UTF-8" standalone="yes"?>
