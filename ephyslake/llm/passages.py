@@ -6,7 +6,7 @@ Only the words around seeds that several documents share are looked at further:
 
 * Every window of a passage's length there gets a hash of all its words. The first document with that
   hash has the same words, whatever other documents hold of them.
-* For near passages, every run of five words gets several hashes. The least hashes over a window name
+* Windows without such a partner may be part of a near passage. There, every run of five words gets several hashes. The least hashes over a window name
   it, and neighbouring windows with the same names form one compact window, whose names are its
   signature. Documents that meet in a signature are compared with the first of them, word by word,
   where their signatures agree.
@@ -15,7 +15,7 @@ Only the words around seeds that several documents share are looked at further:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -99,6 +99,14 @@ def merged(ranges: np.ndarray) -> np.ndarray:
     return np.stack([ranges[new, 0], ends[np.append(new[1:], True)]], axis=1)
 
 
+def outside(ranges: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """The parts of some ranges (start, end) that no taken range covers; both without overlaps and in order."""
+    cuts = np.unique(np.concatenate([ranges.ravel(), taken.ravel()]))
+    inside = lambda of: np.searchsorted(of[:, 0], cuts[:-1], "right") > np.searchsorted(of[:, 1], cuts[:-1], "right")
+    left = np.stack([cuts[:-1], cuts[1:]], axis=1)[inside(ranges) & ~inside(taken)]
+    return merged(left) if len(left) else left
+
+
 def excerpt(words: np.ndarray, ranges: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
     """Words of some ranges and their places in the text.
 
@@ -153,7 +161,8 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     document as first_doc, first_start and first_end. Words are lower-cased from A to Z. Equal
     passages are always found; near ones, with ``percent`` of their five-word runs in common, are missed
     only if no pair of hashes leads to the right document, which is rare. Texts that are null or shorter than ``length`` words have
-    no passages. Keys are whole numbers; rows with a null key are left out.
+    no passages. Keys are whole numbers and should be distinct: rows that share one get their passages together.
+    Rows with a null key are left out.
     """
     ship_package(docs.sparkSession)
     docs = docs.filter(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -165,26 +174,37 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
             found = seeds(*word_hashes(batch["text"]), stretch)
             yield found.assign(doc=batch["doc"].to_numpy()[found["text"]])[["name", "doc", "start", "end"]]
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def named(batch: pd.DataFrame, name: Callable, parts: Callable) -> pd.DataFrame:
+        """Named windows in the parts (start, end) of each text of a batch; parts too short for a window have none."""
+        words, begins = word_hashes(batch["text"])
+        found = [np.zeros((0, 3), "i8")]
+        for i, row in enumerate(batch.itertuples(index=False)):
+            # Starts of the shared stretches. An equal passage consists of them alone; a near one has one at least.
+            size = begins[i + 1] - begins[i]
+            starts = merged(np.array([(r["start"], r["end"] - stretch + 1) for r in row.ranges]))
+            of = parts(starts, row, size).clip(0, size)
+            of = of[of[:, 1] - of[:, 0] >= length]
+            found.append(np.column_stack([np.full(len(of), i), of]))
+        text, start, end = np.concatenate(found).T
+        of = np.concatenate([words[:0], *(words[begins[i] + a : begins[i] + b] for i, a, b in zip(text, start, end, strict=True))])
+        windows = name(of, np.append(0, np.cumsum(end - start)))
+        part = windows["text"].to_numpy()
+        return pd.DataFrame({"name": windows["name"], "doc": batch["doc"].to_numpy()[text[part]], "start": windows["start"] + start[part], "end": windows["end"] + start[part]})
+
+    def name_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
-            words, begins = word_hashes(batch["text"])
-            equal, near = [], []
-            for i, ranges in enumerate(batch["ranges"]):
-                # Starts of the shared stretches. An equal passage consists of them alone; a near one has one at least.
-                starts = merged(np.array([(r["start"], r["end"] - stretch + 1) for r in ranges]))
-                equal += [(i, start, end + stretch - 1) for start, end in starts if end + stretch - 1 - start >= length]
-                around = (starts + [stretch - length, length - 1]).clip(0, begins[i + 1] - begins[i])
-                near += [(i, start, end) for start, end in merged(around)]
-            for whole_windows, parts in ((True, equal), (False, near)):
-                text, start, end = np.array(parts, "i8").reshape(-1, 3).T
-                of = np.concatenate([words[:0], *(words[begins[i] + a : begins[i] + b] for i, a, b in parts)])
-                bounds = np.append(0, np.cumsum(end - start))
-                found = compact_windows(runs_of(of, length), bounds, length) if whole_windows else window_signatures(of, bounds, length)
-                part = found["text"].to_numpy()
-                yield pd.DataFrame({
-                    "name": found["name"], "equal": whole_windows, "doc": batch["doc"].to_numpy()[text[part]],
-                    "start": found["start"] + start[part], "end": found["end"] + start[part],
-                })
+            yield named(
+                batch, lambda of, bounds: compact_windows(runs_of(of, length), bounds, length), lambda starts, row, size: starts + [0, stretch - 1]
+            ).drop(columns="end")
+
+    def name_near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def parts(starts: np.ndarray, row, size: int) -> np.ndarray:
+            windows = merged((starts + [stretch - length, 0]).clip(0, max(0, size - length + 1)))
+            known = [(r["start_word"], r["end_word"] - length + 1) for r in row.known] if row.known is not None else []
+            return outside(windows, merged(np.array(known)) if known else np.zeros((0, 2), "i8")) + [0, length - 1]
+
+        for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
+            yield named(batch, lambda of, bounds: window_signatures(of, bounds, length), parts)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (whole[part] for whole in batches for part in portions(whole["text"])):
@@ -212,10 +232,14 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     sown = docs.mapInPandas(sow, "name long, doc long, start int, end int")
     shared = stored(sown.withColumn("least", F.min("doc").over(same)).withColumn("most", F.max("doc").over(same)).filter("least != most").select("doc", "start", "end"))
     regions = shared.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    signed = likely_needed(docs, "doc", shared).join(regions, "doc").select("doc", "text", "ranges").mapInPandas(sign, "name long, equal boolean, doc long, start int, end int")
-    first = F.min(F.struct("doc", "start", "end")).over(Window.partitionBy("equal", "name"))
-    agreed = stored(signed.withColumn("first", first).filter("first.doc != doc").drop("name"))
-    met = agreed.filter("NOT equal")
+    needed = likely_needed(docs, "doc", shared).join(regions, "doc")
+    first = lambda *place: F.min(F.struct("doc", *place)).over(same)
+    windows = needed.select("doc", "text", "ranges").mapInPandas(name_equal, "name long, doc long, start int")
+    equal = stored(equal_passages(windows.withColumn("first", first("start")).filter("first.doc != doc").drop("name"), length))
+    # Near names are only needed for windows that equal none of an earlier document.
+    known = equal.groupBy("doc").agg(F.collect_set(F.struct("start_word", "end_word")).alias("known"))
+    signed = needed.join(known, "doc", "left").select("doc", "text", "ranges", "known").mapInPandas(name_near, "name long, doc long, start int, end int")
+    met = stored(signed.withColumn("first", first("start", "end")).filter("first.doc != doc").drop("name"))
     # Both documents of a pair are asked for the words around their common signatures, with a passage's length on both sides.
     # Of the first one, which thousands may repeat, each set of ranges is cut once, for all that have it in common.
     ranges = lambda start, end: F.array_sort(F.collect_set(F.struct(F.col(start).alias("start"), F.col(end).alias("end"))))
@@ -234,18 +258,17 @@ def repeated_passages(docs: DataFrame, length: int = 50, percent: int = 80, key:
     )
     # An equal passage can also be part of a near one of the same two documents.
     wider = Window.partitionBy("doc", "first_doc").orderBy("start_word", F.desc("end_word")).rowsBetween(Window.unboundedPreceding, -1)
-    both = near.unionByName(equal_passages(agreed.filter("equal"))).withColumn("reached", F.max("end_word").over(wider))
+    both = near.unionByName(equal).withColumn("reached", F.max("end_word").over(wider))
     return both.filter("reached IS NULL OR end_word > reached").drop("reached").withColumnRenamed("doc", key)
 
 
-def equal_passages(windows: DataFrame) -> DataFrame:
+def equal_passages(windows: DataFrame, length: int) -> DataFrame:
     """Neighbouring windows that equal neighbouring windows of the same first document, as one passage."""
-    windows = windows.select("doc", F.col("start").cast("long").alias("start"), "end", F.col("first.doc").alias("first_doc"), (F.col("first.start") - F.col("start")).alias("shift"), F.col("first.end").alias("reach"))
+    windows = windows.select("doc", F.col("start").cast("long").alias("start"), F.col("first.doc").alias("first_doc"), (F.col("first.start") - F.col("start")).alias("shift"))
     number = F.row_number().over(Window.partitionBy("doc", "first_doc", "shift").orderBy("start"))
     passages = windows.withColumn("passage", F.col("start") - number).groupBy("doc", "first_doc", "shift", "passage")
-    return passages.agg(F.min("start").alias("start_word"), F.max("end").cast("long").alias("end_word"), F.max("reach").cast("long").alias("reach")).select(
-        "doc", "start_word", "end_word", "first_doc", (F.col("start_word") + F.col("shift")).alias("first_start"), F.least(F.col("end_word") + F.col("shift"), "reach").alias("first_end")
-    )
+    ranges = passages.agg(F.min("start").alias("start_word"), (F.max("start") + length).alias("end_word"))
+    return ranges.select("doc", "start_word", "end_word", "first_doc", *((F.col(f"{side}_word") + F.col("shift")).alias(f"first_{side}") for side in ("start", "end")))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -268,11 +291,11 @@ def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id",
 
 
 def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
-    """The text without the words of the ranges and the blanks after them."""
+    """The text without the words of the ranges, as far as it reaches, and the blanks after them."""
     data = text.encode()
     edges = np.append(word_edges(np.frombuffer(data, "u1"))[::2], len(data))
     kept, at = [], 0
-    for start, end in sorted(ranges):
+    for start, end in sorted((min(start, len(edges) - 1), min(end, len(edges) - 1)) for start, end in ranges):
         if edges[start] > at:
             kept.append(data[at : edges[start]])
         at = max(at, int(edges[end]))

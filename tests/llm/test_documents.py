@@ -153,3 +153,17 @@ def test_nearly_equal_passage_is_one_passage():
     second[20:150] = first[10:140]
     second[80] = 7777
     assert passages.common_passages(first, second, 50, 80)[0] == (20, 150, 10, 140)
+
+
+def test_rows_that_share_a_key_keep_passages_within_their_texts(spark):
+    rows = [(1, story(0, 400)), (2, story(5000, 300) + " " + story(0, 90)), (2, "short"), (2, story(0, 60)), (None, story(0, 90))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passages.repeated_passages(docs)
+    assert {(row["doc_id"], row["first_doc"]) for row in found.collect()} == {(2, 1)}
+    assert passages.without_passages(docs, found).count() > 0
+
+
+def test_ranges_outside_others():
+    ranges, taken = np.array([(0, 10), (20, 30), (40, 41)]), np.array([(3, 5), (8, 22), (29, 35)])
+    assert passages.outside(ranges, taken).tolist() == [[0, 3], [5, 8], [22, 29], [40, 41]]
+    assert passages.outside(ranges, taken[:0]).tolist() == ranges.tolist() and len(passages.outside(taken, ranges + [-9, 9])) == 0
