@@ -64,8 +64,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passages of 50 words and more that repeat, exactly or nearly, a passage of an earlier document."""
-    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+    """Stretches of 50 words and more that repeat, exactly or nearly, passages of earlier documents."""
+    return passages.repeated_ranges(passages.repeated_passages(read_table(spark, data_dir, "documents")))
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,6 +271,22 @@ def equal_passages(windows: DataFrame, length: int) -> DataFrame:
     return ranges.select("doc", "start_word", "end_word", "first_doc", *((F.col(f"{side}_word") + F.col("shift")).alias(f"first_{side}") for side in ("start", "end")))
 
 
+def repeated_ranges(passages: DataFrame, key: str = "doc_id") -> DataFrame:
+    """One row for each stretch of a document that overlapping passages cover, whatever number of documents they repeat.
+
+    The place in the first document is that of the longest passage; first_docs lists all documents that a
+    passage of the stretch comes from.
+    """
+    order = Window.partitionBy(key).orderBy("start_word", "end_word", "first_doc", "first_start")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = passages.withColumn("begins", F.coalesce(F.col("start_word") >= reached, F.lit(True)).cast("int"))
+    longest = F.max_by(F.struct("first_doc", "first_start", "first_end"), F.struct(F.col("end_word") - F.col("start_word"), -F.col("first_doc"), -F.col("first_start")))
+    stretches = begun.withColumn("stretch", F.sum("begins").over(order)).groupBy(key, "stretch").agg(
+        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), longest.alias("first"), F.array_sort(F.collect_set("first_doc")).alias("first_docs")
+    )
+    return stretches.select(key, "start_word", "end_word", "first.*", "first_docs")
+
+
 def without_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without the given word ranges (key, start_word, end_word) of their texts.
 

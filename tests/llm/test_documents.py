@@ -167,3 +167,11 @@ def test_ranges_outside_others():
     ranges, taken = np.array([(0, 10), (20, 30), (40, 41)]), np.array([(3, 5), (8, 22), (29, 35)])
     assert passages.outside(ranges, taken).tolist() == [[0, 3], [5, 8], [22, 29], [40, 41]]
     assert passages.outside(ranges, taken[:0]).tolist() == ranges.tolist() and len(passages.outside(taken, ranges + [-9, 9])) == 0
+
+
+def test_overlapping_passages_make_one_stretch(spark):
+    rows = [(9, 0, 60, 1, 5, 65), (9, 20, 100, 3, 0, 80), (9, 30, 90, 2, 0, 60), (9, 100, 150, 1, 65, 115), (8, 0, 50, 1, 0, 50)]
+    found = spark.createDataFrame(rows, "doc_id long, start_word long, end_word long, first_doc long, first_start long, first_end long")
+    assert sorted(map(tuple, passages.repeated_ranges(found).collect())) == [
+        (8, 0, 50, 1, 0, 50, [1]), (9, 0, 100, 3, 0, 80, [1, 2, 3]), (9, 100, 150, 1, 65, 115, [1])
+    ]
