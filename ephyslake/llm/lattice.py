@@ -1,20 +1,24 @@
 """Segmentation of many words at once into the pieces of a SentencePiece vocabulary.
 
 Words of equal length advance together: at each position, the hashes of all substrings that start
-there probe the sorted keys of the pieces, and one array operation updates every word.
+there probe the sorted keys of the pieces, and one array operation updates every word. Words of
+more than LONG characters hardly ever share a length; each of them is handled alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
+from ephyslake.llm import long_words
 from ephyslake.llm.shingles import mix
 
 BLANK = "▁"
+#: Characters of the longest words that advance together.
+LONG = 100
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,6 +105,25 @@ class Vocabulary:
                 more = self.openings[keys >> np.uint64(44)]
                 words, hashes = words[more], hashes[more]
 
+    def places(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and rows of all pieces in one word, by rising start and then end."""
+        found = []
+        at, hashes = np.arange(len(codes)), np.zeros(len(codes), "u8")
+        for size in range(1, self.longest + 1):
+            inside = at + size <= len(codes)
+            at, hashes = at[inside], hashes[inside]
+            hashes = hashes * _BASE + codes[at + size - 1] + np.uint64(1)
+            keys = mix(hashes)
+            likely = np.flatnonzero(self.starts[keys >> np.uint64(44)])
+            rows = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+            same = self.keys[rows] == keys[likely]
+            found.append((at[likely[same]], at[likely[same]] + size, rows[same]))
+            more = self.openings[keys >> np.uint64(44)]
+            at, hashes = at[more], hashes[more]
+        starts, ends, rows = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((ends, starts))
+        return starts[order], ends[order], rows[order]
+
 
 def by_length(words: list[str], most: int = 2_000_000) -> Iterator[np.ndarray]:
     """Positions of non-empty words of equal length, with at most so many characters together."""
@@ -124,6 +147,9 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, n
     for rows in by_length(words):
         codes = code_points([words[i] for i in rows]).astype("u8")
         count, length = codes.shape
+        if length > LONG:
+            lines += _long_lines(rows, codes, vocabulary, lambda *found: long_words.best_path(*found, unknown))
+            continue
         best = np.full((length + 1, count), -np.inf)
         best[0] = 0
         start_of = np.zeros((length + 1, count), "i4")
@@ -153,18 +179,29 @@ def best_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray, n
 _NONE = -(1 << 40)
 
 
+def _long_lines(rows: np.ndarray, codes: np.ndarray, vocabulary: Vocabulary, choose: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every long word, its number and a table of one row with its ids, as _joined takes them."""
+    for number, word in zip(rows, codes, strict=True):
+        starts, ends, found = vocabulary.places(word)
+        begins, chosen = map(np.array, choose(starts, ends, vocabulary.scores[found], len(word)))
+        ids = np.append(vocabulary.ids[found], _NONE)[chosen]
+        yield np.array([number]), np.where(chosen >= 0, ids, -1 - word[begins].astype("i8"))[None]
+
+
 def _spelled(values: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The values with those below 0 (-1 - code of a character) replaced by the pieces of their bytes, and how many each gave."""
     sizes = np.ones(len(values), "i8")
     unknown = np.flatnonzero(values < 0)
+    if not len(unknown):
+        return values, sizes
     codes, places = np.unique(-1 - values[unknown], return_inverse=True)
     spellings = [vocabulary.byte_ids[list(chr(code).encode("utf-8", "replace"))] for code in codes]
-    sizes[unknown] = np.array([len(spelling) for spelling in spellings], "i8")[places] if len(codes) else 1
+    lengths = np.array([len(spelling) for spelling in spellings])
+    own = sizes[unknown] = lengths[places]
     out = np.repeat(values, sizes)
+    step = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
     starts = (np.cumsum(sizes) - sizes)[unknown]
-    for number, spelling in enumerate(spellings):
-        for k, piece in enumerate(spelling):
-            out[starts[places == number] + k] = piece
+    out[np.repeat(starts, own) + step] = np.concatenate(spellings)[np.repeat((np.cumsum(lengths) - lengths)[places], own) + step]
     return out, sizes
 
 
@@ -191,6 +228,9 @@ def merged_pieces(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     for rows in by_length(words, 200_000):
         codes = code_points([words[i] for i in rows]).astype("u8")
         count, length = codes.shape
+        if length > LONG:
+            lines += _long_lines(rows, codes, vocabulary, long_words.merge)
+            continue
         reach = min(length, vocabulary.longest)
         found = np.full((count, length + 1, reach + 1), -1, "i4")
         for start, end, who, row in vocabulary.steps(codes):
@@ -237,16 +277,27 @@ def log_likelihoods(words: list[str], vocabulary: Vocabulary, log_weights: np.nd
     """
     weights = log_weights[vocabulary.ids]
     totals = np.zeros(len(words))
+
+    def spelled(codes: np.ndarray) -> np.ndarray:
+        """Log probability of writing characters as their bytes."""
+        known, places = np.unique(codes, return_inverse=True)
+        return np.array([log_weights[vocabulary.byte_ids[list(chr(int(c)).encode("utf-8", "replace"))]].sum() for c in known])[places]
+
     for rows in by_length(words):
         codes = code_points([words[i] for i in rows]).astype("u8")
+        if codes.shape[1] > LONG:
+            for number, word in zip(rows, codes, strict=True):
+                starts, ends, found = vocabulary.places(word)
+                alone = np.ones(len(word), bool)
+                alone[starts[ends == starts + 1]] = False
+                totals[number] = long_words.log_total(starts, ends, weights[found], np.where(alone, spelled(word), -np.inf))
+            continue
         forward = np.full((codes.shape[1] + 1, len(rows)), -np.inf)
         forward[0] = 0
         for start, end, who, row in vocabulary.steps(codes):
             forward[end][who] = np.logaddexp(forward[end][who], forward[start][who] + weights[row])
             if end == start + 1 and len(who) < len(rows):
                 others = np.setdiff1d(np.arange(len(rows)), who, assume_unique=True)
-                known, places = np.unique(codes[others, start], return_inverse=True)
-                spelled = np.array([log_weights[vocabulary.byte_ids[list(chr(int(c)).encode("utf-8", "replace"))]].sum() for c in known])
-                forward[end][others] = np.logaddexp(forward[end][others], forward[start][others] + spelled[places])
+                forward[end][others] = np.logaddexp(forward[end][others], forward[start][others] + spelled(codes[others, start]))
         totals[rows] = forward[-1]
     return totals

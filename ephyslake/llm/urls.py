@@ -123,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], blocked: Iterable[str] =
     """Adds host, path, rule and verdict (allow or block) to every row.
 
     ``rules`` maps a host with the start of a path to its verdict; of those that fit an address, the
-    longest decides. Where none fits, an address on a blocked host or its subdomains is blocked and
+    longest decides, of equally long ones that with the longer host. Where none fits, an address on a blocked host or its subdomains is blocked and
     any other, also a null or malformed one, is allowed, with a null rule. Columns named host, path,
     rule or verdict are replaced.
     """

@@ -1,5 +1,6 @@
 """Quality rules, shards, similar documents and repeated passages against plain versions."""
 
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from texts import LOWER, ODD_TEXTS, WORD, by_id, documents, story
 
-from ephyslake.llm import passages, quality, sharding, similar
+from ephyslake.llm import jobs, passages, quality, sharding, similar
 from ephyslake.llm.components import connected
 
 
@@ -28,6 +29,22 @@ def test_quality_measurements(spark):
     assert quality.rule_ledger(documents(spark, [])).count() == 0
 
 
+def test_verdicts_follow_the_measurements(spark, scratch):
+    """At each limit of the current policy and just beyond it."""
+    plain = [f"word{i}" for i in range(100)]
+    repeats = " ".join([*plain[:15], *plain[:5], *plain[20:50]]), " ".join([*plain[:15], *plain[:5], *plain[20:49]])
+    symbols = " ".join([*plain[:90], *["#"] * 10]), " ".join([*plain[:89], *["#|"], *["%"] * 9, "x"])
+    texts = [None, " ".join(plain[:9]), " ".join(plain[:10]), *repeats, *symbols]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(jobs.quality_verdicts(spark, scratch))
+    for i, text in enumerate(texts):
+        words, _, signs, _, repeated = measured(text)
+        failed = words < 10 or 5 * repeated > words
+        kept = not failed and 10 * signs <= words
+        assert (found[i + 1]["base_failed"], found[i + 1]["kept"]) == (failed, kept), text
+    assert [found[i + 1]["kept"] for i in range(len(texts))] == [False, False, True, True, False, True, False]
+
+
 def test_policies_and_ablation(spark):
     ledger = spark.createDataFrame([(0,), (1,), (1,), (3,), (4,)], "failure_bits long")
     assert ledger.filter(quality.passes("base")).count() == 2
@@ -41,12 +58,19 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     shards = defaultdict(list)
     for row in rows:
         shards[row["shard"]].append(row)
-        assert row["size"] == len((texts[row["doc_id"] - 1] or "").encode()) + 16
+        text = (texts[row["doc_id"] - 1] or "").encode()
+        assert (row["size"], row["text_crc32"]) == (len(text) + 16, zlib.crc32(text))
     assert sorted(row["doc_id"] for row in rows) == list(range(1, len(texts) + 1))
     assert all(sorted(row["slot"] for row in of) == list(range(len(of))) for of in shards.values())
     assert len({row["shard"] for row in rows if texts[row["doc_id"] - 1] == "copy"}) == 1
     assert sharding.assign_shards(documents(spark, []), "doc_id", "text", 4).count() == 0
 
+    rows = sharding.assign_shards(documents(spark, [text for text in texts if len(text or "") < 1000]), "doc_id", "text", 4).collect()
+    loads = Counter()
+    for row in rows:
+        loads[row["shard"]] += row["size"]
+    assert len(loads) == 4 and max(loads.values()) - min(loads.values()) <= 16 + len("copy")
+
 
 def test_longest_first_balances():
     placed = sharding.longest_first([(1, 7), (2, 5), (3, 4), (4, 4), (5, 4)], 2)

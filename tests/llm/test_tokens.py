@@ -63,22 +63,44 @@ def test_encoding_equals_the_library(spark, model):
     assert pieces.encode_documents(documents(spark, []), model).count() == 0
 
 
-def segmentations(word, vocabulary, weights):
-    """Log weight of every way to cut a word into pieces, characters that are none in bytes."""
+def test_long_words_are_encoded_like_others(model, monkeypatch):
+    """Chinese text, encoded data, one letter again and again, and a mixture, all without blanks."""
+    import sentencepiece
+
+    vocabulary = lattice.Vocabulary.from_model(model)
+    rng = np.random.default_rng(5)
+    letters = ["".join(map(chr, range(0x4E00, 0x5200))), "abcdefghijklmnopqrstuvwxyzABCXYZ0189+/", "a", "the中文ingéa--==012😀"]
+    words = ["".join(rng.choice(list(some), size)) for some in letters for size in (101, 350)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [*words, "".join(rng.choice(list(letters[1]), 200_000))]
+    assert all(ids.tolist() == library.encode(text) for ids, text in zip(pieces.encode_texts(texts, vocabulary), texts, strict=True))
+
+    weights = np.log(rng.dirichlet(np.ones(vocabulary.size)))
+    alone = *lattice.best_pieces(words, vocabulary), lattice.log_likelihoods(words, vocabulary, weights)
+    monkeypatch.setattr(lattice, "LONG", 1000)
+    together = *lattice.best_pieces(words, vocabulary), lattice.log_likelihoods(words, vocabulary, weights)
+    assert all(one == pytest.approx(other) for one, other in zip(alone, together, strict=True))
+
+
+def cuts(word, known):
+    """Every way to cut a word into known pieces and single characters."""
     if not word:
-        return [0.0]
-    known = {vocabulary.texts[i]: i for i in vocabulary.ids}
-    found = []
+        yield ()
     for end in range(1, len(word) + 1):
-        part = word[:end]
-        if part in known:
-            weight = weights[known[part]]
-        elif end == 1:
-            weight = sum(weights[vocabulary.byte_ids[b]] for b in part.encode())
-        else:
-            continue
-        found += [weight + rest for rest in segmentations(word[end:], vocabulary, weights)]
-    return found
+        if end == 1 or word[:end] in known:
+            for rest in cuts(word[end:], known):
+                yield (word[:end], *rest)
+
+
+def ids_of(cut, vocabulary, known):
+    """Ids of the parts, characters that are no piece in bytes."""
+    return [i for part in cut for i in ([known[part]] if part in known else vocabulary.byte_ids[list(part.encode())])]
+
+
+def segmentations(word, vocabulary, weights):
+    """Log weight of every way to cut a word into pieces."""
+    known = {vocabulary.texts[i]: i for i in vocabulary.ids}
+    return [sum(weights[i] for i in ids_of(cut, vocabulary, known)) for cut in cuts(word, known)]
 
 
 def test_lattice_sums_and_maxima(model):
@@ -106,3 +128,21 @@ def test_text_probabilities(spark, model, monkeypatch):
         assert row["base_score"] == pytest.approx(sum(math.log10((counts[t] + 0.1) / below) for t in own))
         assert row["held_out"] == ((i + 1) % 3 == 0) and row["score"] < 0
     assert language.score_documents(documents(spark, []), F.col("doc_id") > 0, model).count() == 0
+
+
+def test_scores_are_those_of_all_segmentations(spark, model):
+    """Weights counted and probabilities summed by listing every segmentation."""
+    vocabulary = lattice.Vocabulary.from_model(model)
+    texts = ["the cat ñ1", "Cat the there", "dog €", "then", None]
+    known = {vocabulary.texts[i]: i for i in vocabulary.ids}
+    scores = {vocabulary.texts[i]: score for i, score in zip(vocabulary.ids, vocabulary.scores, strict=True)}
+    counts = np.full(vocabulary.size, 0.1)
+    for word in " ".join(texts[:2]).lower().split():
+        best = max(cuts("▁" + word, known), key=lambda cut: sum(scores.get(part, min(scores.values()) - 10) for part in cut))
+        np.add.at(counts, ids_of(best, vocabulary, known), 1)
+    counts[0] = 2.1
+    weights = np.log10(counts / counts.sum())
+    found = by_id(language.score_documents(documents(spark, texts), F.col("doc_id") < 3, model))
+    for i, text in enumerate(texts):
+        words = [10.0 ** np.array(segmentations("▁" + word, vocabulary, weights)) for word in (text or "").lower().split()]
+        assert found[i + 1]["score"] == pytest.approx(weights[0] + sum(math.log10(ways.sum()) for ways in words))

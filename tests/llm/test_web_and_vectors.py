@@ -2,11 +2,12 @@
 
 import base64
 import hashlib
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from texts import ODD_TEXTS, by_id, documents, story
+from texts import LOWER, ODD_TEXTS, by_id, documents, story
 
 from ephyslake.llm import archives, jobs, urls, vectors
 
@@ -51,6 +52,34 @@ def test_longest_rule_decides(spark):
     assert found[0]["host"] == "a.example.com" and found[0]["path"] == "/en/1"
 
 
+def plain_verdict(url, rules, blocked):
+    """By trying every rule, and every blocked host, on the address."""
+    _, mark, rest = (url or "").partition("://")
+    host, path = re.fullmatch(r"([^/?#]*)([^?#]*).*", rest if mark else "", re.S).groups()
+    host = host.translate(LOWER)
+    under = lambda domain: host == domain or host.endswith("." + domain)
+    fits = [rule for rule in rules if under(rule.partition("/")[0]) and path.startswith("/" + rule.partition("/")[2])]
+    rule = max(fits, key=lambda rule: (len(rule), rule.index("/")), default=None)
+    return host, path, rule, rules[rule] if rule else "block" if any(map(under, blocked)) else "allow"
+
+
+def test_verdicts_equal_trying_every_rule(spark):
+    rng = np.random.default_rng(6)
+    pick = lambda *parts: str(rng.choice(parts))
+    rules = {"com/": "allow", "b.com/en/": "block", "a.b.com/en/": "allow", "net/es/": "block", "a.net/e": "allow", "b.com/en/x": "allow"}
+    blocked = ["a.org", "b.a.org", "c.com", "net"]
+    addresses = [
+        pick("http://", "x://", "", "://") + pick("", "a.", "B.", "a.b.", "xa.") + pick("a", "b", "C", "") + pick(".com", ".net", ".org", ".")
+        + pick("", "/", "/en", "/en/", "/es/", "/e") + pick("", "x", "?/en/", "#://a.org/", "/é\n/")
+        for _ in range(1500)
+    ]
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
+    found = by_id(urls.judge_urls(pages, rules, blocked), "page_id")
+    assert {i: tuple(found[i][c] for c in ("host", "path", "rule", "verdict")) for i in found} == {
+        i: plain_verdict(url, rules, blocked) for i, url in enumerate(addresses)
+    }
+
+
 def test_blocked_hosts_come_from_a_list(spark, scratch, monkeypatch):
     spark.createDataFrame([("# unwanted",), (" Bad.Test. ",), ("",), ("worse.test",)], "value string").write.text(f"{scratch}/hosts")
     addresses = ["http://a.bad.test/x", "http://worse.test", "http://good.test/", "http://spam-farm.example.com/"]
