@@ -3,21 +3,25 @@
 Reading: every .xlsx file in a folder is loaded with the binaryFile source and
 parsed inside a task (a workbook cannot be split, so parallelism comes from
 the number of files). Writing: rows are range-partitioned in their sort
-order; each task writes its consecutive run to files of at most the sheet
-row limit, under names derived from the partition and chunk number, so file
-name order is row order and a retried task rewrites the same names.
+order; each task makes its consecutive run into workbooks of at most the sheet
+row limit, which Spark writes to any storage it can write to. Names follow from
+the partition and chunk number, so file name order is row order and a retried
+task gives the same names.
 """
 
 from __future__ import annotations
 
-import os
+import io
+import re
+import uuid
+from itertools import chain, count, islice
 
 import pandas as pd
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ephyslake.session import ship_package
+from ephyslake.session import make_folder, ship_package
 from ephyslake.sources.xlsx import MAX_ROWS
 from ephyslake.specs import Column, TableSpec
 
@@ -107,6 +111,29 @@ def bind_sheet(cells: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
+def _move_workbooks(spark: SparkSession, written: str, folder: str) -> list[tuple[str, int]]:
+    """Give the workbooks that Spark wrote below name=.../rows=... their final names; returns these with their rows."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(written)
+    storage = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], storage.listFiles(source, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        place = re.search(r"/name=([\d-]+)/rows=(\d+)/[^/]+$", path.toString())
+        if place:
+            found.append((f"{folder.rstrip('/')}/part-{place[1]}.xlsx", int(place[2]), path))
+    try:
+        for name, _, _ in found:
+            if storage.exists(hadoop.Path(name)):
+                raise FileExistsError(name)
+        for name, _, path in found:
+            if not storage.rename(path, hadoop.Path(name)):
+                raise OSError(f"{name} can't be written")
+    finally:
+        storage.delete(source, True)
+    return sorted((name, rows) for name, rows, _ in found)
+
+
 def export_workbooks(
     df: DataFrame,
     folder: str,
@@ -116,43 +143,35 @@ def export_workbooks(
     partitions: int | None = None,
     index: bool = True,
 ) -> DataFrame:
-    """Write df, sorted by `order`, to workbook files in `folder`; returns (file, rows) per file."""
+    """Write df, sorted by `order`, to workbook files in `folder`; returns (file, rows) per file.
+
+    The files are written when this is called, once. Files already in the folder are kept; one with a
+    name that is needed raises an error. A table without rows gives no file.
+    """
     spark = df.sparkSession
     ship_package(spark)
     header = [c for c in df.columns]
     parts = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ordered = parts.sortWithinPartitions(*order)
 
-    def write(batches):
+    def pack(batches):
         from pyspark import TaskContext
 
-        from ephyslake.sources.xlsx import write_sheet
-
-        pid = TaskContext.get().partitionId()
-        chunk, buffered, manifest = 0, [], []
-
-        def flush(rows):
-            nonlocal chunk
-            name = os.path.join(folder, f"part-{pid:05d}-{chunk:05d}.xlsx")
-            data = write_sheet(header, rows, sheet=sheet, index=index)
-            tmp = name + ".tmp"
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, name)
-            manifest.append((name, len(rows)))
-            chunk += 1
-
-        for pdf in batches:
-            for row in pdf.itertuples(index=False, name=None):
-                buffered.append([_plain(v) for v in row])
-                if len(buffered) == max_rows:
-                    flush(buffered)
-                    buffered = []
-        if buffered:
-            flush(buffered)
-        if manifest:
-            yield pd.DataFrame(manifest, columns=["file", "rows"])
-
-    os.makedirs(folder, exist_ok=True)
-    manifest = ordered.mapInPandas(write, "file string, rows long")
-    return manifest
+        from ephyslake.sources.xlsx import stream_sheet
+
+        partition = TaskContext.get().partitionId()
+        rows = ([_plain(v) for v in row] for batch in batches for row in batch.itertuples(index=False, name=None))
+        for chunk in count():
+            first = next(rows, None)
+            if first is None:
+                return
+            out = io.BytesIO()
+            written = stream_sheet(out, header, chain([first], islice(rows, max_rows - 1)), sheet, index, comment=b"\n")
+            # The text writer ends each row, here a whole file, with a line end: the archive's comment.
+            yield pd.DataFrame({"name": [f"{partition:05d}-{chunk:05d}"], "rows": [written], "content": [out.getvalue()[:-1]]})
+
+    make_folder(spark, folder)
+    written = f"{folder.rstrip('/')}/_written-{uuid.uuid4().hex}"
+    workbooks = ordered.mapInPandas(pack, "name string, rows long, content binary")
+    workbooks.select("name", "rows", F.col("content").cast("string")).write.partitionBy("name", "rows").option("lineSep", "\n").text(written, compression="none")
+    return spark.createDataFrame(_move_workbooks(spark, written, folder), "file string, rows long")

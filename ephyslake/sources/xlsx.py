@@ -13,6 +13,8 @@ import datetime as dt
 import io
 import re
 import zipfile
+from collections.abc import Iterable
+from typing import IO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -158,33 +160,43 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(str(value))}</t></is></c>'
 
 
-def write_sheet(header: list[str], rows, sheet: str = "Sheet1", index: bool = True) -> bytes:
-    """One workbook with one sheet: a header row, then the rows, with a leading 0-based index column."""
+def stream_sheet(out: IO[bytes], header: list[str], rows: Iterable, sheet: str = "Sheet1", index: bool = True, comment: bytes = b"") -> int:
+    """Write a workbook with one sheet, holding one row at a time; returns the number of rows.
+
+    The sheet has a header row, then the rows, with a leading 0-based index column. The comment ends the file.
+    """
     cols = ([""] if index else []) + list(header)
-    lines = []
-    lines.append('<row r="1">' + "".join(_cell(f"{column_letters(i)}1", h) for i, h in enumerate(cols) if h != "") + "</row>")
-    for n, row in enumerate(rows):
-        values = ([n] if index else []) + list(row)
-        r = n + 2
-        lines.append(f'<row r="{r}">' + "".join(_cell(f"{column_letters(i)}{r}", v) for i, v in enumerate(values)) + "</row>")
-    sheet_xml = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-        + "".join(lines)
-        + "</sheetData></worksheet>"
-    )
+    letters = [column_letters(i) for i in range(len(cols))]
     workbook = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
         '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
         'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
         f'<sheets><sheet name="{escape(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+    count = 0
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.comment = comment
         z.writestr("[Content_Types].xml", _CONTENT_TYPES)
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", workbook)
         z.writestr("xl/_rels/workbook.xml.rels", _WB_RELS)
         z.writestr("xl/styles.xml", _STYLES)
-        z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
-    return buf.getvalue()
+        with z.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as raw, io.TextIOWrapper(raw, "utf-8", newline="") as entry:
+            entry.write(
+                '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+            )
+            entry.write('<row r="1">' + "".join(_cell(f"{column}1", h) for column, h in zip(letters, cols, strict=True) if h != "") + "</row>")
+            for count, row in enumerate(rows, 1):
+                values = ([count - 1] if index else []) + list(row)
+                r = count + 1
+                entry.write(f'<row r="{r}">' + "".join(_cell(f"{column}{r}", v) for column, v in zip(letters, values, strict=True)) + "</row>")
+            entry.write("</sheetData></worksheet>")
+    return count
+
+
+def write_sheet(header: list[str], rows: Iterable, sheet: str = "Sheet1", index: bool = True) -> bytes:
+    """The bytes of a workbook as stream_sheet writes it."""
+    out = io.BytesIO()
+    stream_sheet(out, header, rows, sheet, index)
+    return out.getvalue()

@@ -2,12 +2,18 @@
 
 import datetime as dt
 import os
+import tracemalloc
+import zipfile
+from dataclasses import replace
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from ephyslake.plans.loads import stored_table
 from ephyslake.sources import sql as SQ
 from ephyslake.sources.workbooks import bind_sheet, export_workbooks, read_workbook_sheets
-from ephyslake.sources.xlsx import read_sheet, write_sheet
+from ephyslake.sources.xlsx import read_sheet, stream_sheet, write_sheet
 from ephyslake.specs import CURRENTS
 
 
@@ -37,6 +43,9 @@ def test_export_and_read_back_in_order(spark, data_root, scratch):
     expected = [tuple(str(v) if v is not None else None for v in r) for r in table.orderBy("date_of_recording", "neuron_number").collect()]
     assert sum(m.rows for m in manifest) == len(expected)
     assert all(m.rows <= 150 for m in manifest)
+    assert sorted(os.path.join(out, name) for name in os.listdir(out) if name[0] != ".") == [m.file for m in manifest]
+    with zipfile.ZipFile(manifest[0].file) as archive:
+        assert archive.testzip() is None
     cells = read_workbook_sheets(spark, out, "Sheet1").collect()
     by_file = {}
     for c in cells:
@@ -50,6 +59,25 @@ def test_export_and_read_back_in_order(spark, data_root, scratch):
     assert back == expected
 
 
+def test_export_of_no_rows_and_to_a_used_folder(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "n int, text string")
+    assert export_workbooks(rows.filter("n > 2"), scratch, ["n"]).count() == 0
+    assert [m.rows for m in export_workbooks(rows, scratch, ["n"], partitions=1).collect()] == [2]
+    with pytest.raises(FileExistsError):
+        export_workbooks(rows, scratch, ["n"], partitions=1)
+    assert [name for name in os.listdir(scratch) if name[0] != "."] == ["part-00000-00000.xlsx"]
+
+
+def test_large_sheet_is_written_in_bounded_memory(tmp_path):
+    """Three hundred thousand rows, of which only one is held at a time."""
+    tracemalloc.start()
+    with open(tmp_path / "large.xlsx", "wb") as out:
+        assert stream_sheet(out, ["n", "text"], ((i, f"text {i}") for i in range(300_000))) == 300_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
+
+
 def test_bind_sheet_by_position(spark, scratch):
     data = write_sheet(["a", "b"], [[1, "x"], [2, "y"]], sheet="S", index=False)
     path = os.path.join(scratch, "one.xlsx")
@@ -67,3 +95,29 @@ def test_sql_round_trip_restores_types(spark, data_root):
     back = SQ.read_table(spark, url, CURRENTS.table_name, CURRENTS, partitions=4)
     assert back.schema == stored.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
+
+
+def test_ranges_have_about_equal_rows():
+    """A third of all rows lies on one day, and the others get rarer over the years."""
+    start = dt.date(2015, 1, 1)
+    days = [(start + dt.timedelta(i), 1 + 400_000 // (i + 20)) for i in range(2000)]
+    days += [(start + dt.timedelta(2500), sum(rows for _, rows in days) // 2), (None, 40)]
+    most = sum(rows for _, rows in days) / 30
+    ranges = SQ.balanced_ranges(days, most)
+    sizes = [sum(rows for day, rows in days if (day is None) == (first is None) and (day is None or first <= day <= last)) for first, last, _ in ranges]
+    assert sum(sizes) == sum(rows for _, rows in days)
+    read = sorted(size / parts for size, (_, _, parts) in zip(sizes, ranges, strict=True) for _ in range(parts))
+    assert read[-1] <= min(most, 2 * read[len(read) // 2])
+
+
+def test_sql_read_splits_a_busy_day(spark):
+    rows = [(dt.date(2020, 1, 1 + (i % 10 if i % 3 else 0)), i) for i in range(300)] + [(None, 7), (dt.date(2020, 2, 1), None)]
+    table = spark.createDataFrame(rows, "date_of_recording date, neuron_number smallint")
+    spec = replace(CURRENTS, columns=CURRENTS.columns[:2], derives_firing_label=False)
+    url = "jdbc:derby:memory:ephys_test_busy_day;create=true"
+    SQ.write_table(table, url, "busy")
+    back = SQ.read_table(spark, url, "busy", spec, partitions=10)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    assert max(back.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 45
+    SQ.write_table(table.limit(0), url, "nothing")
+    assert SQ.read_table(spark, url, "nothing", spec).count() == 0
