@@ -81,12 +81,19 @@ def student_tails(t: float, degrees: float) -> float:
     return _beta_share(degrees / (degrees + square), square / (degrees + square), degrees / 2, 0.5)
 
 
-def tail(spark: SparkSession, of: Callable[[float, float], float], statistic: str, degrees: str) -> Column:
-    """A column of tail probabilities for two columns; null where either is null."""
+def f_tail(f: float, above: float, below: float) -> float:
+    """Probability that an F variable, with degrees of freedom above and below the fraction line, is at least f."""
+    total = below + above * f
+    return _beta_share(below / total, above * f / total, below / 2, above / 2)
+
+
+def tail(spark: SparkSession, of: Callable[..., float], statistic: str, *degrees: str) -> Column:
+    """A column of tail probabilities for a statistic and its degrees of freedom; null where any of them is null."""
     ship_package(spark)
 
     @F.pandas_udf("double")
-    def probability(x: pd.Series, degrees: pd.Series) -> pd.Series:
-        return pd.Series([None if pd.isna(a) or pd.isna(b) else of(a, b) for a, b in zip(x, degrees, strict=True)], dtype="float64")
+    def probability(given: pd.DataFrame) -> pd.Series:
+        rows = given.itertuples(index=False, name=None)
+        return pd.Series([None if any(map(pd.isna, row)) else of(*row) for row in rows], dtype="float64")
 
-    return probability(F.col(statistic).cast("double"), F.col(degrees).cast("double"))
+    return probability(F.struct(*(F.col(name).cast("double").alias(name) for name in (statistic, *degrees))))

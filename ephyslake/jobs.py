@@ -6,6 +6,7 @@ analysis then reads those stored tables. See README.md for the list.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -16,12 +17,14 @@ from ephyslake.operators import cleaning as C
 from ephyslake.operators import relational as R
 from ephyslake.operators import summary as SM
 from ephyslake.plans import analyses as A
+from ephyslake.plans import effects as E
 from ephyslake.plans import inference as I
 from ephyslake.plans import loads as L
 from ephyslake.plans import merges as MG
 from ephyslake.plans import models as M
 from ephyslake.plans import neurons as N
 from ephyslake.plans import quality as Q
+from ephyslake.plans import revisions as RV
 from ephyslake.plans import statistics as S
 from ephyslake.sources import sql as SQ
 from ephyslake.sources import workbooks as WB
@@ -286,6 +289,17 @@ def modulation_difference_test(spark, data_dir):
     return S.modulation_difference_test(A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False))
 
 
+def response_model(spark, data_dir):
+    """Effect of each property of a neuron on its PSP amplitude, the others held constant."""
+    responses = A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False)
+    return E.response_model(responses, _stored(spark, data_dir, INTRINSIC))
+
+
+def variance_by_level(spark, data_dir):
+    """How much of each measure's variation lies between recording days, slices and neurons."""
+    return E.variance_by_level({spec: _stored(spark, data_dir, spec) for spec in (POTENTIALS, CURRENTS, INTRINSIC)})
+
+
 def measure_correlations(spark, data_dir):
     return S.measure_correlations(_stored(spark, data_dir, INTRINSIC))
 
@@ -389,6 +403,32 @@ def currents_history(spark, data_dir):
     return MG.history_output(_merged(spark, data_dir))
 
 
+def _each_table(of) -> DataFrame:
+    out = of(ALL_SPECS[0])
+    for spec in ALL_SPECS[1:]:
+        out = out.unionByName(of(spec))
+    return out
+
+
+def outdated_values(spark, data_dir):
+    """Every stored value that a later delivery corrects, with the correction."""
+    L.build_database(spark, data_dir)
+    wh = L.session_warehouse(spark, data_dir)
+    return _each_table(lambda spec: RV.outdated_values(wh, spec))
+
+
+def withdraw_lab(spark, data_dir, workbooks: str = "labs/lab01/"):
+    """Copy the database without the workbooks whose path has this start; what that changes in each stored table."""
+    L.build_database(spark, data_dir)
+    wh = L.session_warehouse(spark, data_dir)
+    rest = _side_warehouse(spark, data_dir, "without-" + hashlib.sha1(workbooks.encode()).hexdigest()[:12])
+    for spec in ALL_SPECS:
+        rest.create_stored_tables(spec)
+        if rest.deliveries(spec).isEmpty():
+            RV.withdraw_workbooks(wh, rest, spec, read_raw(spark, data_dir, spec), workbooks)
+    return _each_table(lambda spec: RV.neuron_changes(wh, rest, spec))
+
+
 def _stream_patterns() -> dict[str, str]:
     return {s.raw_name: f"{s.raw_name}.parquet" for s in ALL_SPECS}
 

@@ -102,8 +102,26 @@ def settle_conflicts(incidence: DataFrame) -> DataFrame:
     return status
 
 
+def accepted_keys(stored: DataFrame) -> DataFrame:
+    """What delivery_keys gives for the rows of a stored table: their deliveries hold each key once and break no rule."""
+    return stored.select(
+        F.col("source_workbook").alias("workbook"),
+        F.col("source_received_at").alias("received_at"),
+        F.col("date_of_recording").alias("key_date"),
+        F.col("neuron_number").cast("bigint").alias("key_neuron"),
+        F.lit(1).cast("bigint").alias("key_rows"),
+        F.lit(0).cast("bigint").alias("key_bad_rows"),
+        *[F.lit(False).alias(f"has_{name}") for name in ROW_RULES],
+    )
+
+
 def decide(typed: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Accept or reject every delivery of a typed sheet table.
+    """Accept or reject every delivery of a typed sheet table, see decide_keys."""
+    return decide_keys(delivery_keys(typed), stored_keys)
+
+
+def decide_keys(keys: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Accept or reject every delivery, given its keys as delivery_keys has them.
 
     stored_keys optionally finds which of some (key_date, key_neuron) were stored before. Whenever
     their deliveries were received, these keys are taken for all deliveries here.
@@ -112,7 +130,7 @@ def decide(typed: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] | Non
     repeated_keys, stored_keys, status ('accepted' or 'rejected'), rules (the
     sorted names of every rule it breaks) and first_rule.
     """
-    dk = delivery_keys(typed).checkpoint()
+    dk = keys.checkpoint()
     facts = delivery_facts(dk)
     complete = dk.filter(F.col("key_date").isNotNull() & F.col("key_neuron").isNotNull()).select(*DELIVERY, *KEY)
     good = facts.filter((F.col("bad_rows") == 0) & (F.col("repeated_keys") == 0)).select(*DELIVERY)

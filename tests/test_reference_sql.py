@@ -14,6 +14,7 @@ from ephyslake.plans import loads as L
 from ephyslake.plans import merges as MG
 from ephyslake.plans import neurons as N
 from ephyslake.plans import quality as Q
+from ephyslake.plans import revisions as RV
 from ephyslake.plans import statistics as S
 from ephyslake.streaming import ingest as ST
 
@@ -66,6 +67,7 @@ CASES = {
     "top_psp_amplitude_neurons": S.TOP_PSP_AMPLITUDE_NEURONS_SQL,
     "firing_rate_rank_within_layer": S.FIRING_RATE_RANK_WITHIN_LAYER_SQL,
     "upsert_corrected_workbooks": MG.UPSERT_CORRECTED_WORKBOOKS_SQL,
+    "outdated_values": RV.OUTDATED_VALUES_SQL,
     "currents_history": MG.CURRENTS_HISTORY_SQL,
     "streaming_upsert_corrections": MG.UPSERT_CORRECTED_WORKBOOKS_SQL,
     "incremental_workbook_load": ST.INCREMENTAL_LOAD_SQL,
