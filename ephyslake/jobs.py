@@ -26,6 +26,7 @@ from ephyslake.plans import neurons as N
 from ephyslake.plans import quality as Q
 from ephyslake.plans import revisions as RV
 from ephyslake.plans import statistics as S
+from ephyslake.sources import dataset as DS
 from ephyslake.sources import sql as SQ
 from ephyslake.sources import workbooks as WB
 from ephyslake.sources.raw import read_raw
@@ -470,6 +471,12 @@ def export_response_table(spark, data_dir):
     return WB.export_workbooks(table, folder, ["date_of_recording", "neuron_number"])
 
 
+def publish_dataset(spark, data_dir):
+    """Write the five stored tables as CSV files with a dictionary of their columns; the dictionary."""
+    wh = L.session_warehouse(spark, data_dir)
+    return DS.publish({spec.table_name: _stored(spark, data_dir, spec) for spec in ALL_SPECS}, os.path.join(wh.root, "exports", "dataset"))
+
+
 def _session_database_url() -> str:
     return f"jdbc:derby:memory:ephys_{uuid.uuid4().hex[:12]};create=true"
 
