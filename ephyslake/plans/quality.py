@@ -24,8 +24,11 @@ def typed_sheet_rows(raw: DataFrame, spec: TableSpec = CURRENTS) -> DataFrame:
 
 
 def value_violations(raws: dict[str, DataFrame], specs: list[TableSpec]) -> DataFrame:
-    """Every broken (row, column, rule) of every raw sheet."""
-    parts = [rule_rows(typed_rows(raws[s.raw_name], s), s.raw_name) for s in specs]
+    """Every broken (row, column, rule) of every raw sheet.
+
+    Copies of a row break the same rules. They are dropped among the few broken cells, not among all rows.
+    """
+    parts = [rule_rows(typed_rows(raws[s.raw_name], s, dedupe=False), s.raw_name).dropDuplicates([*DELIVERY_COLUMNS, "column_name"]) for s in specs]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
