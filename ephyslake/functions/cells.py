@@ -23,6 +23,7 @@ NOT_FINITE = "not_finite"
 OUT_OF_RANGE = "out_of_range"
 REQUIRED_BLANK = "required_blank"
 TOO_LONG = "too_long"
+ROW_RULES = (NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG)
 # Names of the delivery rules.
 KEY_REPEATED = "key_repeated"
 KEY_STORED = "key_stored"
@@ -102,6 +103,28 @@ def typed_cell(col: Column, c: SparkColumn, dtype: T.DataType) -> tuple[SparkCol
     return value, rule
 
 
+def broken_rules(col: Column, c: SparkColumn, dtype: T.DataType) -> dict[str, SparkColumn]:
+    """For each rule that a cell can break, whether it does; at most one holds, the one that typed_cell names.
+
+    Rounding half away from zero leaves a number in range as long as it stays within half a step beyond
+    the largest value, so comparing does where typed_cell casts each cell to its declared type.
+    """
+    blank = is_blank(c, dtype)
+    broken = {REQUIRED_BLANK: blank} if col.required else {}
+    if col.kind == "text" and col.max_length is not None:
+        broken[TOO_LONG] = ~blank & (F.length(F.rtrim(c.cast("string"))) > col.max_length)
+    if col.kind in ("smallint", "decimal"):
+        x = _numeric(c, dtype)
+        least, most = SMALLINT_MIN - 0.5, SMALLINT_MAX + 0.5
+        if col.kind == "decimal":
+            most = (10**col.precision - 0.5) / 10**col.scale
+            least = -most
+        infinite = F.coalesce(x.isin(float("inf"), float("-inf")), F.lit(False))
+        fits = F.coalesce((x > least) & (x < most), F.lit(False))
+        broken |= {NOT_FINITE: infinite, OUT_OF_RANGE: ~(blank | infinite | fits)}
+    return broken
+
+
 def key_neuron(c: SparkColumn, dtype: T.DataType = T.DoubleType()) -> SparkColumn:
     """Neuron number of a raw cell rounded half away from zero to a whole bigint."""
     c = _numeric(c, dtype)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import firing_modulation, is_blank, key_date, key_neuron, typed_columns, typed_frame
+from ephyslake.functions.cells import ROW_RULES, broken_rules, firing_modulation, is_blank, key_date, key_neuron, typed_columns, typed_frame
 from ephyslake.specs import DELIVERY_COLUMNS, TableSpec
 
 ROW_IDENTITY = list(DELIVERY_COLUMNS)
@@ -44,6 +47,23 @@ def typed_rows(raw: DataFrame, spec: TableSpec, dedupe: bool = True) -> DataFram
     return out
 
 
+def checked_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each raw row's identity, its neuron key and, as has_RULE, which row rules its cells break.
+
+    The keys and rules are those of typed_rows, found without typing every cell.
+    """
+    fields = sheet_fields(raw)
+    if len(fields) != len(spec.columns):
+        raise ValueError(f"{spec.raw_name}: sheet has {len(fields)} columns, the layout declares {len(spec.columns)}")
+    cells = [broken_rules(col, F.col(f"`{f}`"), raw.schema[f].dataType) for col, f in zip(spec.columns, fields)]
+    return raw.select(
+        *ROW_IDENTITY,
+        key_date(F.col(f"`{fields[0]}`")).alias("key_date"),
+        key_neuron(F.col(f"`{fields[1]}`"), raw.schema[fields[1]].dataType).alias("key_neuron"),
+        *[reduce(or_, [cell[rule] for cell in cells if rule in cell], F.lit(False)).alias(f"has_{rule}") for rule in ROW_RULES],
+    )
+
+
 def rule_rows(typed: DataFrame, table_name: str) -> DataFrame:
     """One row per broken (row, column, rule) of typed rows."""
     return typed.select(

@@ -19,54 +19,86 @@ rounds of distributed joins and aggregations:
 
 The rounds never pair up deliveries: per key they keep only the earliest
 live holder, so a key held by many deliveries costs no more than its rows.
-Delivery-level aggregates use partial aggregation, so one very large
-workbook is spread over many tasks before its totals are formed.
+Rows are shuffled once, by key and with little more than it. That finds the
+keys that deliveries share; all others are summed up at once, so that every
+later step handles shared keys and deliveries only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import KEY_REPEATED, KEY_STORED, NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG, present
+from ephyslake.functions.cells import KEY_REPEATED, KEY_STORED, ROW_RULES, present
 
 DELIVERY = ["workbook", "received_at"]
 KEY = ["key_date", "key_neuron"]
+PLACE = [*KEY, "part"]
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
-ROW_RULES = (NOT_FINITE, OUT_OF_RANGE, REQUIRED_BLANK, TOO_LONG)
 
 
-def _has_rule(name: str) -> F.Column:
-    return F.array_contains(F.col("rules.rule"), F.lit(name))
+#: How many deliveries are sent to every task that looks for their rows.
+MOST_SENT = 200_000
 
 
-def delivery_keys(typed: DataFrame) -> DataFrame:
-    """One row per (delivery, key) with the number of distinct rows holding it.
+def join_deliveries(rows: DataFrame, deliveries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with deliveries, which should be checkpointed.
 
-    Copies of a row are dropped here, where a row is only its identity, its key and its flags.
+    Unless there are very many, the deliveries go to the rows: shuffled, the rows of a large workbook would all meet in one task.
     """
-    flags = [_has_rule(name).alias(f"has_{name}") for name in ROW_RULES]
-    rows = typed.select(*DELIVERY, "sheet_row", *KEY, (F.size("rules") > 0).alias("bad"), *flags).dropDuplicates([*DELIVERY, "sheet_row"])
-    return rows.groupBy(*DELIVERY, *KEY).agg(
-        F.count(F.lit(1)).alias("key_rows"),
-        F.count(F.when(F.col("bad"), 1)).alias("key_bad_rows"),
-        *[F.max(f"has_{name}").alias(f"has_{name}") for name in ROW_RULES],
+    few = deliveries.count() <= MOST_SENT
+    return rows.join(F.broadcast(deliveries) if few else deliveries, DELIVERY, how)
+
+
+def row_flags(typed: DataFrame) -> DataFrame:
+    """What checked_rows gives, for rows that are typed already."""
+    return typed.select(*DELIVERY, "sheet_row", *KEY, *[F.array_contains(F.col("rules.rule"), F.lit(name)).alias(f"has_{name}") for name in ROW_RULES])
+
+
+def _complete() -> F.Column:
+    return F.col("key_date").isNotNull() & F.col("key_neuron").isNotNull()
+
+
+def delivery_keys(checked: DataFrame) -> DataFrame:
+    """One row per (delivery, key) with the number of distinct rows holding it, dealt out by key.
+
+    Copies of a row are dropped here, where a row is only its identity, its key and its flags. Rows without
+    a whole key have no conflicts; their part, a number from the sheet row, spreads them over the tasks.
+    """
+    part = F.when(~_complete(), F.pmod("sheet_row", F.lit(1000))).cast("int").alias("part")
+    flags = [f"has_{name}" for name in ROW_RULES]
+    rows = checked.select(*DELIVERY, "sheet_row", *KEY, part, *flags).repartition(*PLACE).dropDuplicates([*DELIVERY, "sheet_row", *PLACE])
+    return rows.groupBy(*DELIVERY, *PLACE).agg(
+        F.count(F.lit(1)).alias("key_rows"), F.count(F.when(reduce(or_, map(F.col, flags)), 1)).alias("key_bad_rows"), *[F.max(flag).alias(flag) for flag in flags]
     )
 
 
-def delivery_facts(dk: DataFrame) -> DataFrame:
-    """Per delivery: rows, bad_rows, repeated_keys and which row rules occur."""
-    complete_key = F.col("key_date").isNotNull() & F.col("key_neuron").isNotNull()
-    return dk.groupBy(*DELIVERY).agg(
+def delivery_sums(keys: DataFrame) -> DataFrame:
+    """Per delivery, rows, bad_rows, repeated_keys and which row rules occur, apart for each key that it shares with others.
+
+    Keys of one delivery only, nearly all as a rule, are summed up in a row without a key.
+    """
+    holders = keys.withColumn("holders", F.count(F.lit(1)).over(Window.partitionBy(*PLACE)))
+    shared = _complete() & (F.col("holders") >= 2)
+    return holders.groupBy(*DELIVERY, *[F.when(shared, F.col(k)).alias(k) for k in KEY]).agg(
         F.sum("key_rows").alias("rows"),
         F.sum("key_bad_rows").alias("bad_rows"),
-        F.count(F.when(complete_key & (F.col("key_rows") >= 2), 1)).alias("repeated_keys"),
+        F.count(F.when(_complete() & (F.col("key_rows") >= 2), 1)).alias("repeated_keys"),
         *[F.max(f"has_{name}").alias(f"has_{name}") for name in ROW_RULES],
     )
 
 
+def delivery_facts(sums: DataFrame) -> DataFrame:
+    """Per delivery: rows, bad_rows, repeated_keys and which row rules occur."""
+    return sums.groupBy(*DELIVERY).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "bad_rows", "repeated_keys")], *[F.max(f"has_{name}").alias(f"has_{name}") for name in ROW_RULES]
+    )
+
+
 def _order(prefix: str = "") -> F.Column:
     return F.struct(F.col(f"{prefix}received_at").alias("received_at"), F.col(f"{prefix}workbook").alias("workbook"))
 
@@ -109,6 +141,7 @@ def accepted_keys(stored: DataFrame) -> DataFrame:
         F.col("source_received_at").alias("received_at"),
         F.col("date_of_recording").alias("key_date"),
         F.col("neuron_number").cast("bigint").alias("key_neuron"),
+        F.lit(None).cast("int").alias("part"),
         F.lit(1).cast("bigint").alias("key_rows"),
         F.lit(0).cast("bigint").alias("key_bad_rows"),
         *[F.lit(False).alias(f"has_{name}") for name in ROW_RULES],
@@ -117,7 +150,7 @@ def accepted_keys(stored: DataFrame) -> DataFrame:
 
 def decide(typed: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Accept or reject every delivery of a typed sheet table, see decide_keys."""
-    return decide_keys(delivery_keys(typed), stored_keys)
+    return decide_keys(delivery_keys(row_flags(typed)), stored_keys)
 
 
 def decide_keys(keys: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -130,21 +163,24 @@ def decide_keys(keys: DataFrame, stored_keys: Callable[[DataFrame], DataFrame] |
     repeated_keys, stored_keys, status ('accepted' or 'rejected'), rules (the
     sorted names of every rule it breaks) and first_rule.
     """
-    dk = keys.checkpoint()
-    facts = delivery_facts(dk)
-    complete = dk.filter(F.col("key_date").isNotNull() & F.col("key_neuron").isNotNull()).select(*DELIVERY, *KEY)
-    good = facts.filter((F.col("bad_rows") == 0) & (F.col("repeated_keys") == 0)).select(*DELIVERY)
-    taken = None
+    before = None
     if stored_keys:
-        taken = complete.join(stored_keys(complete.select(*KEY)), KEY, "left_semi").select(*DELIVERY, *KEY).checkpoint()
-        good = good.join(taken.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
+        keys = keys.checkpoint()
+        whole = keys.filter(_complete()).select(*DELIVERY, *KEY)
+        before = whole.join(stored_keys(whole.select(*KEY)), KEY, "left_semi").checkpoint()
+    sums = delivery_sums(keys).checkpoint()
+    facts = delivery_facts(sums)
+    complete = sums.filter(_complete()).select(*DELIVERY, *KEY)
+    good = facts.filter((F.col("bad_rows") == 0) & (F.col("repeated_keys") == 0)).select(*DELIVERY)
+    if before is not None:
+        good = good.join(before.select(*DELIVERY).distinct(), DELIVERY, "left_anti")
     held = complete.join(good, DELIVERY, "left_semi").select(*DELIVERY, *KEY)
     shared = held.groupBy(*KEY).agg(F.count(F.lit(1)).alias("holders")).filter("holders >= 2")
     settled = settle_conflicts(held.join(shared, KEY))
     accepted = good.join(settled.filter(F.col("state") != ACCEPTED), DELIVERY, "left_anti").withColumn("accepted", F.lit(True)).checkpoint()
     holders = complete.join(accepted, DELIVERY).select(*KEY, _order().alias("holder"))
     late = complete.join(holders, KEY).filter(F.col("holder") < _order()).select(*DELIVERY, *KEY)
-    taken = late if taken is None else late.unionByName(taken)
+    taken = late if before is None else late.unionByName(before.select(*DELIVERY, *KEY))
     stored = taken.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("stored_keys"))
     out = (
         facts.join(accepted, DELIVERY, "left")

@@ -1,42 +1,46 @@
 """Load raw sheet tables into the stored tables, whole deliveries at a time.
 
-The chain for one sheet kind is: distinct rows -> typed cells and row rules
--> delivery decisions -> append accepted rows, clustered by recording date ->
-quarantine the rows of rejected deliveries with their rules. Decisions only
-need each row's key and flags; the full rows are read again for the one
+The chain for one sheet kind is: keys and row rules of the distinct rows ->
+delivery decisions -> append accepted rows, typed and clustered by recording
+date -> quarantine the rows of rejected deliveries with their rules. Decisions
+only need each row's key and flags; the full rows are read again for the one
 time that they are written. Every rule is checked before anything is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import typed_columns
+from ephyslake.functions.cells import key_date, key_neuron, typed_columns
 from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes, stored_table_sql
-from ephyslake.operators.cleaning import ROW_IDENTITY, distinct_rows, typed_rows
-from ephyslake.operators.deliveries import DELIVERY, decide
+from ephyslake.operators.cleaning import ROW_IDENTITY, checked_rows, derive_firing_modulation, distinct_rows, sheet_fields, typed_rows
+from ephyslake.operators.deliveries import DELIVERY, decide_keys, delivery_keys, join_deliveries
 from ephyslake.sources.raw import read_raw
 from ephyslake.sources.workbooks import delivered_sheet, sheet_rows
 from ephyslake.specs import ALL_SPECS, BY_RAW, CURRENTS, DOUBLE_PATCH, HISTOLOGY, INTRINSIC, POTENTIALS, TableSpec
 from ephyslake.warehouse import BATCH, YEAR, Warehouse, deliveries_name, folder_warehouse, quarantine_name
 
 
-def accepted_rows(typed: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
-    """Typed rows of accepted deliveries, one copy each and in date order: declared columns, lineage and recording year.
+def accepted_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of accepted deliveries, one copy each and in date order: declared columns, lineage and recording year.
 
     An accepted delivery holds each neuron once, so copies of a row share their neuron key, and the
-    partitioning for the date order also serves to drop them.
+    order by date also serves to drop them. Cells are typed last, when every row is in its place.
     """
     accepted = decisions.filter(F.col("status") == "accepted").select(*DELIVERY)
-    rows = typed.join(accepted, DELIVERY, "left_semi").select(
-        *spec.stored_columns,
-        F.col("workbook").alias("source_workbook"),
-        F.col("received_at").alias("source_received_at"),
-        F.year("date_of_recording").alias(YEAR),
-    )
-    key = ["date_of_recording", "neuron_number"]
-    return rows.repartitionByRange(*key).dropDuplicates(key).sortWithinPartitions(YEAR, *key)
+    day, number = (F.col(f"`{f}`") for f in sheet_fields(raw)[:2])
+    placed = {"key_date": key_date(day), "key_neuron": key_neuron(number, raw.schema[sheet_fields(raw)[1]].dataType), YEAR: F.year(key_date(day))}
+    order = [YEAR, "key_date", "key_neuron"]
+    copies = Window.partitionBy(*order).orderBy("key_neuron")
+    rows = join_deliveries(raw, accepted, "left_semi").withColumns(placed).repartitionByRange("key_date", "key_neuron")
+    single = rows.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").sortWithinPartitions(*order)
+    values, _ = typed_columns(spec, raw.schema)
+    lineage = [F.col("workbook").alias("source_workbook"), F.col("received_at").alias("source_received_at")]
+    typed = single.select(*values, *lineage, YEAR)
+    if spec.derives_firing_label:
+        typed = derive_firing_modulation(typed)
+    return typed.select(*spec.stored_columns, "source_workbook", "source_received_at", YEAR)
 
 
 def quarantine_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> DataFrame:
@@ -46,9 +50,8 @@ def quarantine_rows(raw: DataFrame, decisions: DataFrame, spec: TableSpec) -> Da
     filtered the raw rows down to them.
     """
     rej = decisions.filter(F.col("status") == "rejected").select(*DELIVERY, F.col("rules").alias("delivery_rules"))
-    rows = distinct_rows(raw.join(rej, DELIVERY, "left_semi"))
-    _, rules = typed_columns(spec, rows.schema)
-    return rows.join(rej, DELIVERY).select(*raw.columns, rules.alias("row_rules"), "delivery_rules")
+    _, rules = typed_columns(spec, raw.schema)
+    return distinct_rows(join_deliveries(raw, rej)).select(*raw.columns, rules.alias("row_rules"), "delivery_rules")
 
 
 def refuse_late_rows(warehouse: Warehouse, spec: TableSpec, typed: DataFrame, known: DataFrame) -> None:
@@ -97,16 +100,15 @@ def load_sheet(warehouse: Warehouse, spec: TableSpec, raw: DataFrame, batch: str
     ledger = warehouse.read(deliveries_name(spec))
     if batch is None:
         batch = str(ledger.select(BATCH).distinct().count())
-    typed = typed_rows(raw, spec, dedupe=False)
     earlier = ledger.filter(F.col(BATCH) != batch).select(*DELIVERY)
     first_load = earlier.isEmpty()
     if not first_load:
         known = earlier.join(raw.select(*DELIVERY).distinct(), DELIVERY, "left_semi").checkpoint()
         if not known.isEmpty():
-            refuse_late_rows(warehouse, spec, typed, known)
-            raw, typed = (rows.join(known, DELIVERY, "left_anti").select(*rows.columns) for rows in (raw, typed))
-    decisions = decide(typed, None if first_load else lambda keys: stored_before(warehouse, spec, batch, keys)).checkpoint()
-    warehouse.write_batch(spec.table_name, batch, accepted_rows(typed, decisions, spec), by_year=True)
+            refuse_late_rows(warehouse, spec, typed_rows(raw, spec, dedupe=False), known)
+            raw = join_deliveries(raw, known, "left_anti").select(*raw.columns)
+    decisions = decide_keys(delivery_keys(checked_rows(raw, spec)), None if first_load else lambda keys: stored_before(warehouse, spec, batch, keys)).checkpoint()
+    warehouse.write_batch(spec.table_name, batch, accepted_rows(raw, decisions, spec), by_year=True)
     warehouse.write_batch(quarantine_name(spec), batch, quarantine_rows(raw, decisions, spec))
     # The decisions come last: as long as they are missing, the batch counts as not loaded.
     if not decisions.isEmpty():

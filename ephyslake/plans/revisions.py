@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ephyslake.functions.cells import present
-from ephyslake.operators.cleaning import typed_rows
-from ephyslake.operators.deliveries import DELIVERY, accepted_keys, decide_keys, delivery_keys
+from ephyslake.operators.cleaning import checked_rows, typed_rows
+from ephyslake.operators.deliveries import DELIVERY, accepted_keys, decide_keys, delivery_keys, join_deliveries
 from ephyslake.operators.merge import latest_per_key, mergeable_rows
 from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes
 from ephyslake.plans.loads import accepted_rows, quarantine_rows
@@ -56,16 +56,15 @@ def withdraw_workbooks(source: Warehouse, target: Warehouse, spec: TableSpec, ra
     target.create_quarantine_table(spec, raw)
     stored = source.read(spec.table_name).drop(BATCH).filter(~F.col("source_workbook").startswith(start))
     rejected = rejected_rows(source, spec).filter(~F.col("workbook").startswith(start))
-    typed = typed_rows(rejected, spec, dedupe=False)
-    decisions = decide_keys(accepted_keys(stored).unionByName(delivery_keys(typed))).checkpoint()
+    decisions = decide_keys(accepted_keys(stored).unionByName(delivery_keys(checked_rows(rejected, spec)))).checkpoint()
     accepted = decisions.filter(F.col("status") == "accepted").select(*DELIVERY)
-    lineage = [F.col("source_workbook") == F.col("workbook"), F.col("source_received_at") == F.col("received_at")]
-    kept = stored.join(accepted, lineage, "left_semi").unionByName(accepted_rows(typed, decisions, spec))
+    lineage = {"workbook": F.col("source_workbook"), "received_at": F.col("source_received_at")}
+    kept = join_deliveries(stored.withColumns(lineage), accepted, "left_semi").select(*stored.columns).unionByName(accepted_rows(rejected, decisions, spec))
     target.write_batch(spec.table_name, "0", kept.repartitionByRange(*KEY).sortWithinPartitions(YEAR, *KEY), by_year=True)
     held = source.deliveries(spec).filter(F.col("status") == "accepted").select(*DELIVERY)
     displaced = held.join(decisions.filter(F.col("status") == "rejected"), DELIVERY, "left_semi")
     if not displaced.isEmpty():
-        rejected = rejected.unionByName(raw.join(displaced, DELIVERY, "left_semi"))
+        rejected = rejected.unionByName(join_deliveries(raw, displaced.select(*DELIVERY), "left_semi"))
     target.write_batch(quarantine_name(spec), "0", quarantine_rows(rejected, decisions, spec))
     # The decisions come last, as in a load: without them, the table counts as not written.
     if not decisions.isEmpty():

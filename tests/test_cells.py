@@ -1,12 +1,17 @@
 """Cell typing and row rules on hand-made cells."""
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ephyslake.functions.cells import firing_modulation, typed_cell
-from ephyslake.specs import Column
+from ephyslake.operators.cleaning import checked_rows, typed_rows
+from ephyslake.operators.deliveries import row_flags
+from ephyslake.sources.raw import read_raw
+from ephyslake.specs import ALL_SPECS, DELIVERY_COLUMNS, Column
 
 
 def _type(spark, col, values, dtype):
@@ -55,3 +60,18 @@ def test_firing_label_needs_both_flags(spark):
     df = spark.createDataFrame(rows, "increased_firing int, decreased_firing int")
     labels = [r[0] for r in df.select(firing_modulation()).collect()]
     assert labels == ["increase", "decrease", "no_change", "increase_&_decrease", None, None, None]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("spec", ALL_SPECS, ids=lambda s: s.raw_name)
+def test_checks_agree_with_typed_cells(spark, data_root, scale, spec):
+    raw = read_raw(spark, os.path.join(data_root, scale), spec)
+    # Numbers around the ends of each declared range, made up for the test.
+    ends = [999.9994, 999.9995, 999.99949999999, -999.9995, -999.9994999, 9.5, 9.4999999, -9.5, 32767.5, 32767.49, -32768.5, -32768.4999, 1e300, float("inf"), float("-inf"), float("nan"), None]
+    first = raw.limit(1).withColumn("end", F.explode(F.array(*map(F.lit, ends))))
+    doubles = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "double"]
+    edges = first.select("workbook", F.lit(-1).alias("sheet_row"), "received_at", *[F.col("end").alias(c) if c in doubles else F.col(c) for c in raw.columns if c not in DELIVERY_COLUMNS])
+    rows = raw.unionByName(edges)
+    checked = checked_rows(rows, spec)
+    typed = row_flags(typed_rows(rows, spec, dedupe=False)).select(*checked.columns)
+    assert checked.exceptAll(typed).isEmpty() and typed.exceptAll(checked).isEmpty()

@@ -46,3 +46,16 @@ def test_raw_scan_prunes_columns(spark, data_root):
     df = jobs.key_violations(spark, os.path.join(data_root, "sf0.001"))
     formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "ReadSchema: struct<workbook:string,sheet_row:int,received_at:timestamp,date_of_recording:timestamp_ntz,neuron_number:double>" in formatted
+
+
+def test_loading_shuffles_each_row_once(spark, data_root):
+    from ephyslake.operators.cleaning import checked_rows
+    from ephyslake.operators.deliveries import decide_keys, delivery_keys
+    from ephyslake.plans.loads import accepted_rows
+    from ephyslake.sources.raw import read_raw
+
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), POTENTIALS)
+    keys = delivery_keys(checked_rows(raw, POTENTIALS))
+    assert _plan(keys).count("Exchange") == 1
+    plan = _plan(accepted_rows(raw, decide_keys(keys).checkpoint(), POTENTIALS))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
