@@ -47,24 +47,29 @@ BLANK_TEXTS = (
 )
 
 
+#: How many rows of a sheet a task holds at once.
+ROWS_AT_ONCE = 5_000
+
+
 def sheet_rows(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
     """One row per row of the named sheets of every workbook: file, received_at, sheet, row_number (1 = header), cells.
 
     ``files`` has file, received_at and content (bytes). Each workbook is opened once, whatever number of
-    sheets it is read for; sheets that it lacks give no rows. Without names, the first sheet is read.
+    sheets it is read for, and read row by row; sheets that it lacks give no rows. Without names, the first sheet is read.
     """
     ship_package(files.sparkSession)
 
     def parse(batches):
-        from ephyslake.sources.xlsx import read_sheets
+        from ephyslake.sources.xlsx import stream_sheets
 
         for pdf in batches:
             for file, received_at, content in zip(pdf["file"], pdf["received_at"], pdf["content"]):
-                for sheet, rows in read_sheets(bytes(content), sheets).items():
-                    yield pd.DataFrame({
-                        "file": file, "received_at": received_at, "sheet": sheet,
-                        "row_number": [number for number, _ in rows], "cells": [cells for _, cells in rows],
-                    })
+                for sheet, rows in stream_sheets(bytes(content), sheets):
+                    while some := list(islice(rows, ROWS_AT_ONCE)):
+                        yield pd.DataFrame({
+                            "file": file, "received_at": received_at, "sheet": sheet,
+                            "row_number": [number for number, _ in some], "cells": [cells for _, cells in some],
+                        })
 
     schema = "file string, received_at timestamp, sheet string, row_number int, cells array<string>"
     return files.select("file", "received_at", "content").mapInPandas(parse, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ephyslake.plans.loads import stored_table
 from ephyslake.sources import sql as SQ
 from ephyslake.sources.workbooks import bind_sheet, export_workbooks, read_workbook_sheets
-from ephyslake.sources.xlsx import read_sheet, stream_sheet, write_sheet
+from ephyslake.sources.xlsx import read_sheet, stream_sheet, stream_sheets, write_sheet
 from ephyslake.specs import CURRENTS
 
 
@@ -78,6 +78,17 @@ def test_large_sheet_is_written_in_bounded_memory(tmp_path):
     assert peak < 2_000_000
 
 
+def test_large_sheet_is_read_in_bounded_memory():
+    """Thirty thousand rows, of which only one is held at a time."""
+    data = write_sheet(["n", "text"], ([i, f"text {i}"] for i in range(30_000)), sheet="S", index=False)
+    tracemalloc.start()
+    [(name, rows)] = stream_sheets(data, ["S", "T"])
+    assert name == "S" and sum(number - 1 == int(cells[0]) + 1 for number, cells in rows if number > 1) == 30_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2_000_000
+
+
 def test_bind_sheet_by_position(spark, scratch):
     data = write_sheet(["a", "b"], [[1, "x"], [2, "y"]], sheet="S", index=False)
     path = os.path.join(scratch, "one.xlsx")
