@@ -12,6 +12,9 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column as SparkColumn
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,7 +154,8 @@ def typed_columns(spec: TableSpec, schema: T.StructType) -> tuple[list[SparkColu
     """Typed sheet columns of a raw table, and an array of (column_name, rule) it breaks.
 
     Sheet cells bind by position: the i-th sheet column of the raw table is
-    typed as the i-th declared column, whatever its header says.
+    typed as the i-th declared column, whatever its header says. The rules
+    don't need the typed values, so that either can be had without the other.
     """
     fields = [f for f in schema.fields if f.name not in ("workbook", "sheet_row", "received_at")]
     if len(fields) != len(spec.columns):
@@ -160,9 +164,11 @@ def typed_columns(spec: TableSpec, schema: T.StructType) -> tuple[list[SparkColu
         )
     values, rules = [], []
     for col, f in zip(spec.columns, fields):
-        value, rule = typed_cell(col, F.col(f"`{f.name}`"), f.dataType)
-        values.append(value.alias(col.name))
-        rules.append((rule.isNotNull(), F.struct(F.lit(col.name).alias("column_name"), rule.alias("rule"))))
+        cell = F.col(f"`{f.name}`")
+        values.append(typed_cell(col, cell, f.dataType)[0].alias(col.name))
+        if broken := broken_rules(col, cell, f.dataType):
+            rule = F.coalesce(*[F.when(condition, F.lit(name)) for name, condition in broken.items()])
+            rules.append((reduce(or_, broken.values()), F.struct(F.lit(col.name).alias("column_name"), rule.alias("rule"))))
     return values, present(rules, RULE_TYPE)
 
 

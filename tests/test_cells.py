@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ephyslake.functions.cells import firing_modulation, typed_cell
+from ephyslake.functions.cells import firing_modulation, typed_cell, typed_columns
 from ephyslake.operators.cleaning import checked_rows, typed_rows
 from ephyslake.operators.deliveries import row_flags
 from ephyslake.sources.raw import read_raw
@@ -75,3 +75,6 @@ def test_checks_agree_with_typed_cells(spark, data_root, scale, spec):
     checked = checked_rows(rows, spec)
     typed = row_flags(typed_rows(rows, spec, dedupe=False)).select(*checked.columns)
     assert checked.exceptAll(typed).isEmpty() and typed.exceptAll(checked).isEmpty()
+    named = rows.select(*DELIVERY_COLUMNS, typed_columns(spec, rows.schema)[1].alias("rules"))
+    typed = typed_rows(rows, spec, dedupe=False).select(*named.columns)
+    assert named.exceptAll(typed).isEmpty() and typed.exceptAll(named).isEmpty()

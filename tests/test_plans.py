@@ -59,3 +59,14 @@ def test_loading_shuffles_each_row_once(spark, data_root):
     assert _plan(keys).count("Exchange") == 1
     plan = _plan(accepted_rows(raw, decide_keys(keys).checkpoint(), POTENTIALS))
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_rejected_rows_are_kept_without_typing_their_cells(spark, data_root):
+    from ephyslake.operators.cleaning import checked_rows
+    from ephyslake.operators.deliveries import decide_keys, delivery_keys
+    from ephyslake.plans.loads import quarantine_rows
+    from ephyslake.sources.raw import read_raw
+
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), POTENTIALS)
+    decisions = decide_keys(delivery_keys(checked_rows(raw, POTENTIALS))).checkpoint()
+    assert "as decimal" not in _plan(quarantine_rows(raw, decisions, POTENTIALS))
