@@ -41,8 +41,12 @@ def _stored(spark, data_dir, spec) -> DataFrame:
     return L.stored_table(spark, data_dir, spec)
 
 
-def _all_stored(spark, data_dir) -> dict[str, DataFrame]:
-    return {s.short_name: _stored(spark, data_dir, s) for s in ALL_SPECS}
+def _tables(spark, data_dir, *specs) -> list[DataFrame]:
+    return L.stored_tables(spark, data_dir, *specs)
+
+
+def _all_stored(spark, data_dir, specs=ALL_SPECS) -> dict[str, DataFrame]:
+    return {spec.short_name: table for spec, table in zip(specs, _tables(spark, data_dir, *specs))}
 
 
 def _raws(spark, data_dir) -> dict[str, DataFrame]:
@@ -112,15 +116,15 @@ def peaktime_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def response_by_modulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.response_by_modulation(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS))
+    return A.response_by_modulation(*_tables(spark, data_dir, CURRENTS, POTENTIALS))
 
 
 def neuron_response_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS))
+    return A.neuron_response_table(*_tables(spark, data_dir, CURRENTS, POTENTIALS))
 
 
 def reversal_by_sublayer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.reversal_by_sublayer(_stored(spark, data_dir, HISTOLOGY), _stored(spark, data_dir, CURRENTS))
+    return A.reversal_by_sublayer(*_tables(spark, data_dir, HISTOLOGY, CURRENTS))
 
 
 def firing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +132,11 @@ def firing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scatter_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.scatter_series(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS))
+    return A.scatter_series(*_tables(spark, data_dir, CURRENTS, POTENTIALS))
 
 
 def response_trend_by_modulation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.response_trend_by_modulation(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS))
+    return A.response_trend_by_modulation(*_tables(spark, data_dir, CURRENTS, POTENTIALS))
 
 
 def double_patch_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +148,8 @@ def stored_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
 
     Tables that aren't stored yet are loaded first.
     """
-    for spec in ALL_SPECS:
-        _stored(spark, data_dir, spec).createOrReplaceTempView(spec.table_name)
+    for spec, table in zip(ALL_SPECS, _tables(spark, data_dir, *ALL_SPECS)):
+        table.createOrReplaceTempView(spec.table_name)
     return spark.sql(text)
 
 
@@ -201,15 +205,15 @@ def spines_by_morphology(spark, data_dir):
 
 
 def intrinsic_by_sublayer(spark, data_dir):
-    return A.intrinsic_by_sublayer(_stored(spark, data_dir, HISTOLOGY), _stored(spark, data_dir, INTRINSIC))
+    return A.intrinsic_by_sublayer(*_tables(spark, data_dir, HISTOLOGY, INTRINSIC))
 
 
 def modulation_by_sublayer(spark, data_dir):
-    return A.modulation_by_sublayer(_stored(spark, data_dir, HISTOLOGY), _stored(spark, data_dir, CURRENTS))
+    return A.modulation_by_sublayer(*_tables(spark, data_dir, HISTOLOGY, CURRENTS))
 
 
 def psp_psc_coupling(spark, data_dir):
-    return A.psp_psc_coupling(_stored(spark, data_dir, POTENTIALS), _stored(spark, data_dir, DOUBLE_PATCH))
+    return A.psp_psc_coupling(*_tables(spark, data_dir, POTENTIALS, DOUBLE_PATCH))
 
 
 def recording_day_summary(spark, data_dir):
@@ -221,7 +225,7 @@ def slice_summary(spark, data_dir):
 
 
 def intrinsic_by_modulation(spark, data_dir):
-    return A.intrinsic_by_modulation(_stored(spark, data_dir, INTRINSIC), _stored(spark, data_dir, CURRENTS))
+    return A.intrinsic_by_modulation(*_tables(spark, data_dir, INTRINSIC, CURRENTS))
 
 
 def threshold_difference_by_layer(spark, data_dir):
@@ -283,16 +287,16 @@ def layer_difference_test(spark, data_dir):
 
 
 def sublayer_intrinsic_test(spark, data_dir):
-    return S.sublayer_intrinsic_test(_stored(spark, data_dir, HISTOLOGY), _stored(spark, data_dir, INTRINSIC))
+    return S.sublayer_intrinsic_test(*_tables(spark, data_dir, HISTOLOGY, INTRINSIC))
 
 
 def modulation_difference_test(spark, data_dir):
-    return S.modulation_difference_test(A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False))
+    return S.modulation_difference_test(A.neuron_response_table(*_tables(spark, data_dir, CURRENTS, POTENTIALS), ordered=False))
 
 
 def response_model(spark, data_dir):
     """Effect of each property of a neuron on its PSP amplitude, the others held constant."""
-    responses = A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False)
+    responses = A.neuron_response_table(*_tables(spark, data_dir, CURRENTS, POTENTIALS), ordered=False)
     return E.response_model(responses, _stored(spark, data_dir, INTRINSIC))
 
 
@@ -467,14 +471,15 @@ def streaming_upsert_corrections(spark, data_dir):
 def export_response_table(spark, data_dir):
     wh = L.session_warehouse(spark, data_dir)
     folder = os.path.join(wh.root, "exports", f"response-table-{uuid.uuid4().hex}")
-    table = A.neuron_response_table(_stored(spark, data_dir, CURRENTS), _stored(spark, data_dir, POTENTIALS), ordered=False)
+    table = A.neuron_response_table(*_tables(spark, data_dir, CURRENTS, POTENTIALS), ordered=False)
     return WB.export_workbooks(table, folder, ["date_of_recording", "neuron_number"])
 
 
 def publish_dataset(spark, data_dir):
     """Write the five stored tables as CSV files with a dictionary of their columns; the dictionary."""
     wh = L.session_warehouse(spark, data_dir)
-    return DS.publish({spec.table_name: _stored(spark, data_dir, spec) for spec in ALL_SPECS}, os.path.join(wh.root, "exports", "dataset"))
+    tables = {spec.table_name: table for spec, table in zip(ALL_SPECS, _tables(spark, data_dir, *ALL_SPECS))}
+    return DS.publish(tables, os.path.join(wh.root, "exports", "dataset"))
 
 
 def _session_database_url() -> str:
@@ -562,9 +567,10 @@ def append_batch(spark, data_dir):
 
 def project(spark, data_dir):
     """The joined response columns, table-qualified names mapped to output names."""
+    currents, potentials = _tables(spark, data_dir, CURRENTS, POTENTIALS)
     joined = R.join_on_neuron(
-        _stored(spark, data_dir, CURRENTS).select(*R.NEURON_KEY, "layer", "firing_modulation", "reversal_potential_at_peaktime_mv"),
-        _stored(spark, data_dir, POTENTIALS).select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),
+        currents.select(*R.NEURON_KEY, "layer", "firing_modulation", "reversal_potential_at_peaktime_mv"),
+        potentials.select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),
     )
     return R.project(joined, ["date_of_recording", "neuron_number", "layer", "firing_modulation", "reversal_potential_at_peaktime_mv", "psps_coupled_to_standard_amplitude_mv"])
 
@@ -582,9 +588,10 @@ def filter_compare(spark, data_dir):
 
 def join_on_neuron(spark, data_dir):
     """Neurons in both the currents and the potentials tables."""
+    currents, potentials = _tables(spark, data_dir, CURRENTS, POTENTIALS)
     return R.join_on_neuron(
-        _stored(spark, data_dir, CURRENTS).select(*R.NEURON_KEY, "firing_modulation", "reversal_potential_at_peaktime_mv"),
-        _stored(spark, data_dir, POTENTIALS).select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),
+        currents.select(*R.NEURON_KEY, "firing_modulation", "reversal_potential_at_peaktime_mv"),
+        potentials.select(*R.NEURON_KEY, "psps_coupled_to_standard_amplitude_mv"),
     )
 
 

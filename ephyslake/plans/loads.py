@@ -9,6 +9,9 @@ time that they are written. Every rule is checked before anything is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,6 +148,22 @@ def ensure_loaded(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Wareh
     return warehouse
 
 
+def ensure_all_loaded(warehouse: Warehouse, data_dir: str, specs=ALL_SPECS) -> Warehouse:
+    """Load several sheet kinds side by side, so that the small steps of one load leave the cluster to the others."""
+    with ThreadPoolExecutor(len(specs)) as pool:
+        # Wrapped one by one, as each load needs local properties of its own.
+        loads = [pool.submit(inheritable_thread_target(warehouse.spark)(ensure_loaded), warehouse, data_dir, spec) for spec in specs]
+    for load in loads:
+        load.result()
+    return warehouse
+
+
+def stored_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """The stored tables for a folder of raw sheets, loading them first if needed."""
+    warehouse = ensure_all_loaded(session_warehouse(spark, data_dir), data_dir, specs)
+    return [warehouse.stored(spec) for spec in specs]
+
+
 def stored_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The stored table for a folder of raw sheets, loading it first if needed."""
     return ensure_loaded(session_warehouse(spark, data_dir), data_dir, spec).stored(spec)
@@ -175,9 +194,7 @@ def build_report(warehouse: Warehouse, specs=ALL_SPECS) -> DataFrame:
 def build_database(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Create the database and run all five sheet loads; report what was kept and rejected."""
     wh = warehouse or session_warehouse(spark, data_dir)
-    for spec in ALL_SPECS:
-        ensure_loaded(wh, data_dir, spec)
-    return build_report(wh)
+    return build_report(ensure_all_loaded(wh, data_dir))
 
 
 # -- reference SQL (DuckDB dialect) over the raw tables; see ephyslake.plans.load_sql ----------

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import threading
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import brute
 from ephyslake.operators.cleaning import typed_rows
 from ephyslake.operators.deliveries import decide
+from ephyslake.plans import loads
 from ephyslake.plans.loads import build_report, load_sheet
 from ephyslake.sources.raw import read_raw
 from ephyslake.specs import ALL_SPECS, CURRENTS
@@ -128,3 +130,10 @@ def test_stored_rows_equal_sequential_rows(spark, data_root, scratch):
     expect = sorted(tuple(None if r[c] is None else str(r[c]) for c in cols) for r in stored)
     got = sorted(tuple(None if v is None else str(v) for v in row) for row in wh.stored(spec).select(*cols).collect())
     assert got == expect
+
+
+def test_tables_load_side_by_side(spark, scratch, monkeypatch):
+    # Nobody passes the barrier until all five loads have begun.
+    together = threading.Barrier(len(ALL_SPECS), timeout=30)
+    monkeypatch.setattr(loads, "ensure_loaded", lambda warehouse, data_dir, spec: together.wait())
+    loads.ensure_all_loaded(Warehouse(spark, scratch), scratch)
