@@ -60,7 +60,8 @@ def withdraw_workbooks(source: Warehouse, target: Warehouse, spec: TableSpec, ra
     accepted = decisions.filter(F.col("status") == "accepted").select(*DELIVERY)
     lineage = {"workbook": F.col("source_workbook"), "received_at": F.col("source_received_at")}
     kept = join_deliveries(stored.withColumns(lineage), accepted, "left_semi").select(*stored.columns).unionByName(accepted_rows(rejected, decisions, spec))
-    target.write_batch(spec.table_name, "0", kept.repartitionByRange(*KEY).sortWithinPartitions(YEAR, *KEY), by_year=True)
+    # Both parts lie in the order of their dates already; sorting each task's rows again keeps its files so without moving them.
+    target.write_batch(spec.table_name, "0", kept.sortWithinPartitions(YEAR, *KEY), by_year=True)
     held = source.deliveries(spec).filter(F.col("status") == "accepted").select(*DELIVERY)
     displaced = held.join(decisions.filter(F.col("status") == "rejected"), DELIVERY, "left_semi")
     if not displaced.isEmpty():

@@ -47,3 +47,18 @@ def test_withdrawn_workbooks_leave_no_trace(spark, raw, scratch, start):
         assert (status["second/b.xlsx"], status["third/c.xlsx"]) == ("accepted", "rejected")
     if start == "none/":
         assert (status["second/b.xlsx"], status["third/c.xlsx"]) == ("rejected", "accepted") and content(rest) == content(loaded)
+
+
+def test_withdrawing_does_not_move_rows_that_stay(spark, raw, scratch, monkeypatch):
+    loaded, rest = (Warehouse(spark, os.path.join(scratch, name)) for name in ("loaded", "rest"))
+    load_sheet(loaded, CURRENTS, raw)
+    plans, write = {}, Warehouse.write_batch
+
+    def noted(warehouse, name, batch, rows, by_year=False):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        write(warehouse, name, batch, rows, by_year)
+
+    monkeypatch.setattr(Warehouse, "write_batch", noted)
+    withdraw_workbooks(loaded, rest, CURRENTS, raw, "first/")
+    # Only rows that come in anew are put in order.
+    assert plans[CURRENTS.table_name].count("Exchange rangepartitioning") == 1
