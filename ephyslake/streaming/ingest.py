@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ephyslake.plans.loads import load_sheet
 from ephyslake.plans.merges import MERGED, create_merged_tables, merged_output, upsert_batch
@@ -42,14 +43,14 @@ def sheet_stream(spark: SparkSession, folder: str, spec: TableSpec, pattern: str
     return stream.parquet(path)
 
 
-def _follow(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, str], None]) -> None:
+def _start(stream: DataFrame, checkpoint: str, take: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Hand every new micro-batch to ``take`` under a name of its own, until no new files remain."""
 
     def run(batch: DataFrame, number: int) -> None:
         if not batch.isEmpty():
             take(batch, f"stream-{number:09d}")
 
-    stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def run_incremental_load(
@@ -60,11 +61,19 @@ def run_incremental_load(
     specs=ALL_SPECS,
     patterns: dict[str, str] | None = None,
 ) -> None:
-    """Ingest every sheet kind found in `folder` until no new files remain."""
-    for spec in specs:
-        warehouse.create_stored_tables(spec)
-        stream = sheet_stream(spark, folder, spec, (patterns or {}).get(spec.raw_name))
-        _follow(stream, os.path.join(checkpoint, spec.raw_name), lambda batch, name, spec=spec: load_sheet(warehouse, spec, batch, name))
+    """Ingest every sheet kind found in `folder`, side by side, until no new files remain."""
+    queries = []
+    try:
+        for spec in specs:
+            warehouse.create_stored_tables(spec)
+            stream = sheet_stream(spark, folder, spec, (patterns or {}).get(spec.raw_name))
+            queries.append(_start(stream, os.path.join(checkpoint, spec.raw_name), lambda batch, name, spec=spec: load_sheet(warehouse, spec, batch, name)))
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        # If one fails, the others stop as well; the next run takes them up where they were.
+        for query in queries:
+            query.stop()
 
 
 def _decisions(warehouse: Warehouse, specs) -> DataFrame:
@@ -115,14 +124,14 @@ def run_recording_counts(spark: SparkSession, folder: str, checkpoint: str, out:
             fresh = fresh.join(held.select(*identity), identity, "left_anti").select(*fresh.columns)
         warehouse.write_batch(COUNTED, name, fresh.repartitionByRange(YEAR, "received_at"), by_year=True)
 
-    _follow(rows, checkpoint, count)
+    _start(rows, checkpoint, count).awaitTermination()
     return warehouse.read(COUNTED).groupBy("table_name", "week_start").agg(F.count(F.lit(1)).alias("rows"), F.max("received_at").alias("last_received"))
 
 
 def run_upsert_stream(spark: SparkSession, warehouse: Warehouse, folder: str, checkpoint: str, pattern: str | None = None) -> DataFrame:
     """Merge each arriving batch of currents rows into the merged table."""
     create_merged_tables(warehouse)
-    _follow(sheet_stream(spark, folder, CURRENTS, pattern), checkpoint, lambda batch, name: upsert_batch(warehouse, batch, name))
+    _start(sheet_stream(spark, folder, CURRENTS, pattern), checkpoint, lambda batch, name: upsert_batch(warehouse, batch, name)).awaitTermination()
     return merged_output(warehouse.read(MERGED))
 
 

@@ -1,6 +1,7 @@
 """Streaming ingest and merges: same result as the batch jobs, across restarts."""
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from ephyslake.operators.deliveries import decide
 from ephyslake.plans.loads import load_sheet
 from ephyslake.plans.merges import HISTORY, MERGED, history_output, merge_quarantine, merged_output, upsert_corrected_workbooks
 from ephyslake.sources.raw import read_raw
-from ephyslake.specs import CURRENTS
+from ephyslake.specs import ALL_SPECS, CURRENTS
 from ephyslake.streaming import ingest as ST
 from ephyslake.warehouse import Warehouse
 
@@ -136,3 +137,11 @@ def test_stream_follows_a_batch_merge(spark, data_root, scratch):
     for _ in range(2):
         found = ST.run_upsert_stream(spark, warehouse, os.path.join(scratch, "in"), os.path.join(scratch, "ck"))
         assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_sheet_kinds_stream_side_by_side(spark, data_root, scratch, monkeypatch):
+    # No batch passes the barrier until all five streams have brought one.
+    together = threading.Barrier(len(ALL_SPECS), timeout=60)
+    monkeypatch.setattr(ST, "load_sheet", lambda warehouse, spec, batch, name: together.wait())
+    patterns = {spec.raw_name: f"{spec.raw_name}.parquet" for spec in ALL_SPECS}
+    ST.run_incremental_load(spark, Warehouse(spark, os.path.join(scratch, "wh")), os.path.join(data_root, "sf0.001"), os.path.join(scratch, "ck"), patterns=patterns)
