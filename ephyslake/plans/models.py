@@ -8,6 +8,7 @@ driver, never rows.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -46,16 +47,9 @@ def standardize(rows: DataFrame) -> DataFrame:
 
 def _assign(centers: list[list[float]]) -> F.Column:
     """Index of the nearest center, ties to the lower index."""
-    best_d, best_i = None, None
-    for j, c in enumerate(centers):
-        d = sum((F.col(f"z_{m}") - F.lit(float(v))) ** 2 for m, v in zip(MEASURES, c))
-        if best_d is None:
-            best_d, best_i = d, F.lit(0)
-        else:
-            closer = d < best_d
-            best_i = F.when(closer, F.lit(j)).otherwise(best_i)
-            best_d = F.when(closer, d).otherwise(best_d)
-    return best_i.cast("int")
+    away = lambda center: [F.col(f"z_{m}") - F.lit(float(v)) for m, v in zip(MEASURES, center)]
+    distances = [F.struct(sum(d * d for d in away(center)).alias("distance"), F.lit(j).alias("cluster")) for j, center in enumerate(centers)]
+    return F.array_min(F.array(*distances))["cluster"]
 
 
 def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
@@ -63,28 +57,30 @@ def kmeans_clusters(intrinsic: DataFrame, k: int = 4, seed: int = 7) -> DataFram
 
     Spark ML's k-means|| gives the start; Lloyd rounds then continue until no
     neuron changes cluster, so every neuron ends in the cluster whose center
-    (the mean of its members) is nearest.
+    (the mean of its members) is nearest. A round is one pass over the cached
+    measures: a neuron's cluster follows from the centers, so it is never stored.
     """
     z = standardize(complete_rows(intrinsic))
     feats = [f"z_{m}" for m in MEASURES]
     vec = VectorAssembler(inputCols=feats, outputCol="features").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=100, tol=0.0).fit(vec)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    current = z.withColumn("cluster", _assign(centers)).checkpoint()
-    moved = 1
-    while moved:
-        rows = current.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in feats]).collect()
+    before, centers = None, [list(map(float, c)) for c in model.clusterCenters()]
+    points = z.select(*feats).persist(StorageLevel.MEMORY_AND_DISK)
+    while True:
+        moved = F.lit(True) if before is None else _assign(before) != _assign(centers)
+        placed = points.select(*feats, _assign(centers).alias("cluster"), moved.alias("moved"))
+        rows = placed.groupBy("cluster").agg(F.count(F.when(F.col("moved"), 1)).alias("moved"), *[F.avg(f).alias(f) for f in feats]).collect()
+        if not any(r["moved"] for r in rows):
+            break
         found = {r["cluster"]: [r[f] for f in feats] for r in rows}
         for j in range(k):
             if j not in found:
                 # An empty cluster restarts at the neuron farthest from the overall mean.
-                far = current.withColumn("d", sum((F.col(f) - F.lit(0.0)) ** 2 for f in feats)).orderBy(F.desc("d")).first()
+                far = points.withColumn("d", sum(F.col(f) * F.col(f) for f in feats)).orderBy(F.desc("d")).first()
                 found[j] = [far[f] for f in feats]
-        centers = [found[j] for j in range(k)]
-        nxt = current.withColumn("next", _assign(centers)).checkpoint()
-        moved = nxt.filter(F.col("next") != F.col("cluster")).count()
-        current = nxt.drop("cluster").withColumnRenamed("next", "cluster")
-    return current.select(*NEURON_KEY, "cluster")
+        before, centers = centers, [found[j] for j in range(k)]
+    points.unpersist()
+    return z.select(*NEURON_KEY, _assign(centers).alias("cluster"))
 
 
 def intrinsic_pca(spark: SparkSession, intrinsic: DataFrame) -> DataFrame:

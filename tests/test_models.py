@@ -29,6 +29,18 @@ def test_kmeans_is_a_fixed_point(spark, intrinsic):
     assert np.all(own <= d.min(axis=1) * (1 + 1e-9) + 1e-12)
 
 
+def test_kmeans_rounds_do_not_store_rows(spark, intrinsic, monkeypatch):
+    stored = []
+    monkeypatch.setattr(type(intrinsic), "checkpoint", lambda rows, *args: stored.append(rows) or rows)
+    assert M.kmeans_clusters(intrinsic).count() == M.complete_rows(intrinsic).count() and not stored
+
+
+def test_nearest_center_with_ties(spark):
+    z = spark.createDataFrame([(x,) for x in (0.0, 0.4, 0.5, 0.6, 1.5, 9.0)], "z double").select(*[F.col("z").alias(f"z_{m}") for m in M.MEASURES])
+    centers = [[1.0] * 8, [0.0] * 8, [2.0] * 8]
+    assert [r[0] for r in z.select(M._assign(centers)).collect()] == [1, 1, 0, 0, 0, 2]
+
+
 def test_pca_is_an_orthonormal_eigenbasis(spark, intrinsic):
     rows = M.intrinsic_pca(spark, intrinsic).orderBy("component").collect()
     v = np.array([r.loadings for r in rows])
