@@ -5,19 +5,23 @@ Both start from the stored and the quarantined rows. The accepted ones, by far t
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ephyslake.functions.cells import present
-from ephyslake.operators.cleaning import checked_rows, typed_rows
+from ephyslake.functions.cells import ROW_RULES, present, typed_columns
+from ephyslake.operators.cleaning import ROW_IDENTITY, checked_rows
 from ephyslake.operators.deliveries import DELIVERY, accepted_keys, decide_keys, delivery_keys, join_deliveries
-from ephyslake.operators.merge import latest_per_key, mergeable_rows
 from ephyslake.plans.load_sql import ALL_TABLES, PREFIX, stored_ctes
 from ephyslake.plans.loads import accepted_rows, quarantine_rows
 from ephyslake.specs import BY_TABLE, TableSpec
 from ephyslake.warehouse import BATCH, YEAR, Warehouse, deliveries_name, quarantine_name
 
 KEY = ["date_of_recording", "neuron_number"]
+#: The key as a raw row has it.
+PLACE = ["key_date", "key_neuron"]
 CHANGE = "array<struct<column_name:string,stored_value:string,latest_value:string>>"
 
 
@@ -26,23 +30,39 @@ def rejected_rows(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     return warehouse.quarantine(spec).drop("row_rules", "delivery_rules")
 
 
+def latest_places(checked: DataFrame) -> DataFrame:
+    """Per neuron key (key_date, key_neuron), where its latest delivered row lies: workbook, received_at and sheet_row.
+
+    Rows that break a rule are left out, and so are keys that a delivery holds twice.
+    """
+    bad = reduce(or_, [F.col(f"has_{name}") for name in ROW_RULES])
+    whole = checked.filter("key_date IS NOT NULL AND key_neuron IS NOT NULL").select(*ROW_IDENTITY, *PLACE, bad.alias("bad")).repartition(*PLACE)
+    held = whole.groupBy(*DELIVERY, *PLACE).agg(F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"), F.max("sheet_row").alias("sheet_row"))
+    return held.filter("n = 1 AND NOT bad").groupBy(*PLACE).agg(F.max(F.struct("received_at", "workbook", "sheet_row")).alias("latest")).select(*PLACE, "latest.*")
+
+
 def outdated_values(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """One row for each stored value that the neuron's latest delivered row has differently.
 
     Rows that break a rule, and keys that a delivery holds twice, correct nothing. As no two accepted deliveries
     share a key, only rejected ones can hold a later row, so that the quarantine is all there is to search.
+    Keys tell which of its rows are later than a stored one; only these have their cells typed.
     """
     values = [name for name in spec.column_names if name not in KEY]
-    latest = latest_per_key(mergeable_rows(typed_rows(rejected_rows(warehouse, spec), spec, dedupe=False)), spec.column_names)
-    both = warehouse.read(spec.table_name).alias("s").join(latest.alias("l"), KEY)
-    later = both.filter(F.struct("l.received_at", "l.workbook") > F.struct("s.source_received_at", "s.source_workbook"))
-    text = lambda side, name: F.col(f"{side}.{name}").cast("string")
+    rejected = rejected_rows(warehouse, spec)
+    stored = warehouse.read(spec.table_name).select(
+        F.col("date_of_recording").alias("key_date"), F.col("neuron_number").cast("bigint").alias("key_neuron"), F.struct("source_received_at", "source_workbook").alias("source"), F.struct(*spec.column_names).alias("stored")
+    )
+    later = stored.join(latest_places(checked_rows(rejected, spec)), PLACE).filter(F.struct("received_at", "workbook") > F.col("source"))
+    typed, _ = typed_columns(spec, rejected.schema)
+    both = rejected.join(later.select("stored", *ROW_IDENTITY), ROW_IDENTITY).select("stored", *DELIVERY, *typed)
+    old = lambda name: F.col(f"stored.{name}")
     changes = [
-        (~F.col(f"s.{name}").eqNullSafe(F.col(f"l.{name}")), F.struct(F.lit(name).alias("column_name"), text("s", name).alias("stored_value"), text("l", name).alias("latest_value")))
+        (~old(name).eqNullSafe(F.col(name)), F.struct(F.lit(name).alias("column_name"), old(name).cast("string").alias("stored_value"), F.col(name).cast("string").alias("latest_value")))
         for name in values
     ]
-    rows = later.select(*KEY, F.explode(present(changes, CHANGE)).alias("c"), "l.workbook", "l.received_at")
-    return rows.select(F.lit(spec.table_name).alias("table_name"), *KEY, "c.*", "workbook", "received_at")
+    rows = both.select(*KEY, F.explode(present(changes, CHANGE)).alias("c"), *DELIVERY)
+    return rows.select(F.lit(spec.table_name).alias("table_name"), *KEY, "c.*", *DELIVERY)
 
 
 def withdraw_workbooks(source: Warehouse, target: Warehouse, spec: TableSpec, raw: DataFrame, start: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ephyslake.plans.loads import load_sheet
-from ephyslake.plans.revisions import neuron_changes, withdraw_workbooks
+from ephyslake.plans.revisions import neuron_changes, outdated_values, withdraw_workbooks
 from ephyslake.sources.raw import read_raw
 from ephyslake.specs import CURRENTS
 from ephyslake.warehouse import Warehouse
@@ -62,3 +62,15 @@ def test_withdrawing_does_not_move_rows_that_stay(spark, raw, scratch, monkeypat
     withdraw_workbooks(loaded, rest, CURRENTS, raw, "first/")
     # Only rows that come in anew are put in order.
     assert plans[CURRENTS.table_name].count("Exchange rangepartitioning") == 1
+
+
+def test_only_later_rows_have_their_cells_typed(spark, raw, scratch):
+    loaded = Warehouse(spark, os.path.join(scratch, "loaded"))
+    load_sheet(loaded, CURRENTS, raw)
+    found = outdated_values(loaded, CURRENTS)
+    # The latest row of a neuron is found by its key and place; its measures take no part in that.
+    sums = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert sums and not any("reversal_potential" in line for line in sums)
+    stored = {(r.date_of_recording, r.neuron_number): r for r in loaded.stored(CURRENTS).collect()}
+    for r in found.collect():
+        assert str(stored[r.date_of_recording, r.neuron_number][r.column_name]) == str(r.stored_value) != str(r.latest_value)
